@@ -187,8 +187,10 @@ _SQL_DATE_OK = (
     "AND try_strptime(release_date, '%Y-%m-%d') IS NOT NULL), false)"
 )
 
-FILMS_CTE = f"""
-f_movies AS (SELECT DISTINCT ON (id) * FROM movies),
+def films_cte(source: str = "movies") -> str:
+    """CTE list defining ``films`` from a relation of raw movies rows."""
+    return f"""
+f_movies AS (SELECT DISTINCT ON (id) * FROM {source}),
 f_valid AS (
   SELECT *,
     CASE WHEN {_SQL_DATE_SHAPE} THEN CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) END AS rd
@@ -223,6 +225,9 @@ films AS (
   FROM f_valid m LEFT JOIN f_people p ON p.movie_id = m.id
 )"""
 
+
+FILMS_CTE = films_cte()
+
 NORMALIZE_FILMS_SQL = f"WITH {FILMS_CTE}\nSELECT * FROM films"
 
 

@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlens import schemas
-from filmlens.operators import catalog, collaborations, keywords, rankings, trends
+from filmlens.operators import catalog, changes, collaborations, keywords, rankings, trends, votes
 from filmlens.operators.cohorts import film_cohorts as _film_cohorts
-from filmlens.plans.outputs import output_path
-from filmlens.sources import sinks
+from filmlens.plans.outputs import incremental_path, output_path
+from filmlens.sources import sinks, upsert
 from filmlens.sources.tables import (
     read_credits,
     read_film_half,
     read_movies,
     read_report_csv,
+    read_revisions,
+    read_votes,
     read_year_text,
 )
 from pyspark.sql import functions as F
@@ -330,3 +332,104 @@ def approx_distinct_keywords_by_year(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords.approx_top_keywords(films(spark, tables_dir))
+
+
+# Change feed
+
+
+def current_movies(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the change feed into the current catalogue table and return it.
+
+    The table is seeded from ``movies`` on the first run.  Each run applies
+    every film's latest revision: images replace rows, deletes remove them,
+    and only buckets holding changed films are rewritten.  Rerunning applies
+    the same latest revisions again and leaves the table as it was.
+    """
+    path = incremental_path(spark, "current_movies", tables_dir, output_dir)
+    if not upsert.table_exists(spark, path):
+        upsert.write_keyed(catalog.distinct_movies(read_movies(spark, tables_dir)), path, ["id"])
+    latest = changes.latest_revisions(read_revisions(spark, tables_dir))
+    images = latest.where(F.col("op") != "delete").select(*schemas.MOVIE_COLUMNS)
+    upsert.upsert_keyed(spark, path, schemas.MOVIES, ["id"], latest.select("id"), images)
+    return upsert.read_keyed(spark, path, schemas.MOVIES)
+
+
+def films_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the flat films table after film changes, rewriting only changed films.
+
+    Changed films get the flat row of their latest image; deleted films and
+    images that fail validation are removed, the failing images going to the
+    quarantine table.
+    """
+    movies = read_movies(spark, tables_dir)
+    credits = read_credits(spark, tables_dir)
+    path = incremental_path(spark, "films_refresh", tables_dir, output_dir)
+    if not upsert.table_exists(spark, path):
+        upsert.write_keyed(catalog.normalize_films(movies, credits), path, ["id"])
+    latest = changes.latest_revisions(read_revisions(spark, tables_dir))
+    images = latest.where(F.col("op") != "delete").select(*schemas.MOVIE_COLUMNS)
+    fresh = catalog.normalize_films(images, credits)
+    upsert.upsert_keyed(spark, path, schemas.FILMS, ["id"], latest.select("id"), fresh)
+    rejected = catalog.quarantine_rows(images, credits.limit(0))
+    sinks.write_parquet(rejected, incremental_path(spark, "films_refresh_quarantine", tables_dir, output_dir))
+    return upsert.read_keyed(spark, path, schemas.FILMS)
+
+
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("revision_id", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("vote_average", T.DoubleType()),
+        T.StructField("vote_count", T.LongType()),
+    ]
+)
+
+
+def movie_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of every film; later runs only rewrite films with new revisions."""
+    movies = read_movies(spark, tables_dir)
+    revisions = read_revisions(spark, tables_dir)
+    path = incremental_path(spark, "movie_history", tables_dir, output_dir)
+    if not upsert.table_exists(spark, path):
+        upsert.write_keyed(changes.movie_history(movies, revisions), path, ["id"])
+    else:
+        stored = upsert.read_keyed(spark, path, HISTORY_SCHEMA)
+        new = revisions.join(stored.select("revision_id"), "revision_id", "left_anti")
+        touched = new.select("id").distinct()
+        history = changes.movie_history(
+            movies.join(touched, "id", "left_semi"), revisions.join(touched, "id", "left_semi")
+        )
+        upsert.upsert_keyed(spark, path, HISTORY_SCHEMA, ["id"], touched, history)
+    return upsert.read_keyed(spark, path, HISTORY_SCHEMA)
+
+
+# Votes
+
+
+def vote_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return votes.vote_totals(read_votes(spark, tables_dir))
+
+
+def vote_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return votes.vote_reconciliation(films(spark, tables_dir), votes.vote_totals(read_votes(spark, tables_dir)))
+
+
+def monthly_vote_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return votes.monthly_vote_activity(read_votes(spark, tables_dir))
+
+
+def approx_distinct_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return votes.approx_distinct_voters(read_votes(spark, tables_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return votes.approx_rating_quantiles(read_votes(spark, tables_dir))
+
+
+def sample_votes_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return votes.sample_votes_per_movie(read_votes(spark, tables_dir))

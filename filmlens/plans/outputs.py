@@ -10,6 +10,8 @@ temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import posixpath
 import tempfile
 
@@ -60,3 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not checkpoint:
         raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by the cluster")
     return checkpoint.rstrip("/")
+
+
+def source_tag(tables_dir: str) -> str:
+    """A short stable tag of an input folder.
+
+    Incremental outputs (upserted tables, streaming state) are kept per input
+    source, so a table built from one catalogue is never merged with another.
+    """
+    return hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+
+
+def incremental_path(spark: SparkSession, name: str, tables_dir: str, output_dir: str | None = None) -> str:
+    """Folder of an incremental output built from ``tables_dir``."""
+    return posixpath.join(output_path(spark, name, output_dir), source_tag(tables_dir))

@@ -1,0 +1,101 @@
+"""Keyed tables on plain Parquet that can be upserted in place.
+
+Rows are spread over ``buckets`` folders by a hash of their key (column
+``bucket``).  An upsert rewrites only the buckets that hold changed keys:
+it merges the changed rows into those buckets and writes them back with
+dynamic partition overwrite, leaving every other bucket's files untouched.
+A deleted key stays as a tombstone row (``_deleted`` true), so a bucket
+never becomes empty and is always rewritten when it changes; readers skip
+tombstones.  Applying the same changes twice gives the same table, so an
+upsert can be retried or replayed after a failure.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "bucket"
+DELETED = "_deleted"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _stored_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        list(schema.fields)
+        + [T.StructField(DELETED, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())]
+    )
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write a whole keyed table, replacing what is at ``path``."""
+    out = df.withColumn(DELETED, F.lit(False)).withColumn(BUCKET, bucket_of(keys, buckets))
+    out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the live rows of a keyed table, without the bookkeeping columns."""
+    stored = spark.read.schema(_stored_schema(schema)).parquet(path)
+    return stored.where(~F.col(DELETED)).select(*schema.fieldNames())
+
+
+def upsert_keyed(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    changed_keys: DataFrame,
+    new_rows: DataFrame,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Replace the rows of ``changed_keys`` by ``new_rows``.
+
+    ``changed_keys`` lists every key that changed (deleted keys included);
+    ``new_rows`` holds the new rows of those keys that still exist.  Keys in
+    ``changed_keys`` without a new row become tombstones.  Only the buckets
+    holding a changed key are read and rewritten; the touched buckets are at
+    most ``buckets`` rows, so they are broadcast.
+    """
+    keys = list(keys)
+    stored_schema = _stored_schema(schema)
+    cols = stored_schema.fieldNames()
+    changed = changed_keys.select(*keys).distinct().withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = changed.select(BUCKET).distinct()
+    current = spark.read.schema(stored_schema).parquet(path)
+    kept = current.join(F.broadcast(touched), BUCKET, "left_semi").join(changed, keys + [BUCKET], "left_anti")
+    fresh = (
+        new_rows.select(*schema.fieldNames())
+        .withColumn(DELETED, F.lit(False))
+        .withColumn(BUCKET, bucket_of(keys, buckets))
+    )
+    gone = changed.join(fresh.select(*keys), keys, "left_anti")
+    tombstones = gone.select(
+        *[F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+        F.lit(True).alias(DELETED),
+        F.col(BUCKET),
+    )
+    merged = kept.select(*cols).unionByName(fresh.select(*cols)).unionByName(tombstones.select(*cols))
+    (
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
