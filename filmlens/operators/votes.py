@@ -45,8 +45,13 @@ def counting_votes(votes: DataFrame) -> DataFrame:
 
 def vote_totals(votes: DataFrame) -> DataFrame:
     """Per film: voters, exact mean rating and last vote time of counting current votes."""
+    return vote_totals_from_current(current_votes(votes))
+
+
+def vote_totals_from_current(current: DataFrame) -> DataFrame:
+    """Per-film totals from current votes (withdrawn ones are skipped here)."""
     return (
-        counting_votes(votes)
+        current.where(F.col("rating").isNotNull())
         .groupBy("movie_id")
         .agg(
             F.count(F.lit(1)).alias("voters"),

@@ -76,3 +76,12 @@ def source_tag(tables_dir: str) -> str:
 def incremental_path(spark: SparkSession, name: str, tables_dir: str, output_dir: str | None = None) -> str:
     """Folder of an incremental output built from ``tables_dir``."""
     return posixpath.join(output_path(spark, name, output_dir), source_tag(tables_dir))
+
+
+def stream_checkpoint(spark: SparkSession, name: str, tables_dir: str, output_dir: str | None = None) -> str:
+    """Progress and state folder of a streaming job reading ``tables_dir``.
+
+    It sits beside the job's output tables, so progress and output always
+    describe the same run and a restarted job resumes where it stopped.
+    """
+    return posixpath.join(output_path(spark, "_checkpoints", output_dir), name, source_tag(tables_dir))

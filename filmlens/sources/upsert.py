@@ -44,9 +44,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a whole keyed table, replacing what is at ``path``."""
-    out = df.withColumn(DELETED, F.lit(False)).withColumn(BUCKET, bucket_of(keys, buckets))
+def write_keyed(
+    df: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+    bucket_keys: Sequence[str] | None = None,
+) -> None:
+    """Write a whole keyed table, replacing what is at ``path``.
+
+    Rows are bucketed by ``bucket_keys`` (default: the key), which must be a
+    subset of the key; bucketing by a coarser column keeps rows that are
+    read together in the same buckets.
+    """
+    out = df.withColumn(DELETED, F.lit(False)).withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
     out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
@@ -64,6 +75,7 @@ def upsert_keyed(
     changed_keys: DataFrame,
     new_rows: DataFrame,
     buckets: int = DEFAULT_BUCKETS,
+    bucket_keys: Sequence[str] | None = None,
 ) -> None:
     """Replace the rows of ``changed_keys`` by ``new_rows``.
 
@@ -74,16 +86,21 @@ def upsert_keyed(
     most ``buckets`` rows, so they are broadcast.
     """
     keys = list(keys)
+    by = list(bucket_keys or keys)
     stored_schema = _stored_schema(schema)
     cols = stored_schema.fieldNames()
-    changed = changed_keys.select(*keys).distinct().withColumn(BUCKET, bucket_of(keys, buckets))
+    # Fresh aliases keep the two inputs apart when callers pass one DataFrame
+    # (for example a micro-batch) as both the changed keys and the new rows.
+    changed = (
+        changed_keys.select(*[F.col(k).alias(k) for k in keys]).distinct().withColumn(BUCKET, bucket_of(by, buckets))
+    )
     touched = changed.select(BUCKET).distinct()
     current = spark.read.schema(stored_schema).parquet(path)
     kept = current.join(F.broadcast(touched), BUCKET, "left_semi").join(changed, keys + [BUCKET], "left_anti")
     fresh = (
-        new_rows.select(*schema.fieldNames())
+        new_rows.select(*[F.col(c).alias(c) for c in schema.fieldNames()])
         .withColumn(DELETED, F.lit(False))
-        .withColumn(BUCKET, bucket_of(keys, buckets))
+        .withColumn(BUCKET, bucket_of(by, buckets))
     )
     gone = changed.join(fresh.select(*keys), keys, "left_anti")
     tombstones = gone.select(
