@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlens import schemas
-from filmlens.operators import catalog, changes, collaborations, keywords, rankings, trends, votes
+from filmlens.operators import catalog, changes, collaborations, graph, keywords, rankings, trends, votes
 from filmlens.operators.cohorts import film_cohorts as _film_cohorts
 from filmlens.plans.outputs import incremental_path, output_path
 from filmlens.sources import sinks, upsert
@@ -433,3 +433,31 @@ def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_votes_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes.sample_votes_per_movie(read_votes(spark, tables_dir))
+
+
+# Graphs
+
+
+def _membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.cast_membership(films(spark, tables_dir), read_credits(spark, tables_dir))
+
+
+def costar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.connected_components(_membership(spark, tables_dir))
+
+
+# Person the distance job measures from when none is given.
+DEFAULT_SOURCE_PERSON = 1
+
+
+def costar_distance(spark: SparkSession, tables_dir: str, source: int = DEFAULT_SOURCE_PERSON) -> DataFrame:
+    return graph.distances(_membership(spark, tables_dir), source)
+
+
+def costar_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.pagerank(_membership(spark, tables_dir))
+
+
+def director_actor_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of the director-actor collaboration graph (weighted label propagation)."""
+    return graph.label_propagation(graph.weighted_edges(pair_counts(spark, tables_dir)))
