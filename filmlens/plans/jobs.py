@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlens import schemas
-from filmlens.operators import catalog, changes, collaborations, graph, keywords, rankings, trends, votes
+from filmlens.operators import catalog, changes, collaborations, graph, keywords, learning, rankings, trends, votes
 from filmlens.operators.cohorts import film_cohorts as _film_cohorts
 from filmlens.plans.outputs import incremental_path, output_path
 from filmlens.sources import sinks, upsert
@@ -461,3 +461,22 @@ def costar_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def director_actor_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities of the director-actor collaboration graph (weighted label propagation)."""
     return graph.label_propagation(graph.weighted_edges(pair_counts(spark, tables_dir)))
+
+
+# Models
+
+
+def rating_band_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.rating_band_classifier(films(spark, tables_dir))
+
+
+def revenue_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.revenue_regression(films(spark, tables_dir))
+
+
+def vote_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.vote_recommender(read_votes(spark, tables_dir))
+
+
+def keyword_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.keyword_topics(films(spark, tables_dir))
