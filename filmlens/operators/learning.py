@@ -169,7 +169,11 @@ def keyword_topics(films: DataFrame, topics: int = 10, seed: int = 7) -> DataFra
     counts = CountVectorizer(inputCol="_keywords", outputCol="features", minDF=2.0, vocabSize=1 << 16).fit(docs)
     vectors = counts.transform(docs).where(F.size("_keywords") > 0)
     model = LDA(k=topics, maxIter=30, seed=seed, optimizer="online").fit(vectors)
-    mixed = model.transform(vectors).select("id", vector_to_array("topicDistribution").alias("topic_weights"))
+    mixed = (
+        model.transform(vectors)
+        .select("id", vector_to_array("topicDistribution").alias("topic_weights"))
+        .where(F.aggregate("topic_weights", F.lit(0.0), lambda acc, w: acc + w) > 0)
+    )
     return mixed.select(
         "id",
         F.array_position("topic_weights", F.array_max("topic_weights")).cast("int").alias("topic"),
