@@ -92,12 +92,41 @@ def side_by_side(first: DataFrame, *others: tuple[DataFrame, dict[str, str]]) ->
     return out
 
 
+def actor_band_counts(appearances: DataFrame, threshold: float = HIGH_RATING) -> DataFrame:
+    """Per actor, appearances overall and in the high and low bands, in one aggregate."""
+    named = F.col("actor_name").isNotNull()
+    rating = F.col("vote_average")
+    return appearances.groupBy("actor_name").agg(
+        F.count("actor_name").alias("counts"),
+        F.count(F.when(named & (rating >= threshold), F.lit(1))).alias("high_counts"),
+        F.count(F.when(named & (rating < threshold), F.lit(1))).alias("low_counts"),
+        F.max(F.when(rating >= threshold, F.lit(1))).alias("_in_high"),
+        F.max(F.when(rating < threshold, F.lit(1))).alias("_in_low"),
+    )
+
+
+def _ranked(counts: DataFrame, count_col: str, k: int) -> DataFrame:
+    ranked = top_k(counts.withColumnRenamed(count_col, "_c"), [F.desc("_c"), F.asc_nulls_first("actor_name")], k)
+    return ranked.select(F.col("rank").cast("int"), "actor_name", F.col("_c").alias("counts"))
+
+
 def actor_report(appearances: DataFrame, k: int = 20) -> DataFrame:
-    """Overall, high-rated and low-rated actor rankings side by side."""
+    """Overall, high-rated and low-rated actor rankings side by side.
+
+    The three rankings come from one aggregate over the appearances; an
+    actor enters a band's ranking only when it has a film in that band.
+    """
+    counts = actor_band_counts(appearances)
     report = side_by_side(
-        top_actors(appearances, k),
-        (top_actors(appearances, k, "high"), {"actor_name": "high_actor_name", "counts": "high_counts"}),
-        (top_actors(appearances, k, "low"), {"actor_name": "low_actor_name", "counts": "low_counts"}),
+        _ranked(counts, "counts", k),
+        (
+            _ranked(counts.where(F.col("_in_high") == 1), "high_counts", k),
+            {"actor_name": "high_actor_name", "counts": "high_counts"},
+        ),
+        (
+            _ranked(counts.where(F.col("_in_low") == 1), "low_counts", k),
+            {"actor_name": "low_actor_name", "counts": "low_counts"},
+        ),
     )
     return report.select(
         "rank", "actor_name", "counts", "high_actor_name", "high_counts", "low_actor_name", "low_counts"

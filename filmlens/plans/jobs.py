@@ -4,7 +4,9 @@ Every function here takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``movies.parquet``, ``credits.parquet``, ``movie_revisions.parquet`` and
 ``votes.parquet``.  Jobs whose purpose is a file (reports, exports, corpora)
 also write it, replacing the output of an earlier run; see
-:mod:`filmlens.plans.outputs` for where.
+:mod:`filmlens.plans.outputs` for where.  Such a job caches its (small,
+aggregated) result before writing, so returning it does not compute the
+plan a second time.
 """
 
 from __future__ import annotations
@@ -121,7 +123,7 @@ def top_rated_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def actor_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three actor rankings side by side, written as the productive-actors CSV."""
-    report = rankings.actor_report(rankings.actor_appearances(films(spark, tables_dir)))
+    report = rankings.actor_report(rankings.actor_appearances(films(spark, tables_dir))).cache()
     sinks.write_report_csv(
         report.drop("rank"), output_path(spark, "actor_report", output_dir), rankings.ACTOR_REPORT_HEADERS
     )
@@ -130,7 +132,7 @@ def actor_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 def director_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Busiest and best-rated directors side by side, written as the directors CSV."""
-    report = rankings.director_report(films(spark, tables_dir))
+    report = rankings.director_report(films(spark, tables_dir)).cache()
     sinks.write_report_csv(
         report.drop("rank"), output_path(spark, "director_report", output_dir), rankings.DIRECTOR_REPORT_HEADERS
     )
@@ -151,7 +153,7 @@ def frequent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collaboration_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recurring director-actor pairs, written as the cooperation CSV in report order."""
-    pairs = frequent_pairs(spark, tables_dir)
+    pairs = frequent_pairs(spark, tables_dir).cache()
     sinks.write_report_csv(
         pairs.select("director_name", "actor_name", "counts"),
         output_path(spark, "collaboration_report", output_dir),
@@ -202,7 +204,7 @@ def yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Yearly means written as the report CSV that feeds the trend charts."""
-    report = trends.yearly_report(trends.yearly_trend(films(spark, tables_dir)))
+    report = trends.yearly_report(trends.yearly_trend(films(spark, tables_dir))).cache()
     sinks.write_report_csv(
         report, output_path(spark, "yearly_report", output_dir), trends.YEARLY_REPORT_HEADERS, order_by=["year"]
     )
@@ -299,7 +301,7 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_trends(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stemmed keyword word counts per cohort, written as word-tab-count lines."""
-    counts = keywords.keyword_trends(keywords.cohort_keyword_corpus(films(spark, tables_dir)))
+    counts = keywords.keyword_trends(keywords.cohort_keyword_corpus(films(spark, tables_dir))).cache()
     lines = counts.select("era", "band", F.format_string("%s\t%d", "word", "counts").alias("line"))
     sinks.write_lines(lines, output_path(spark, "keyword_trends", output_dir), partition_by=("era", "band"))
     return counts
@@ -307,7 +309,7 @@ def keyword_trends(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def word_count(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Words of overviews and taglines, written as quoted-word-tab-count lines."""
-    counts = keywords.word_count(films(spark, tables_dir))
+    counts = keywords.word_count(films(spark, tables_dir)).cache()
     lines = counts.select(sinks.word_count_line(F.col("word"), F.col("counts")).alias("line"))
     sinks.write_lines(lines, output_path(spark, "word_count", output_dir))
     return counts
