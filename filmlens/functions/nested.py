@@ -72,8 +72,11 @@ def parse_json_list(c: Column | str, schema: T.DataType = NAMED, strict: bool =
     options = FAILFAST_JSON if strict else STRICT_JSON
     parsed = F.from_json(c, schema, options)
     # A valid array whose entries are not objects parses as NULL; it then
-    # counts as a list with no named entries.
-    return F.when(~is_blank_cell(c), F.coalesce(parsed, F.array().cast(schema)))
+    # counts as a list with no named entries.  Malformed text stays NULL.
+    present = ~is_blank_cell(c)
+    return F.when(present & parsed.isNotNull(), parsed).when(
+        present & F.json_array_length(c).isNotNull(), F.array().cast(schema)
+    )
 
 
 def join_names(arr: Column | str, sep: str = "|") -> Column:
