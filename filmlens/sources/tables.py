@@ -16,13 +16,16 @@ from filmlens import schemas
 from filmlens.functions.dates import epoch_ms_to_date
 
 # CSV dialect of the raw exports: a header, double quotes that are doubled
-# inside values, and values that may span lines.
+# inside values, and values that may span lines.  Text is kept exactly,
+# surrounding spaces included; an empty cell is a missing value.
 RAW_CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 # Dialect of the written reports: '|' quotes values that need it, LF line
