@@ -171,7 +171,7 @@ def rejoin_halves(people: DataFrame, info: DataFrame) -> DataFrame:
     return joined.select(*info_cols, *people_cols)
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views ``movies``
+# Equivalent SQL (DuckDB) over the raw tables registered as views ``movies``
 # and ``credits``.  FILMS_CTE defines the relation ``films`` and can open the
 # WITH list of any query over the flat table.
 

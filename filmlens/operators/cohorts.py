@@ -42,7 +42,7 @@ def in_cohort(films: DataFrame) -> DataFrame:
     return with_cohort(films).where(F.col("era").isNotNull() & F.col("band").isNotNull())
 
 
-# Reference SQL (DuckDB) over the films relation.
+# Equivalent SQL (DuckDB) over the films relation.
 COHORTS_CTE = f"""cohorts AS (
   SELECT id,
     CASE WHEN year >= {EARLY_FIRST_YEAR} AND year < {RECENT_FIRST_YEAR} THEN 'early'

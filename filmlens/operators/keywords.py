@@ -151,7 +151,7 @@ def approx_top_keywords(films: DataFrame, support: float = 0.002) -> DataFrame:
     return counts.where(F.col("counts") >= total * F.lit(support)).select("word", "counts")
 
 
-# Reference SQL (DuckDB) over the raw tables, for the queries that need no stemmer.
+# Equivalent SQL (DuckDB) over the raw tables, for the queries that need no stemmer.
 
 _CORPUS_CTE = """corpus AS (
   SELECT era, band, id, replace(coalesce(plot_keywords, ''), '|', ' ') AS text

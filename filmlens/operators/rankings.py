@@ -2,7 +2,8 @@
 
 Names compare exactly (Spark's binary UTF-8 order, NULL first ascending);
 different people who share a name count together.  Counting a name column
-rather than rows gives the NULL group a count of 0, as the original reports do.
+rather than rows gives the NULL group a count of 0, so a missing name never
+ranks on its own.
 """
 
 from __future__ import annotations
@@ -157,7 +158,7 @@ ACTOR_REPORT_HEADERS = (
 DIRECTOR_REPORT_HEADERS = ("Director Name", "Production", "Director Name", "Average Rate", "Films")
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 
 APPEARANCES_CTE = """appearances AS (
   SELECT id, actor_1_name AS actor_name, vote_average FROM films

@@ -114,7 +114,7 @@ def sample_votes_per_movie(
     return sample.select("vote_id", "user_id", "movie_id", "rating", "voted_at")
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 
 _TOTALS_CTE = f"""f_current AS (
   SELECT * FROM votes

@@ -422,7 +422,7 @@ def stream_normalize_films(spark: SparkSession, tables_dir: str, output_dir: str
     return upsert.read_keyed(spark, films_path, schemas.FILMS)
 
 
-# Reference SQL (DuckDB) over the raw tables: the final state of each stream
+# Equivalent SQL (DuckDB) over the raw tables: the final state of each stream
 # after every row is read equals these batch answers.
 
 STREAM_APPLY_REVISIONS_SQL = changes.CURRENT_MOVIES_SQL

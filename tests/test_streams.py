@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from filmlens.plans import jobs as batch_jobs
 from filmlens.streaming import jobs
-from oracle import assert_matches_sql, normalised
+from sql_compare import assert_matches_sql, normalised
 
 CASES = {
     "stream_apply_revisions": jobs.STREAM_APPLY_REVISIONS_SQL,
