@@ -18,6 +18,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.filmlens.output.dir"
+
+# Version of the incremental table and stream-state layouts.  It is part of
+# every incremental folder, so state written by an older version of a job is
+# never resumed by a newer one.
+STATE_VERSION = "1"
 _LOCAL_ROOTS: dict[str, str] = {}
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -70,7 +75,8 @@ def source_tag(tables_dir: str) -> str:
     Incremental outputs (upserted tables, streaming state) are kept per input
     source, so a table built from one catalogue is never merged with another.
     """
-    return hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    key = f"{STATE_VERSION}:{os.path.abspath(tables_dir)}"
+    return hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
 
 
 def incremental_path(spark: SparkSession, name: str, tables_dir: str, output_dir: str | None = None) -> str:
