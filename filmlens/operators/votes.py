@@ -78,6 +78,28 @@ def monthly_vote_activity(votes: DataFrame) -> DataFrame:
     )
 
 
+def vote_source_mix(votes: DataFrame) -> DataFrame:
+    """Per UTC month and ingestion source: events, withdrawals and share of the month.
+
+    A NULL source is its own group.  The month totals hold one row per
+    calendar month, a bound independent of the data size, so they are
+    broadcast back onto the per-source counts.
+    """
+    events = distinct_votes(votes).withColumn("month", utc_month_start("voted_at"))
+    per_source = events.groupBy("month", "source").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("rating").isNull(), F.lit(1))).alias("withdrawals"),
+    )
+    totals = per_source.groupBy("month").agg(F.sum("events").alias("_month_events"))
+    return per_source.join(F.broadcast(totals), "month").select(
+        "month",
+        "source",
+        "events",
+        "withdrawals",
+        (F.col("events") / F.col("_month_events")).alias("share"),
+    )
+
+
 def approx_distinct_voters(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct voters per film, withdrawals included."""
     return votes.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("voters"))
@@ -136,3 +158,16 @@ SELECT CAST(date_trunc('month', CAST(voted_at AT TIME ZONE 'UTC' AS TIMESTAMP))
   count(*) AS events, count(DISTINCT user_id) AS voters,
   count(*) FILTER (WHERE rating IS NULL) AS withdrawals, {exact_mean_sql("rating")} AS mean_rating
 FROM v GROUP BY 1"""
+
+VOTE_SOURCE_MIX_SQL = """WITH v AS (SELECT DISTINCT ON (vote_id) * FROM votes),
+m AS (
+  SELECT CAST(date_trunc('month', CAST(voted_at AT TIME ZONE 'UTC' AS TIMESTAMP)) AS DATE) AS month, source, rating
+  FROM v
+),
+s AS (
+  SELECT month, source, count(*) AS events, count(*) FILTER (WHERE rating IS NULL) AS withdrawals
+  FROM m GROUP BY month, source
+)
+SELECT month, source, events, withdrawals,
+  CAST(events AS DOUBLE) / CAST(sum(events) OVER (PARTITION BY month) AS DOUBLE) AS share
+FROM s"""

@@ -425,6 +425,10 @@ def monthly_vote_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes.monthly_vote_activity(read_votes(spark, tables_dir))
 
 
+def vote_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return votes.vote_source_mix(read_votes(spark, tables_dir))
+
+
 def approx_distinct_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes.approx_distinct_voters(read_votes(spark, tables_dir))
 
