@@ -179,6 +179,10 @@ def appearance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted[0].unionByName(counted[1]).unionByName(counted[2])
 
 
+def director_pair_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collaborations.director_pair_trend(films(spark, tables_dir))
+
+
 def director_top_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collaborations.director_top_partner(pair_counts(spark, tables_dir))
 
