@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from filmlens.functions import nested
 from filmlens.operators.catalog import credit_row_is_valid, distinct_credits
+from filmlens.operators.lineage import cut_lineage
 
 DAMPING = 0.85
 MAX_ROUNDS = 200
@@ -46,7 +47,7 @@ def cast_membership(films: DataFrame, credits: DataFrame) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's result and drop its lineage."""
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def connected_components(membership: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlens.functions.nested import split_names
+from filmlens.operators.lineage import cut_lineage
 from filmlens.operators.votes import counting_votes
 
 FILM_HOLDOUT_MOD = 5
@@ -137,19 +138,19 @@ def vote_recommender(votes: DataFrame, rounds: int = 4, damping: float = 10.0) -
     mu = train.select(F.avg("rating")).first()[0]
     if mu is None:
         return held_out.select("vote_id", "user_id", "movie_id", "rating", F.lit(None).cast("double").alias("prediction"))
-    train = train.checkpoint(eager=True)
+    train = cut_lineage(train)
     user_bias = train.select("user_id").distinct().withColumn("bu", F.lit(0.0))
     for _ in range(rounds):
-        film_bias = (
+        film_bias = cut_lineage(
             train.join(user_bias, "user_id")
             .groupBy("movie_id")
             .agg((F.sum(F.col("rating") - mu - F.col("bu")) / (F.count(F.lit(1)) + damping)).alias("bi"))
-        ).checkpoint(eager=True)
-        user_bias = (
+        )
+        user_bias = cut_lineage(
             train.join(film_bias, "movie_id")
             .groupBy("user_id")
             .agg((F.sum(F.col("rating") - mu - F.col("bi")) / (F.count(F.lit(1)) + damping)).alias("bu"))
-        ).checkpoint(eager=True)
+        )
     scored = held_out.join(user_bias, "user_id", "left").join(film_bias, "movie_id", "left")
     prediction = F.lit(mu) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0))
     return scored.select(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlens.operators.lineage import cut_lineage
+
 _LOCAL_INDEX_BITS = 33
 
 
@@ -27,9 +29,12 @@ def number_in_order(df: DataFrame, order: Sequence[Column], pos_col: str = "pos"
     The rows are range-partitioned and sorted on the order keys; each row's
     position is its index within its partition plus the sizes of all earlier
     partitions.  Only the per-partition sizes (one row per partition) meet in
-    a single task.
+    a single task.  The partitioned rows and their indexes are checkpointed
+    once, so the sizes and the rows they are added to come from the same
+    materialised data (range bounds are sampled, and a second evaluation
+    could draw different ones).
     """
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
