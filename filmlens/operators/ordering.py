@@ -53,3 +53,41 @@ def number_in_order(df: DataFrame, order: Sequence[Column], pos_col: str = "pos"
     return numbered.withColumn(pos_col, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
         "_mid", "_part", "_local", "_offset"
     )
+
+
+def number_within_keys(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], pos_col: str = "pos"
+) -> DataFrame:
+    """Number rows 1..n within each group of ``keys`` by ``order``, splitting hot groups.
+
+    A window partitioned by the keys would put a group's rows in one task.
+    Here rows are range-partitioned on (keys, order), so one huge group
+    spreads over many partitions.  Each (group, partition) chunk learns how
+    many rows of its group lie in earlier partitions from a small table with
+    at most one row per chunk, and adds its local index to that count.
+    """
+    key_cols = [F.col(k) for k in keys]
+    ranged = cut_lineage(
+        df.repartitionByRange(*key_cols, *order)
+        .sortWithinPartitions(*key_cols, *order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", _LOCAL_INDEX_BITS))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_INDEX_BITS) - 1)))
+    )
+    chunks = ranged.groupBy(*keys, "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col("_part").alias("_k_part"),
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    match = F.col("_part") == F.col("_k_part")
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    numbered = ranged.join(chunks, match)
+    position = (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("int")
+    helper = ["_mid", "_part", "_local", "_k_part", "_first", "_before"] + [f"_k_{k}" for k in keys]
+    return numbered.withColumn(pos_col, position).drop(*helper)

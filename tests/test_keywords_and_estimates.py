@@ -203,3 +203,25 @@ def test_number_in_order_matches_a_global_sort(spark, partitions):
     expected = sorted(rows, key=lambda r: (-r[0], r[1] is not None, r[1] or "", r[2]))
     assert [g[:3] for g in got] == expected
     assert [g[3] for g in got] == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("partitions", [2, 5, 9])
+def test_number_within_keys_splits_a_hot_key(spark, partitions):
+    from filmlens.operators.ordering import number_within_keys
+
+    # One key holds most rows, so it must span several range partitions.
+    rows = [(0 if i % 4 else (i % 11) + 1, (i * 7) % 101, i) for i in range(800)]
+    df = spark.createDataFrame(rows, "k int, t int, i int").repartition(partitions)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = {(r.k, r.i): r.pos for r in number_within_keys(df, ["k"], [F.col("t"), F.col("i")]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = {}
+    by_key = collections.defaultdict(list)
+    for k, t, i in rows:
+        by_key[k].append((t, i))
+    for k, items in by_key.items():
+        for pos, (t, i) in enumerate(sorted(items), start=1):
+            expected[(k, i)] = pos
+    assert got == expected
