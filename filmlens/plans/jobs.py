@@ -352,11 +352,15 @@ def current_movies(spark: SparkSession, tables_dir: str, output_dir: str | None
     the same latest revisions again and leaves the table as it was.
     """
     path = incremental_path(spark, "current_movies", tables_dir, output_dir)
+    revisions = read_revisions(spark, tables_dir)
     if not upsert.table_exists(spark, path):
-        upsert.write_keyed(catalog.distinct_movies(read_movies(spark, tables_dir)), path, ["id"])
-    latest = changes.latest_revisions(read_revisions(spark, tables_dir))
-    images = latest.where(F.col("op") != "delete").select(*schemas.MOVIE_COLUMNS)
-    upsert.upsert_keyed(spark, path, schemas.MOVIES, ["id"], latest.select("id"), images)
+        # First run: write the merged catalogue in one pass.
+        merged = changes.apply_revisions(read_movies(spark, tables_dir), revisions)
+        upsert.write_keyed(merged.select(*schemas.MOVIE_COLUMNS), path, ["id"])
+    else:
+        latest = changes.latest_revisions(revisions)
+        images = latest.where(F.col("op") != "delete").select(*schemas.MOVIE_COLUMNS)
+        upsert.upsert_keyed(spark, path, schemas.MOVIES, ["id"], latest.select("id"), images)
     return upsert.read_keyed(spark, path, schemas.MOVIES)
 
 
@@ -370,12 +374,16 @@ def films_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None =
     movies = read_movies(spark, tables_dir)
     credits = read_credits(spark, tables_dir)
     path = incremental_path(spark, "films_refresh", tables_dir, output_dir)
-    if not upsert.table_exists(spark, path):
-        upsert.write_keyed(catalog.normalize_films(movies, credits), path, ["id"])
-    latest = changes.latest_revisions(read_revisions(spark, tables_dir))
+    revisions = read_revisions(spark, tables_dir)
+    latest = changes.latest_revisions(revisions)
     images = latest.where(F.col("op") != "delete").select(*schemas.MOVIE_COLUMNS)
-    fresh = catalog.normalize_films(images, credits)
-    upsert.upsert_keyed(spark, path, schemas.FILMS, ["id"], latest.select("id"), fresh)
+    if not upsert.table_exists(spark, path):
+        # First run: flatten the merged catalogue in one pass.
+        current = changes.apply_revisions(movies, revisions).select(*schemas.MOVIE_COLUMNS)
+        upsert.write_keyed(catalog.normalize_films(current, credits), path, ["id"])
+    else:
+        fresh = catalog.normalize_films(images, credits)
+        upsert.upsert_keyed(spark, path, schemas.FILMS, ["id"], latest.select("id"), fresh)
     rejected = catalog.quarantine_rows(images, credits.limit(0))
     sinks.write_parquet(rejected, incremental_path(spark, "films_refresh_quarantine", tables_dir, output_dir))
     return upsert.read_keyed(spark, path, schemas.FILMS)
