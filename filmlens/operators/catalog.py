@@ -75,14 +75,22 @@ def _failures(df: DataFrame, source: str, key: str, checks: list[tuple[str, Colu
     )
 
 
+def quarantine_movie_rows(movies: DataFrame) -> DataFrame:
+    """Malformed JSON cells or release dates of film rows, one row per (source, id, field)."""
+    return _failures(distinct_movies(movies), "movies", "id", _movie_checks())
+
+
+def quarantine_credit_rows(credits: DataFrame) -> DataFrame:
+    """Malformed cast or crew cells of credits rows, one row per (source, id, field)."""
+    return _failures(distinct_credits(credits), "credits", "movie_id", _credit_checks())
+
+
 def quarantine_rows(movies: DataFrame, credits: DataFrame) -> DataFrame:
     """Every malformed JSON cell or release date, one row per (source, id, field).
 
     ``value`` is the failing text as given.  Missing and empty text never fail.
     """
-    bad_movies = _failures(distinct_movies(movies), "movies", "id", _movie_checks())
-    bad_credits = _failures(distinct_credits(credits), "credits", "movie_id", _credit_checks())
-    return bad_movies.unionByName(bad_credits)
+    return quarantine_movie_rows(movies).unionByName(quarantine_credit_rows(credits))
 
 
 def film_columns(strict: bool = False) -> list[Column]:

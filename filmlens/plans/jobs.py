@@ -384,7 +384,7 @@ def films_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None =
     else:
         fresh = catalog.normalize_films(images, credits)
         upsert.upsert_keyed(spark, path, schemas.FILMS, ["id"], latest.select("id"), fresh)
-    rejected = catalog.quarantine_rows(images, credits.limit(0))
+    rejected = catalog.quarantine_movie_rows(images)
     sinks.write_parquet(rejected, incremental_path(spark, "films_refresh_quarantine", tables_dir, output_dir))
     return upsert.read_keyed(spark, path, schemas.FILMS)
 
