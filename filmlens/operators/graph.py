@@ -66,9 +66,9 @@ def connected_components(membership: DataFrame, max_rounds: int = MAX_ROUNDS) ->
             (F.coalesce("offer", "component") < F.col("component")).alias("_moved"),
         )
         updated = _cut(updated)
-        moved = updated.where("_moved").limit(1).count()
+        settled = updated.where("_moved").isEmpty()
         labels = updated.drop("_moved")
-        if moved == 0:
+        if settled:
             break
     return labels
 
@@ -79,7 +79,7 @@ def distances(membership: DataFrame, source: int, max_rounds: int = MAX_ROUNDS)
         membership.where(F.col("person_id") == source).select("person_id").distinct().withColumn("hops", F.lit(0))
     )
     frontier = reached
-    seen_films = _cut(membership.limit(0).select("film_id"))
+    seen_films = _cut(membership.where(F.lit(False)).select("film_id"))
     for hops in range(1, max_rounds + 1):
         films = (
             membership.join(frontier.select("person_id"), "person_id", "left_semi")
@@ -88,7 +88,7 @@ def distances(membership: DataFrame, source: int, max_rounds: int = MAX_ROUNDS)
             .join(seen_films, "film_id", "left_anti")
         )
         films = _cut(films)
-        if films.limit(1).count() == 0:
+        if films.isEmpty():
             break
         seen_films = _cut(seen_films.unionByName(films))
         frontier = _cut(
@@ -98,7 +98,7 @@ def distances(membership: DataFrame, source: int, max_rounds: int = MAX_ROUNDS)
             .join(reached.select("person_id"), "person_id", "left_anti")
             .withColumn("hops", F.lit(hops))
         )
-        if frontier.limit(1).count() == 0:
+        if frontier.isEmpty():
             break
         reached = _cut(reached.unionByName(frontier))
     return reached.select("person_id", F.col("hops").cast("int").alias("hops"))
@@ -203,9 +203,9 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
                 (F.coalesce(F.col("b.label"), F.col("label")) != F.col("label")).alias("_moved"),
             )
         )
-        moved = updated.where("_moved").limit(1).count()
+        settled = updated.where("_moved").isEmpty()
         labels = updated.drop("_moved")
-        if moved == 0:
+        if settled:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select("name", F.col("label").alias("community"), "community_size")
