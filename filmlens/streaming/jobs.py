@@ -163,26 +163,38 @@ def stream_hourly_votes(spark: SparkSession, tables_dir: str, output_dir: str |
     """Vote events per film per event-time hour, with a 48-hour lateness allowance.
 
     Redelivered copies are dropped within the watermark; events older than
-    the watermark are dropped as late.  Windows are upserted as their counts
-    change, and a window is final once the watermark passes its end.
+    the watermark are dropped as late.  Two sinks share the query: an
+    append-mode file sink receives each window exactly once, when the
+    watermark passes its end (``stream_hourly_votes_final``), and the
+    returned table is upserted on every change, so it also holds the windows
+    still open when the input ends.
     """
     table = incremental_path(spark, "stream_hourly_votes", tables_dir, output_dir)
+    final_path = incremental_path(spark, "stream_hourly_votes_final", tables_dir, output_dir)
     _ensure_table(spark, table, HOURLY_SCHEMA, ["movie_id", "window_start"])
-    counts = (
-        read_stream(spark, tables_dir, "votes")
-        .withWatermark("voted_at", HOURLY_LATENESS)
-        .dropDuplicatesWithinWatermark(["vote_id"])
-        .groupBy("movie_id", F.window("voted_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select("movie_id", F.col("window.start").alias("window_start"), "events")
-    )
+
+    def hourly() -> DataFrame:
+        return (
+            read_stream(spark, tables_dir, "votes")
+            .withWatermark("voted_at", HOURLY_LATENESS)
+            .dropDuplicatesWithinWatermark(["vote_id"])
+            .groupBy("movie_id", F.window("voted_at", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("events"))
+            .select("movie_id", F.col("window.start").alias("window_start"), "events")
+        )
 
     def apply(batch: DataFrame, epoch: int) -> None:
         upsert.upsert_keyed(
             batch.sparkSession, table, HOURLY_SCHEMA, ["movie_id", "window_start"], batch, batch
         )
 
-    _run(counts, "update", stream_checkpoint(spark, "stream_hourly_votes", tables_dir, output_dir), apply)
+    _run(hourly(), "update", stream_checkpoint(spark, "stream_hourly_votes", tables_dir, output_dir), apply)
+    _run(
+        hourly(),
+        "append",
+        stream_checkpoint(spark, "stream_hourly_votes_final", tables_dir, output_dir),
+        sink_path=final_path,
+    )
     return upsert.read_keyed(spark, table, HOURLY_SCHEMA)
 
 

@@ -49,3 +49,8 @@ def test_stream_hourly_votes_counts_within_bounds(spark, tmp_path):
     assert joined.where(F.col("events") > F.col("all_events")).count() == 0
     # One file is one micro-batch, so nothing is late yet and every event counts.
     assert joined.where(F.col("events").isNull() | (F.col("events") != F.col("all_events"))).count() == 0
+    # Windows emitted as final carry their complete counts.
+    final = spark.read.parquet(
+        jobs.incremental_path(spark, "stream_hourly_votes_final", folder, str(tmp_path / "out"))
+    )
+    assert final.join(counted, ["movie_id", "window_start", "events"], "left_anti").count() == 0
