@@ -52,12 +52,27 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch
 
 
 def _run(query_df: DataFrame, mode: str, checkpoint: str, batch_fn=None, sink_path: str | None = None) -> None:
+    """Run a streaming query over everything available now.
+
+    A stateful query keeps one state store per shuffle partition, fixed at
+    its first start.  It is started with one partition per core of the
+    cluster (``defaultParallelism``); the query runs on a copy of the session
+    taken at start, so the caller's setting is restored right away.
+    """
+    spark = query_df.sparkSession
     writer = query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
     else:
         writer = writer.format("parquet").option("path", sink_path)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
+    query.awaitTermination()
 
 
 def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, keys, rows: DataFrame | None = None, **kw):
