@@ -77,7 +77,8 @@ def rating_band_classifier(films: DataFrame, folds: int = 4, seed: int = 3) -> D
     labelled = films.where(
         F.col("vote_average").isNotNull() & (F.col("num_voted_users") >= MIN_VOTES_FOR_LABEL)
     ).withColumn("label", (F.col("vote_average") >= 7).cast("int"))
-    data = _film_feature_columns(labelled)
+    # Cross-validation fits many models over the same rows; materialise them once.
+    data = cut_lineage(_film_feature_columns(labelled))
     stages = _film_feature_stages([])[:-2]
     assembler = VectorAssembler(outputCol="features", handleInvalid="keep")
     model = NaiveBayes(modelType="bernoulli", smoothing=1.0)
@@ -95,6 +96,7 @@ def rating_band_classifier(films: DataFrame, folds: int = 4, seed: int = 3) -> D
         evaluator=BinaryClassificationEvaluator(),
         numFolds=folds,
         seed=seed,
+        parallelism=len(grid),
     )
     fitted = search.fit(data.where(~_is_held_out("id", FILM_HOLDOUT_MOD)))
     scored = fitted.transform(data.where(_is_held_out("id", FILM_HOLDOUT_MOD)))
@@ -108,7 +110,7 @@ def revenue_regression(films: DataFrame) -> DataFrame:
     known = films.where((F.col("budget") > 0) & (F.col("gross") > 0)).withColumn(
         "label", F.log(F.col("gross").cast("double"))
     )
-    data = _film_feature_columns(known)
+    data = cut_lineage(_film_feature_columns(known))
     numeric = ["_duration", "_log_budget", "_year"]
     stages = _film_feature_stages(numeric)
     # Keywords are not among the regression's inputs.
@@ -164,8 +166,11 @@ def keyword_topics(films: DataFrame, topics: int = 10, seed: int = 7) -> DataFra
     Keywords used by a single film carry no co-occurrence signal and are left
     out of the vocabulary; films with no remaining keyword get no row.
     """
-    docs = films.select(
-        "id", F.coalesce(split_names("plot_keywords"), F.array().cast("array<string>")).alias("_keywords")
+    # LDA passes over the documents many times; materialise them once.
+    docs = cut_lineage(
+        films.select(
+            "id", F.coalesce(split_names("plot_keywords"), F.array().cast("array<string>")).alias("_keywords")
+        )
     )
     counts = CountVectorizer(inputCol="_keywords", outputCol="features", minDF=2.0, vocabSize=1 << 16).fit(docs)
     vectors = counts.transform(docs).where(F.size("_keywords") > 0)
