@@ -11,8 +11,10 @@ film -> person and every aggregate has a map-side partial step.
 * PageRank: the weight of a link (films shared) factors through films, so
   each round pushes rank person -> film -> person.
 
-Iterative jobs cut their lineage every round with ``checkpoint()`` into the
-session's checkpoint folder, so a lost executor recomputes one round only.
+Iterative jobs materialise their input graph once and cut their lineage
+every round with ``checkpoint()`` into the session's checkpoint folder, so
+rounds never re-parse the raw cast lists and a lost executor recomputes one
+round only.
 """
 
 from __future__ import annotations
@@ -56,6 +58,7 @@ def connected_components(membership: DataFrame, max_rounds: int = MAX_ROUNDS) ->
     Each round a film takes the smallest label of its cast and each person
     the smallest label of its films, until no label changes.
     """
+    membership = _cut(membership)
     labels = _cut(membership.select("person_id").distinct().withColumn("component", F.col("person_id")))
     for _ in range(max_rounds):
         film_labels = membership.join(labels, "person_id").groupBy("film_id").agg(F.min("component").alias("fl"))
@@ -75,6 +78,7 @@ def connected_components(membership: DataFrame, max_rounds: int = MAX_ROUNDS) ->
 
 def distances(membership: DataFrame, source: int, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(person_id, hops): fewest co-star links from ``source`` to every reachable person."""
+    membership = _cut(membership)
     reached = _cut(
         membership.where(F.col("person_id") == source).select("person_id").distinct().withColumn("hops", F.lit(0))
     )
@@ -144,6 +148,7 @@ def pagerank(
     last round is checked; the error left
     when it is below ``tolerance`` is at most tolerance x d / (1 - d).
     """
+    membership = _cut(membership)
     sizes = membership.groupBy("film_id").agg(F.count(F.lit(1)).alias("size"))
     nodes = _cut(
         membership.join(sizes, "film_id")
@@ -186,6 +191,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     smallest label).  The choice is one aggregate, min of (-weight, label),
     so a hub with many partners never gathers its neighbourhood in one task.
     """
+    edges = _cut(edges)
     labels = _cut(edges.select(F.col("src").alias("name")).distinct().withColumn("label", F.col("name")))
     for _ in range(rounds):
         votes = (
