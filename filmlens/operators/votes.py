@@ -8,6 +8,8 @@ counts only when its rating is non-NULL (NULL withdraws the vote).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +28,39 @@ def distinct_votes(votes: DataFrame) -> DataFrame:
     return votes.dropDuplicates(["vote_id"])
 
 
+# The (voted_at, vote_id) order packed into one decimal: event-time micros
+# times 10^20 plus the vote id shifted to be non-negative.  Spark timestamps
+# stay within +-2.6e17 micros, so the key fits decimal(38, 0).
+_ID_SHIFT = Decimal(1 << 63)
+_ID_SPAN = Decimal(10**20)
+
+
+def _vote_order_key():
+    micros = F.unix_micros("voted_at").cast("decimal(38,0)")
+    shifted_id = F.col("vote_id").cast("decimal(38,0)") + F.lit(_ID_SHIFT).cast("decimal(38,0)")
+    return (micros * F.lit(_ID_SPAN).cast("decimal(38,0)") + shifted_id).cast("decimal(38,0)")
+
+
 def current_votes(votes: DataFrame) -> DataFrame:
     """The current vote of every (user_id, movie_id), withdrawn ones included.
 
-    One aggregate with ``max_by``: copies of an event compare equal, so no
-    separate de-duplication is needed, and arrival order is irrelevant.
+    One aggregate: the latest (voted_at, vote_id) is the maximum of a single
+    fixed-width decimal key, and the rating is taken with ``max_by`` on it, so
+    Spark plans a hash aggregate with a map-side partial step.  Copies of an
+    event compare equal, so no de-duplication is needed, and arrival order is
+    irrelevant.
     """
-    payload = F.struct("vote_id", "rating", "voted_at")
-    order = F.struct("voted_at", "vote_id")
-    latest = votes.groupBy("user_id", "movie_id").agg(F.max_by(payload, order).alias("v"))
-    return latest.select("v.vote_id", "user_id", "movie_id", "v.rating", "v.voted_at")
+    keyed = votes.select("user_id", "movie_id", "rating", _vote_order_key().alias("_key"))
+    latest = keyed.groupBy("user_id", "movie_id").agg(
+        F.max("_key").alias("_key"), F.max_by("rating", "_key").alias("rating")
+    )
+    span = F.lit(_ID_SPAN).cast("decimal(38,0)")
+    low = F.pmod(F.col("_key"), span)
+    vote_id = (low - F.lit(_ID_SHIFT).cast("decimal(38,0)")).cast("long")
+    micros = F.floor((F.col("_key") - low) / span).cast("long")
+    return latest.select(
+        vote_id.alias("vote_id"), "user_id", "movie_id", "rating", F.timestamp_micros(micros).alias("voted_at")
+    )
 
 
 def counting_votes(votes: DataFrame) -> DataFrame:

@@ -225,3 +225,22 @@ def test_number_within_keys_splits_a_hot_key(spark, partitions):
         for pos, (t, i) in enumerate(sorted(items), start=1):
             expected[(k, i)] = pos
     assert got == expected
+
+
+def test_current_vote_key_orders_by_time_then_id(spark):
+    import datetime
+
+    from filmlens.operators.votes import current_votes
+
+    t0 = datetime.datetime(1969, 12, 31, 23, 59, 59, 999999)
+    t1 = datetime.datetime(2026, 12, 31, 23, 59, 59, 999999)
+    big = (1 << 63) - 1
+    # Made-up events: ties on time go to the greater id, ids up to the long maximum.
+    rows = [
+        (1, 10, 100, 3.0, t0), (2, 10, 100, 4.0, t0), (3, 10, 100, None, t0),
+        (big, 11, 100, 9.5, t1), (big - 1, 11, 100, 1.0, t1), (5, 11, 100, 2.0, t0),
+        (7, 12, 200, 6.0, t1), (7, 12, 200, 6.0, t1),
+    ]
+    schema = "vote_id long, user_id long, movie_id long, rating double, voted_at timestamp"
+    got = {(r.user_id, r.movie_id): (r.vote_id, r.rating, r.voted_at) for r in current_votes(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {(10, 100): (3, None, t0), (11, 100): (big, 9.5, t1), (12, 200): (7, 6.0, t1)}
