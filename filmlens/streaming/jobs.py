@@ -25,7 +25,7 @@ from filmlens.functions.text import extract_words, keywords_to_text, split_white
 from filmlens.operators import catalog, changes
 from filmlens.operators.cohorts import in_cohort
 from filmlens.operators.trending import TRENDING_SCHEMA, trending_for_days
-from filmlens.operators.votes import VOTE_TOTALS_SQL, vote_totals_from_current
+from filmlens.operators.votes import VOTE_TOTALS_SQL, current_votes, vote_totals_from_current
 from filmlens.plans.outputs import incremental_path, stream_checkpoint
 from filmlens.sources import upsert
 
@@ -140,14 +140,7 @@ def stream_vote_totals(spark: SparkSession, tables_dir: str, output_dir: str | N
     _ensure_table(spark, current_path, CURRENT_VOTE_SCHEMA, ["user_id", "movie_id"], bucket_keys=["movie_id"])
     _ensure_table(spark, totals_path, VOTE_TOTALS_SCHEMA, ["movie_id"])
 
-    payload = F.struct("vote_id", "rating", "voted_at")
-    order = F.struct("voted_at", "vote_id")
-    current = (
-        read_stream(spark, tables_dir, "votes")
-        .groupBy("user_id", "movie_id")
-        .agg(F.max_by(payload, order).alias("v"))
-        .select("user_id", "movie_id", "v.vote_id", "v.rating", "v.voted_at")
-    )
+    current = current_votes(read_stream(spark, tables_dir, "votes")).select(*CURRENT_VOTE_SCHEMA.fieldNames())
 
     def apply(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
