@@ -45,12 +45,12 @@ def is_blank_cell(c: Column | str) -> Column:
 
 
 def is_json_array(c: Column | str) -> Column:
-    """True when the text parses as a JSON array (single quotes rejected)."""
-    c = _col(c)
-    return (
-        F.json_array_length(c).isNotNull()
-        & F.from_json(c, _RAW_ITEMS, STRICT_JSON).isNotNull()
-    )
+    """True when the text parses as a JSON array (single quotes rejected).
+
+    One parse into an array of raw items: objects, scalars and malformed
+    text parse as NULL.
+    """
+    return F.from_json(_col(c), _RAW_ITEMS, STRICT_JSON).isNotNull()
 
 
 def json_cell_is_valid(c: Column | str) -> Column:
@@ -65,8 +65,9 @@ def parse_json_list(c: Column | str, schema: T.DataType = NAMED, strict: bool =
     """Parse a list cell into an array of structs.
 
     Missing text gives NULL.  With ``strict`` malformed text raises an error
-    at run time; otherwise it gives NULL as well, so callers should validate
-    first with :func:`json_cell_is_valid`.
+    at run time; otherwise it gives NULL as well.  A lone JSON object is read
+    as a one-entry list, so callers that must reject it validate first with
+    :func:`json_cell_is_valid`, as the catalogue does.
     """
     c = _col(c)
     options = FAILFAST_JSON if strict else STRICT_JSON
@@ -74,9 +75,7 @@ def parse_json_list(c: Column | str, schema: T.DataType = NAMED, strict: bool =
     # A valid array whose entries are not objects parses as NULL; it then
     # counts as a list with no named entries.  Malformed text stays NULL.
     present = ~is_blank_cell(c)
-    return F.when(present & parsed.isNotNull(), parsed).when(
-        present & F.json_array_length(c).isNotNull(), F.array().cast(schema)
-    )
+    return F.when(present & parsed.isNotNull(), parsed).when(present & is_json_array(c), F.array().cast(schema))
 
 
 def join_names(arr: Column | str, sep: str = "|") -> Column:
