@@ -110,8 +110,9 @@ def test_band_compare_and_yearly_counts(spark, films):
     assert got == dict(yearly)
 
 
-def test_approx_distinct_voters_within_bounds(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_approx_distinct_voters_within_bounds(spark, tables):
+    folder = data_dir(tables)
     votes = jobs.read_votes(spark, folder)
     exact = {r.movie_id: r.n for r in votes.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n")).collect()}
     got = {r.movie_id: r.voters for r in jobs.approx_distinct_voters(spark, folder).collect()}
