@@ -42,7 +42,7 @@ def films(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_films(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the films table, write it as Parquet and return what was written."""
     path = output_path(spark, "films", output_dir)
-    sinks.write_parquet(films(spark, tables_dir), path)
+    sinks.write_parquet(films(spark, tables_dir), path, mode="overwrite")
     return spark.read.schema(schemas.FILMS).parquet(path)
 
 
@@ -50,14 +50,14 @@ def quarantine_rows(spark: SparkSession, tables_dir: str, output_dir: str | None
     """List malformed raw cells, write them to the quarantine table and return it."""
     bad = catalog.quarantine_rows(read_movies(spark, tables_dir), read_credits(spark, tables_dir))
     path = output_path(spark, "quarantine", output_dir)
-    sinks.write_parquet(bad, path)
+    sinks.write_parquet(bad, path, mode="overwrite")
     return spark.read.parquet(path)
 
 
 def people_half(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the people-and-text half as JSON Lines."""
     half = catalog.people_half(films(spark, tables_dir))
-    sinks.write_jsonl(half, output_path(spark, "people_half", output_dir))
+    sinks.write_jsonl(half, output_path(spark, "people_half", output_dir), mode="overwrite")
     return half
 
 
@@ -65,8 +65,8 @@ def movie_info_half(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Export the film-facts half and the full flat table as JSON Lines."""
     flat = films(spark, tables_dir)
     half = catalog.movie_info_half(flat)
-    sinks.write_jsonl(half, output_path(spark, "movie_info_half", output_dir))
-    sinks.write_jsonl(flat, output_path(spark, "all_films", output_dir))
+    sinks.write_jsonl(half, output_path(spark, "movie_info_half", output_dir), mode="overwrite")
+    sinks.write_jsonl(flat, output_path(spark, "all_films", output_dir), mode="overwrite")
     return half
 
 
@@ -78,8 +78,8 @@ def rejoin_film_halves(spark: SparkSession, tables_dir: str, output_dir: str | N
     flat = films(spark, tables_dir)
     people_dir = output_path(spark, "people_half", output_dir)
     info_dir = output_path(spark, "movie_info_half", output_dir)
-    sinks.write_jsonl(catalog.people_half(flat), people_dir)
-    sinks.write_jsonl(catalog.movie_info_half(flat), info_dir)
+    sinks.write_jsonl(catalog.people_half(flat), people_dir, mode="overwrite")
+    sinks.write_jsonl(catalog.movie_info_half(flat), info_dir, mode="overwrite")
     people = read_film_half(spark, people_dir, schemas.PEOPLE_HALF)
     info = read_film_half(spark, info_dir, schemas.INFO_HALF)
     joined = catalog.rejoin_halves(people, info)
@@ -90,7 +90,7 @@ def rejoin_film_halves(spark: SparkSession, tables_dir: str, output_dir: str | N
 def release_year_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one release-year line per film (the histogram's input)."""
     lines = films(spark, tables_dir).select("id", sinks.year_line(F.col("year")).alias("line"))
-    sinks.write_lines(lines, output_path(spark, "release_year_text", output_dir))
+    sinks.write_lines(lines, output_path(spark, "release_year_text", output_dir), mode="overwrite")
     return lines
 
 
@@ -125,7 +125,7 @@ def actor_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """The three actor rankings side by side, written as the productive-actors CSV."""
     report = rankings.actor_report(rankings.actor_appearances(films(spark, tables_dir))).cache()
     sinks.write_report_csv(
-        report.drop("rank"), output_path(spark, "actor_report", output_dir), rankings.ACTOR_REPORT_HEADERS
+        report.drop("rank"), output_path(spark, "actor_report", output_dir), rankings.ACTOR_REPORT_HEADERS, mode="overwrite"
     )
     return report
 
@@ -134,7 +134,7 @@ def director_report(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Busiest and best-rated directors side by side, written as the directors CSV."""
     report = rankings.director_report(films(spark, tables_dir)).cache()
     sinks.write_report_csv(
-        report.drop("rank"), output_path(spark, "director_report", output_dir), rankings.DIRECTOR_REPORT_HEADERS
+        report.drop("rank"), output_path(spark, "director_report", output_dir), rankings.DIRECTOR_REPORT_HEADERS, mode="overwrite"
     )
     return report
 
@@ -159,6 +159,7 @@ def collaboration_report(spark: SparkSession, tables_dir: str, output_dir: str |
         output_path(spark, "collaboration_report", output_dir),
         collaborations.COLLABORATION_REPORT_HEADERS,
         order_by=[F.col("counts").desc(), F.asc_nulls_first("director_name"), F.asc_nulls_first("actor_name")],
+        mode="overwrite",
     )
     return pairs
 
@@ -210,7 +211,7 @@ def yearly_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Yearly means written as the report CSV that feeds the trend charts."""
     report = trends.yearly_report(trends.yearly_trend(films(spark, tables_dir))).cache()
     sinks.write_report_csv(
-        report, output_path(spark, "yearly_report", output_dir), trends.YEARLY_REPORT_HEADERS, order_by=["year"]
+        report, output_path(spark, "yearly_report", output_dir), trends.YEARLY_REPORT_HEADERS, order_by=["year"], mode="overwrite"
     )
     return report
 
@@ -282,7 +283,7 @@ def cohort_keyword_corpus(spark: SparkSession, tables_dir: str, output_dir: str
     """Write each cohort's raw keyword text, one line per film, by era and band."""
     corpus = keywords.cohort_keyword_corpus(films(spark, tables_dir))
     sinks.write_lines(
-        corpus, output_path(spark, "cohort_keyword_corpus", output_dir), column="text", partition_by=("era", "band")
+        corpus, output_path(spark, "cohort_keyword_corpus", output_dir), column="text", partition_by=("era", "band"), mode="overwrite"
     )
     return corpus
 
@@ -291,7 +292,7 @@ def cohort_stem_corpus(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Write each cohort's stemmed keyword text, one space-separated line per film."""
     stems = keywords.cohort_stem_corpus(keywords.cohort_keyword_corpus(films(spark, tables_dir)))
     lines = stems.select("era", "band", F.array_join("stems", " ").alias("line"))
-    sinks.write_lines(lines, output_path(spark, "cohort_stem_corpus", output_dir), partition_by=("era", "band"))
+    sinks.write_lines(lines, output_path(spark, "cohort_stem_corpus", output_dir), partition_by=("era", "band"), mode="overwrite")
     return stems
 
 
@@ -307,7 +308,7 @@ def keyword_trends(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Stemmed keyword word counts per cohort, written as word-tab-count lines."""
     counts = keywords.keyword_trends(keywords.cohort_keyword_corpus(films(spark, tables_dir))).cache()
     lines = counts.select("era", "band", F.format_string("%s\t%d", "word", "counts").alias("line"))
-    sinks.write_lines(lines, output_path(spark, "keyword_trends", output_dir), partition_by=("era", "band"))
+    sinks.write_lines(lines, output_path(spark, "keyword_trends", output_dir), partition_by=("era", "band"), mode="overwrite")
     return counts
 
 
@@ -315,7 +316,7 @@ def word_count(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     """Words of overviews and taglines, written as quoted-word-tab-count lines."""
     counts = keywords.word_count(films(spark, tables_dir)).cache()
     lines = counts.select(sinks.word_count_line(F.col("word"), F.col("counts")).alias("line"))
-    sinks.write_lines(lines, output_path(spark, "word_count", output_dir))
+    sinks.write_lines(lines, output_path(spark, "word_count", output_dir), mode="overwrite")
     return counts
 
 
@@ -385,7 +386,7 @@ def films_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None =
         fresh = catalog.normalize_films(images, credits)
         upsert.upsert_keyed(spark, path, schemas.FILMS, ["id"], latest.select("id"), fresh)
     rejected = catalog.quarantine_movie_rows(images)
-    sinks.write_parquet(rejected, incremental_path(spark, "films_refresh_quarantine", tables_dir, output_dir))
+    sinks.write_parquet(rejected, incremental_path(spark, "films_refresh_quarantine", tables_dir, output_dir), mode="overwrite")
     return upsert.read_keyed(spark, path, schemas.FILMS)
 
 

@@ -56,42 +56,42 @@ def run_all_reports(
     movies = read_movies(spark, tables_dir)
     credits = read_credits(spark, tables_dir)
 
-    sinks.write_parquet(catalog.normalize_films(movies, credits), path("films"))
+    sinks.write_parquet(catalog.normalize_films(movies, credits), path("films"), mode="overwrite")
     films = spark.read.schema(schemas.FILMS).parquet(path("films"))
 
     def films_count():
         return {"normalize_films": films.count()}
 
     def quarantine():
-        sinks.write_parquet(catalog.quarantine_rows(movies, credits), path("quarantine"))
+        sinks.write_parquet(catalog.quarantine_rows(movies, credits), path("quarantine"), mode="overwrite")
         return {"quarantine_rows": spark.read.parquet(path("quarantine")).count()}
 
     def people():
         half = catalog.people_half(films)
-        sinks.write_jsonl(half, path("people_half"))
+        sinks.write_jsonl(half, path("people_half"), mode="overwrite")
         return {"people_half": half.count()}
 
     def info():
         half = catalog.movie_info_half(films)
-        sinks.write_jsonl(half, path("movie_info_half"))
-        sinks.write_jsonl(films, path("all_films"))
+        sinks.write_jsonl(half, path("movie_info_half"), mode="overwrite")
+        sinks.write_jsonl(films, path("all_films"), mode="overwrite")
         return {"movie_info_half": half.count()}
 
     def year_text():
         years = films.select("id", sinks.year_line(F.col("year")).alias("line"))
-        sinks.write_lines(years, path("release_year_text"))
+        sinks.write_lines(years, path("release_year_text"), mode="overwrite")
         return {"release_year_text": years.count()}
 
     def actors():
         report = rankings.actor_report(rankings.actor_appearances(films)).cache()
-        sinks.write_report_csv(report.drop("rank"), path("actor_report"), rankings.ACTOR_REPORT_HEADERS)
+        sinks.write_report_csv(report.drop("rank"), path("actor_report"), rankings.ACTOR_REPORT_HEADERS, mode="overwrite")
         n = report.count()
         report.unpersist()
         return {"actor_report": n}
 
     def directors():
         report = rankings.director_report(films).cache()
-        sinks.write_report_csv(report.drop("rank"), path("director_report"), rankings.DIRECTOR_REPORT_HEADERS)
+        sinks.write_report_csv(report.drop("rank"), path("director_report"), rankings.DIRECTOR_REPORT_HEADERS, mode="overwrite")
         n = report.count()
         report.unpersist()
         return {"director_report": n}
@@ -105,6 +105,7 @@ def run_all_reports(
             path("collaboration_report"),
             collaborations.COLLABORATION_REPORT_HEADERS,
             order_by=["pos"],
+            mode="overwrite",
         )
         n = frequent.count()
         frequent.unpersist()
@@ -113,28 +114,28 @@ def run_all_reports(
     def yearly():
         trend = trends.yearly_trend(films).cache()
         report = trends.yearly_report(trend)
-        sinks.write_report_csv(report, path("yearly_report"), trends.YEARLY_REPORT_HEADERS, order_by=["year"])
+        sinks.write_report_csv(report, path("yearly_report"), trends.YEARLY_REPORT_HEADERS, order_by=["year"], mode="overwrite")
         series = trends.trend_series(trend)
-        sinks.write_parquet(series, path("trend_series"))
+        sinks.write_parquet(series, path("trend_series"), mode="overwrite")
         counts = {"yearly_report": report.count(), "trend_series": series.count()}
         trend.unpersist()
         return counts
 
     def histogram():
         bins = trends.year_histogram(films)
-        sinks.write_parquet(bins, path("year_histogram"))
+        sinks.write_parquet(bins, path("year_histogram"), mode="overwrite")
         return {"year_histogram": spark.read.parquet(path("year_histogram")).count()}
 
     def keyword_outputs():
         corpus = keywords.cohort_keyword_corpus(films)
-        sinks.write_lines(corpus, path("cohort_keyword_corpus"), column="text", partition_by=("era", "band"))
+        sinks.write_lines(corpus, path("cohort_keyword_corpus"), column="text", partition_by=("era", "band"), mode="overwrite")
         stems = keywords.cohort_stem_corpus(corpus)
         stem_lines = stems.select("era", "band", F.array_join("stems", " ").alias("line"))
-        sinks.write_lines(stem_lines, path("cohort_stem_corpus"), partition_by=("era", "band"))
-        sinks.write_parquet(keywords.keyword_trends(corpus), path("keyword_trends_table"))
+        sinks.write_lines(stem_lines, path("cohort_stem_corpus"), partition_by=("era", "band"), mode="overwrite")
+        sinks.write_parquet(keywords.keyword_trends(corpus), path("keyword_trends_table"), mode="overwrite")
         words = spark.read.parquet(path("keyword_trends_table"))
         lines = words.select("era", "band", F.format_string("%s\t%d", "word", "counts").alias("line"))
-        sinks.write_lines(lines, path("keyword_trends"), partition_by=("era", "band"))
+        sinks.write_lines(lines, path("keyword_trends"), partition_by=("era", "band"), mode="overwrite")
         return {
             "cohort_keyword_corpus": corpus.count(),
             "cohort_stem_corpus": stems.count(),

@@ -1,8 +1,11 @@
-"""Writers for the outputs of the pipelines.
-
-Every writer replaces what an earlier run left at its path (overwrite mode),
-so a rerun after a failure produces the same files.  Spark writes through a
-staging area and commits a job's files only when it succeeds.
+"""Writers for the outputs of the jobs.
+
+Writers refuse to touch an existing path unless called with
+``mode="overwrite"``.  The jobs pass it for the folders they name themselves
+under the output root, so a rerun after a failure replaces its own earlier
+output and produces the same files; a path a caller hands in directly is
+never replaced by default.  Spark writes through a staging area and commits
+a job's files only when it succeeds.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ from filmlens.functions.dates import date_epoch_ms
 from filmlens.sources.tables import REPORT_CSV_OPTIONS
 
 
-def write_report_csv(df: DataFrame, path: str, headers: Sequence[str], order_by: Sequence[str] = ()) -> None:
+def write_report_csv(
+    df: DataFrame, path: str, headers: Sequence[str], order_by: Sequence[str] = (), mode: str = "errorifexists"
+) -> None:
     """Write a report as one CSV file with display headers.
 
     Reports are small (top-k lists and per-year rows), so they are written as a
@@ -27,16 +32,16 @@ def write_report_csv(df: DataFrame, path: str, headers: Sequence[str], order_by:
     if order_by:
         out = out.orderBy(*order_by)
     out = out.coalesce(1).toDF(*headers)
-    out.write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**REPORT_CSV_OPTIONS).csv(path)
 
 
-def write_jsonl(df: DataFrame, path: str) -> None:
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per row, keeping NULL fields; dates as epoch ms."""
     cols = [
         date_epoch_ms(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "date" else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.select(*cols).write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 def year_line(year_col) -> F.Column:
@@ -44,9 +49,11 @@ def year_line(year_col) -> F.Column:
     return F.when(year_col.isNull(), F.lit(" nan")).otherwise(F.format_string("%4d", year_col))
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line", partition_by: Sequence[str] = ()) -> None:
+def write_lines(
+    df: DataFrame, path: str, column: str = "line", partition_by: Sequence[str] = (), mode: str = "errorifexists"
+) -> None:
     """Write one text line per row, optionally in one folder per partition value."""
-    writer = df.select(column, *partition_by).write.mode("overwrite")
+    writer = df.select(column, *partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
@@ -57,8 +64,8 @@ def word_count_line(word_col, count_col) -> F.Column:
     return F.format_string('"%s"\t%d', word_col, count_col)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
