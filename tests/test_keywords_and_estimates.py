@@ -145,8 +145,9 @@ def _rank_ok(values, picked, q) -> bool:
     return picked in allowed
 
 
-def test_approx_rating_quantiles_within_rank_bounds(spark):
-    folder = data_dir("odd")
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_approx_rating_quantiles_within_rank_bounds(spark, tables):
+    folder = data_dir(tables)
     ratings = collections.defaultdict(list)
     for r in counting_votes(jobs.read_votes(spark, folder)).collect():
         ratings[r.movie_id].append(r.rating)
