@@ -158,12 +158,14 @@ def test_approx_rating_quantiles_within_rank_bounds(spark, tables):
             assert _rank_ok(values, picked, q)
 
 
-def test_approx_median_rating_by_year(spark, films):
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_approx_median_rating_by_year(spark, tables):
+    films = jobs.films(spark, data_dir(tables)).toPandas()
     by_year = collections.defaultdict(list)
     for row in films.itertuples():
         if row.year == row.year and row.year is not None and row.vote_average == row.vote_average:
             by_year[int(row.year)].append(row.vote_average)
-    for r in jobs.approx_median_rating_by_year(spark, data_dir("odd")).collect():
+    for r in jobs.approx_median_rating_by_year(spark, data_dir(tables)).collect():
         assert r.films == len(by_year[r.year])
         assert _rank_ok(by_year[r.year], r.median, 0.5)
 
