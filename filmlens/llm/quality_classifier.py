@@ -1,8 +1,8 @@
 """Score a document's quality from its passages, by attention.
 
 A document is a bag of passages, and only the bag has a label.  Each passage
-is encoded by how characters of different kinds follow each other.  A gated
-attention layer learns from the document labels which passages matter, and
+is encoded by how characters of different kinds follow each other and by its
+share of distinct words.  A gated attention layer learns from the document labels which passages matter, and
 the weighted mean of the encoded passages gives the document's score.
 
 The model is fitted to at most ``SAMPLE`` labelled documents, each with at
@@ -40,22 +40,26 @@ for _i, _kind in enumerate(KINDS):
     KIND[list(_kind)] = _i
 KIND[128:] = 0  # letters outside ASCII, for the most part
 N_KINDS = len(KINDS) + 1
-FEATURES = N_KINDS * N_KINDS + 1
+PAIRS = N_KINDS * N_KINDS
+FEATURES = PAIRS + 2
 
 
 def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The features of every passage of every text, and the number of passages of each text."""
     data = [(t or "").encode() for t in texts]
     sizes = np.array([max(1, -(-len(d) // PASSAGE)) for d in data])
-    out = []
+    out, distinct = [], []
     for d, n in zip(data, sizes):
+        for start in range(0, n * PASSAGE, PASSAGE):
+            words = d[start : start + PASSAGE].split()
+            distinct.append(len(set(words)) / max(len(words), 1))
         kinds = KIND[np.frombuffer(d, np.uint8)]
         cells = kinds[:-1] * N_KINDS + kinds[1:]
-        cells += np.arange(len(cells)) // PASSAGE * (FEATURES - 1)
-        out.append(np.bincount(cells, minlength=n * (FEATURES - 1)).reshape(n, -1))
+        cells += np.arange(len(cells)) // PASSAGE * PAIRS
+        out.append(np.bincount(cells, minlength=n * PAIRS).reshape(n, -1))
     counts = np.concatenate(out).astype(np.float32)
     total = counts.sum(axis=1, keepdims=True)
-    return np.hstack([np.sqrt(counts / np.maximum(total, 1)), total / PASSAGE]), sizes
+    return np.hstack([np.sqrt(counts / np.maximum(total, 1)), total / PASSAGE, np.array(distinct, np.float32)[:, None]]), sizes
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
