@@ -23,7 +23,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def number_in_order(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
+def number_in_order(df: DataFrame, order: Sequence[Column], pos_col: str = "pos", pos_type: str = "int") -> DataFrame:
     """Number every row 1..n by a total ``order`` without gathering rows in one task.
 
     The rows are range-partitioned and sorted on the order keys; each row's
@@ -50,7 +50,7 @@ def number_in_order(df: DataFrame, order: Sequence[Column], pos_col: str = "pos"
         ).alias("_offset"),
     )
     numbered = ranged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(pos_col, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
+    return numbered.withColumn(pos_col, (F.col("_offset") + F.col("_local") + 1).cast(pos_type)).drop(
         "_mid", "_part", "_local", "_offset"
     )
 
