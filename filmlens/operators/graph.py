@@ -19,6 +19,8 @@ round only.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def connected_components(membership: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(membership: DataFrame) -> DataFrame:
     """(person_id, component): the smallest person id of each co-star component.
 
     Each round a film takes the smallest label of its cast and each person
@@ -60,7 +62,7 @@ def connected_components(membership: DataFrame, max_rounds: int = MAX_ROUNDS) ->
     """
     membership = _cut(membership)
     labels = _cut(membership.select("person_id").distinct().withColumn("component", F.col("person_id")))
-    for _ in range(max_rounds):
+    while True:
         film_labels = membership.join(labels, "person_id").groupBy("film_id").agg(F.min("component").alias("fl"))
         offered = membership.join(film_labels, "film_id").groupBy("person_id").agg(F.min("fl").alias("offer"))
         updated = labels.join(offered, "person_id", "left").select(
@@ -72,11 +74,10 @@ def connected_components(membership: DataFrame, max_rounds: int = MAX_ROUNDS) ->
         settled = updated.where("_moved").isEmpty()
         labels = updated.drop("_moved")
         if settled:
-            break
-    return labels
+            return labels
 
 
-def distances(membership: DataFrame, source: int, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def distances(membership: DataFrame, source: int) -> DataFrame:
     """(person_id, hops): fewest co-star links from ``source`` to every reachable person."""
     membership = _cut(membership)
     reached = _cut(
@@ -84,7 +85,7 @@ def distances(membership: DataFrame, source: int, max_rounds: int = MAX_ROUNDS)
     )
     frontier = reached
     seen_films = _cut(membership.where(F.lit(False)).select("film_id"))
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         films = (
             membership.join(frontier.select("person_id"), "person_id", "left_semi")
             .select("film_id")
