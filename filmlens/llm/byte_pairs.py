@@ -164,7 +164,10 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, numbers))
 
 
-vocabulary = lru_cache(maxsize=2)(Vocabulary)
+@lru_cache(maxsize=2)
+def vocabulary(ranks: bytes) -> Vocabulary:
+    """The vocabulary of a rank file, built once for each worker."""
+    return Vocabulary(ranks)
 
 
 def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:

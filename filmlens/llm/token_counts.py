@@ -130,7 +130,10 @@ class Merges:
             self.counts.clear()
 
 
-merges = lru_cache(maxsize=2)(Merges)
+@lru_cache(maxsize=2)
+def merges(definition: bytes) -> Merges:
+    """The merge table of a definition, built once for each worker."""
+    return Merges(definition)
 
 
 def count_tokens(docs: DataFrame, definition: bytes) -> DataFrame:
