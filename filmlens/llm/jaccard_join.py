@@ -28,6 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,10 @@ from filmlens.operators.graph import connected_components
 BUCKET_SHINGLES = 2_000_000
 SHINGLES_AT_ONCE = 2_000_000
 CHUNK = 4000
-# Sets whose shingles are counted to rank shingles by rarity.  Any ranking finds the same links.
+PART_SETS = 20_000
+# A sample of about this many sets shows which shingles are frequent: those that it has this often.
 RANKED_SETS = 4000
+FREQUENT = 4
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -69,51 +72,69 @@ def _repeated(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def _packed(kind: str, to: np.ndarray, ids: np.ndarray, values: np.ndarray, counts: np.ndarray | None = None) -> list[tuple]:
+    """Rows of ``PACKED`` that take each entry of the arrays to its part."""
+    order = np.argsort(to, kind="stable")
+    parts, starts = np.unique(to[order], return_index=True)
+    columns = [ids, values, np.zeros(0, np.int32) if counts is None else counts.astype(np.int32)]
+    split = [np.split(c[order], starts[1:]) if len(c) else [c] * len(parts) for c in columns]
+    return [(int(p), kind, *(c[i].tobytes() for c in split)) for i, p in enumerate(parts)]
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    kinds = [pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary()]
+    columns = zip(*rows) if rows else [[]] * 5
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "kind", "ids", "values", "counts"])
+
+
+PACKED = "part int, kind string, ids binary, values binary, counts binary"
+
+
+def _unpacked(table: pa.Table, kind: str, *types: type) -> list[np.ndarray]:
+    """The ids, values and counts of one kind of rows, joined."""
+    rows = table.filter(pa.compute.equal(table["kind"], kind))
+    names = ("ids", "values", "counts")
+    return [np.frombuffer(b"".join(rows[name].to_pylist()), t) for name, t in zip(names, (np.int64, *types))]
+
+
 def shared_shingles(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and at least the number ``shared`` of them that other documents have too."""
-    letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(16, letters // 6 // BUCKET_SHINGLES)
+    letters, total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
+    buckets, parts = letters // 6 // BUCKET_SHINGLES + 16, total // PART_SETS + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches):
             sizes = np.array([len(s) for s in sets])
-            names, owner, values = np.array(ids, np.int64), np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+            names, values = np.array(ids, np.int64), np.concatenate(sets)
+            owner = np.repeat(np.arange(len(sets)), sizes)
             again = _repeated(values)
+            bucket = ((values >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+            short = values.astype(np.uint32)  # two shingles may look equal here; that only adds candidates
+            first = np.unique(values[again], return_index=True)[1]
+            rows = _packed("single", bucket[~again], names[owner[~again]], short[~again])
+            rows += _packed("repeated", bucket[again][first], np.zeros(0, np.int64), short[again][first])
             known = np.bincount(owner[again], minlength=len(sets))
-            rows = [(int(names[0]) % buckets, "counted", names, sizes, known.astype(np.uint32))]
-            for kind, own, hashes in (("single", owner[~again], values[~again]), ("repeated", None, np.unique(values[again]))):
-                place = (hashes >> np.uint64(32)) % np.uint64(buckets)
-                order = np.argsort(place.astype(np.uint16 if buckets < 65536 else np.int64), kind="stable")
-                cuts = np.searchsorted(place[order], np.arange(buckets + 1, dtype=np.uint64))
-                for b in np.flatnonzero(np.diff(cuts)).tolist():
-                    chosen = order[cuts[b] : cuts[b + 1]]
-                    who, n = (np.zeros(0, np.int64),) * 2 if own is None else np.unique(own[chosen], return_counts=True)
-                    rows.append((b, kind, names[who], n, hashes[chosen].astype(np.uint32)))
-            b, kind, who, n, hashes = zip(*rows)
-            packed = [pa.array([x.tobytes() for x in column], pa.binary()) for column in (who, [x.astype(np.int32) for x in n], hashes)]
-            yield pa.RecordBatch.from_arrays([pa.array(b, pa.int32()), pa.array(kind), *packed], ["bucket", "kind", "ids", "sizes", "hashes"])
+            rows += _packed("sizes", names % buckets, names, sizes.astype(np.uint32), known)
+            yield from _table(rows).to_batches()
 
     def count(table: pa.Table) -> pa.Table:
-        def column(name: str, kind: str, dtype: type) -> np.ndarray:
-            return np.frombuffer(b"".join(x for x, k in zip(cells[name], cells["kind"]) if k == kind), dtype)
-
-        cells = table.to_pydict()
-        single, repeated = column("hashes", "single", np.uint32), np.unique(column("hashes", "repeated", np.uint32))
-        shared = _repeated(single) | np.isin(single, repeated)
-        names, owner = np.unique(np.repeat(column("ids", "single", np.int64), column("sizes", "single", np.int32)), return_inverse=True)
-        found = np.bincount(owner[shared], minlength=len(names))
-        some = found > 0
-        return pa.table(
-            {
-                "doc_id": np.r_[column("ids", "counted", np.int64), names[some]],
-                "n_shingles": np.r_[column("sizes", "counted", np.int32), np.zeros(some.sum(), np.int32)].astype(np.int64),
-                "shared": np.r_[column("hashes", "counted", np.uint32), found[some]].astype(np.int64),
-            }
-        )
-
-    dealt = docs.mapInArrow(deal, "bucket int, kind string, ids binary, sizes binary, hashes binary")
-    counted = dealt.groupBy("bucket").applyInArrow(count, "doc_id bigint, n_shingles bigint, shared bigint")
-    return counted.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("shared").alias("shared"))
+        ids, single = _unpacked(table, "single", np.uint32)
+        shared = _repeated(single) | np.isin(single, np.unique(_unpacked(table, "repeated", np.uint32)[1]))
+        names, found = np.unique(ids[shared], return_counts=True)
+        own, sizes, known = _unpacked(table, "sizes", np.uint32, np.int32)
+        return _table(_packed("found", names % parts, names, found.astype(np.uint32)) + _packed("sizes", own % parts, own, sizes, known))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        own, sizes, known = _unpacked(table, "sizes", np.uint32, np.int32)
+        names, place = np.unique(own, return_inverse=True)
+        largest, shared = np.zeros(len(names), np.int64), np.bincount(place, known, len(names))
+        np.maximum.at(largest, place, sizes.astype(np.int64))
+        ids, found = _unpacked(table, "found", np.uint32)
+        shared += np.bincount(np.searchsorted(names, ids), found, len(names))
+        return pa.table({"doc_id": names, "n_shingles": largest, "shared": shared.astype(np.int64)})
+
+    counted = docs.mapInArrow(deal, PACKED).groupBy("part").applyInArrow(count, PACKED)
+    return counted.groupBy("part").applyInArrow(add_up, "doc_id bigint, n_shingles bigint, shared bigint")
 
 
 def _distinct_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -139,27 +160,62 @@ def _groups(edges: DataFrame) -> DataFrame:
     return connected_components(stars.union(hubs).distinct()).select(F.col("person_id").alias("id"), "component")
 
 
-def blocks(sets: DataFrame) -> DataFrame:
-    """``id`` and ``block`` of every set that may link with another one."""
-    ranked = sets.orderBy(F.xxhash64("id"), "id").limit(RANKED_SETS).select("shingles").collect()
-    values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r[0], np.uint64) for r in ranked)]), return_counts=True)
-    values, counts = values[counts > 1], counts[counts > 1]
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """``key``, ``id``: the shared shingles that a set must have one of in common with each set it links with.
+
+    These are the rarest ones.  Shingles that are frequent in a sample take
+    their rank from it; all others are counted exactly.  Any ranking finds the
+    same links, if all sets use it.
+    """
+    letters, total = sets.agg(F.coalesce(F.sum(F.octet_length("shingles")), F.lit(0)), F.count("*")).first()
+    buckets, parts = letters // 8 // BUCKET_SHINGLES + 16, total // PART_SETS + 16
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1, RANKED_SETS / max(total, 1)) * (1 << 30))
+    sample = [np.frombuffer(r[0], np.uint64) for r in sets.where(drawn).select("shingles").collect()]
+    often, seen = np.unique(np.concatenate([np.zeros(0, np.uint64), *sample]), return_counts=True)
+    often, seen = often[seen >= FREQUENT], seen[seen >= FREQUENT] * max(1, total // max(len(sample), 1))
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_groups(batches):
-            keys, ids = [], []
-            for name, shingles in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                own = np.frombuffer(shingles, np.uint64)
-                often = np.zeros(len(own), np.int64)
-                if len(values):
-                    at = np.minimum(np.searchsorted(values, own), len(values) - 1)
-                    often = np.where(values[at] == own, counts[at], 0)
-                first = len(own) - -(-PERCENT * len(own) // 100) + 1
-                keys.append(own[np.lexsort((own, often))[:first]].view(np.int64))
-                ids.append(np.full(first, name, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))], ["key", "id"])
-
-    keys = written(sets.select("id", "shingles").mapInArrow(rarest, "key bigint, id bigint"))
+            own = [np.frombuffer(s, np.uint64) for s in part.column(1).to_pylist()]
+            names, sizes = np.array(part.column(0).to_pylist(), np.int64), np.array([len(s) for s in own])
+            ids, values = np.repeat(names, sizes), np.concatenate(own)
+            at = np.minimum(np.searchsorted(often, values), max(len(often) - 1, 0))
+            known = often[at] == values if len(often) else np.zeros(len(values), bool)
+            rows = _packed("count", (values[~known] >> np.uint64(32)) % np.uint64(buckets), ids[~known], values[~known])
+            rows += _packed("known", ids[known] % buckets, ids[known], values[known], seen[at[known]] if known.any() else None)
+            yield from _table(rows + _packed("sizes", names % buckets, names, sizes.astype(np.uint64))).to_batches()
+
+    def count(table: pa.Table) -> pa.Table:
+        ids, values = _unpacked(table, "count", np.uint64)
+        _, place, n = np.unique(values, return_inverse=True, return_counts=True)
+        n = n[place]
+        rows = _packed("known", ids[n > 1] % parts, ids[n > 1], values[n > 1], n[n > 1])
+        ids, values, n = _unpacked(table, "known", np.uint64, np.int32)
+        rows += _packed("known", ids % parts, ids, values, n)
+        ids, sizes = _unpacked(table, "sizes", np.uint64)
+        return _table(rows + _packed("sizes", ids % parts, ids, sizes))
+
+    def choose(table: pa.Table) -> pa.Table:
+        names, sizes = _unpacked(table, "sizes", np.uint64)
+        order = np.argsort(names)
+        names, sizes = names[order], sizes[order].astype(np.int64)
+        ids, values, n = _unpacked(table, "known", np.uint64, np.int32)
+        order = np.lexsort((values, n, ids))
+        ids, values = ids[order], values[order]
+        starts = np.searchsorted(ids, names)
+        shared = np.diff(np.r_[starts, len(ids)])
+        # Shingles of no other set rank first and need no key.
+        wanted = np.clip(shared - -(-PERCENT * sizes // 100) + 1, 0, shared)
+        chosen = np.arange(len(ids)) - np.repeat(starts, shared) < np.repeat(wanted, shared)
+        return pa.table({"key": values[chosen].view(np.int64), "id": ids[chosen]})
+
+    counted = sets.select("id", "shingles").mapInArrow(deal, PACKED).groupBy("part").applyInArrow(count, PACKED)
+    return counted.groupBy("part").applyInArrow(choose, "key bigint, id bigint")
+
+
+def blocks(sets: DataFrame) -> DataFrame:
+    """``id`` and ``block`` of every set that may link with another one."""
+    keys = written(rarest_shingles(sets))
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
     edges = keys.join(hubs, "key").where("id != hub").select("hub", "id").distinct()
     return _groups(edges).withColumnRenamed("component", "block")

@@ -42,7 +42,7 @@ HEAD_SHARE = 1e-6
 OWN_CLASS_SHARE = 1 / 4000
 ENDINGS = 1024
 WINDOW = 1024
-START_TEXTS = 2000
+START_TEXTS = 2000  # about
 START_ROUNDS = 20
 END = b""  # no word is empty
 COUNTED_AT_ONCE = 500_000
@@ -242,7 +242,10 @@ def train(encoded: DataFrame, lexicon: Lexicon) -> Markov:
     rows = encoded.where(~F.col("held_out"))
     frequency = (lexicon.class_total + 0.5) / (lexicon.class_total + 0.5).sum()
     # The starting point: a few passes over a sample, from random emissions.
-    sample = rows.where(F.col("n_tokens") <= WINDOW).orderBy(F.xxhash64("doc_id", "row")).limit(START_TEXTS).select("classes").collect()
+    short = rows.where(F.col("n_tokens") <= WINDOW)
+    share = min(1.0, START_TEXTS / max(short.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = short.where(drawn).orderBy("doc_id", "row").select("classes").collect()
     random = np.random.default_rng(11)
     emit = frequency[:, None] * np.exp(random.normal(0, 1, (lexicon.classes, STATES)))
     stay = np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1))
