@@ -13,7 +13,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 LONG_TEXT = 1 << 18
 BLOCK = 1 << 17
 # Distinct pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 def blocks(text: str) -> Iterator[list[str]]:
