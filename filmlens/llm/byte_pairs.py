@@ -33,20 +33,31 @@ LEAF_BITS = 8
 class RankQueue:
     """Positions by merge rank, with the lowest rank found through two levels of bitmaps."""
 
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
+    def __init__(self, ranks: list[int | None]) -> None:
+        buckets: dict[int, list[int]] = {}
+        for position, rank in enumerate(ranks):
+            if rank is not None:
+                if rank in buckets:
+                    buckets[rank].append(position)
+                else:
+                    buckets[rank] = [position]
+        self.buckets = buckets
         self.leaves: dict[int, int] = {}
         self.top = 0
+        for rank in buckets:
+            self._mark(rank)
+
+    def _mark(self, rank: int) -> None:
+        leaf = rank >> LEAF_BITS
+        self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & (1 << LEAF_BITS) - 1)
+        self.top |= 1 << leaf
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            leaf = rank >> LEAF_BITS
-            self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & (1 << LEAF_BITS) - 1)
-            self.top |= 1 << leaf
+        if rank in self.buckets:
+            self.buckets[rank].append(position)
         else:
-            bucket.append(position)
+            self.buckets[rank] = [position]
+            self._mark(rank)
 
     def pop(self) -> tuple[int, list[int]]:
         """The lowest rank and its positions, from left to right."""
@@ -85,10 +96,7 @@ class Vocabulary:
         before = list(range(-1, n))
         pair = [rank_of(joined[i : i + 2]) for i in range(n - 1)]
         pair.append(None)
-        queue = RankQueue()
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                queue.push(rank, i)
+        queue = RankQueue(pair)
         while queue.top:
             rank, positions = queue.pop()
             for k, i in enumerate(positions):

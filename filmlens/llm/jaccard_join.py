@@ -39,7 +39,7 @@ from filmlens.llm.tables import read, written
 from filmlens.operators.graph import connected_components
 
 BUCKET_SHINGLES = 2_000_000
-SHINGLES_AT_ONCE = 2_000_000
+SHINGLES_AT_ONCE = 1_000_000
 CHUNK = 4000
 PART_SETS = 20_000
 # A sample of about this many sets shows which shingles are frequent: those that it has this often.
