@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 # Spark's JSON reader accepts single-quoted text by default; list cells must be
 # real JSON, so that leniency is switched off everywhere.
-STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 FAILFAST_JSON = {"allowSingleQuotes": "false", "mode": "FAILFAST"}
 
 NAMED = T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))
@@ -32,6 +32,7 @@ CAST = T.ArrayType(
 )
 
 _RAW_ITEMS = T.ArrayType(T.StringType())
+_MEMBER = T.StructType([T.StructField("v", _RAW_ITEMS)])
 
 
 def _col(c: Column | str) -> Column:
@@ -45,12 +46,14 @@ def is_blank_cell(c: Column | str) -> Column:
 
 
 def is_json_array(c: Column | str) -> Column:
-    """True when the text parses as a JSON array (single quotes rejected).
+    """True when the whole text is one JSON array.
 
-    One parse into an array of raw items: objects, scalars and malformed
-    text parse as NULL.
+    Spark's reader stops at the end of the first value.  Inside an object and
+    inside a list, text after the array's closing bracket is an error.
     """
-    return F.from_json(_col(c), _RAW_ITEMS, STRICT_JSON).isNotNull()
+    member = F.from_json(F.concat(F.lit('{"v":'), _col(c), F.lit("}")), _MEMBER, STRICT_JSON)["v"]
+    items = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), _RAW_ITEMS, STRICT_JSON)
+    return member.isNotNull() & (F.size(items) == 1)
 
 
 def json_cell_is_valid(c: Column | str) -> Column:

@@ -28,6 +28,10 @@ def split_whitespace(c: Column | str) -> Column:
 
 
 def extract_words(c: Column | str) -> Column:
-    """Lower-cased words of a text; NULL text gives an empty list."""
+    """Lower-cased words of a text; NULL text gives an empty list.
+
+    Each letter is lower-cased by itself.  The two letters for which Spark
+    looks at the neighbours or makes two characters are mapped first.
+    """
     words = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(WORD_PATTERN), 0)
-    return F.transform(words, lambda w: F.lower(w))
+    return F.transform(words, lambda w: F.lower(F.translate(w, "\u03a3\u0130", "\u03c3i")))

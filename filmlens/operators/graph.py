@@ -192,7 +192,10 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     smallest label).  The choice is one aggregate, min of (-weight, label),
     so a hub with many partners never gathers its neighbourhood in one task.
     """
-    edges = _cut(edges)
+    # A node also votes for its own label, as strongly as its closest partner.
+    # Otherwise two partners would swap labels in every round.
+    own = edges.groupBy("src").agg(F.max("weight").alias("weight")).select("src", F.col("src").alias("dst"), "weight")
+    edges = _cut(edges.unionByName(own))
     labels = _cut(edges.select(F.col("src").alias("name")).distinct().withColumn("label", F.col("name")))
     for _ in range(rounds):
         votes = (

@@ -125,7 +125,7 @@ def actor_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """The three actor rankings side by side, written as the productive-actors CSV."""
     report = rankings.actor_report(rankings.actor_appearances(films(spark, tables_dir))).cache()
     sinks.write_report_csv(
-        report.drop("rank"), output_path(spark, "actor_report", output_dir), rankings.ACTOR_REPORT_HEADERS, mode="overwrite"
+        report, output_path(spark, "actor_report", output_dir), rankings.ACTOR_REPORT_HEADERS, order_by=["rank"], mode="overwrite"
     )
     return report
 
@@ -134,7 +134,7 @@ def director_report(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Busiest and best-rated directors side by side, written as the directors CSV."""
     report = rankings.director_report(films(spark, tables_dir)).cache()
     sinks.write_report_csv(
-        report.drop("rank"), output_path(spark, "director_report", output_dir), rankings.DIRECTOR_REPORT_HEADERS, mode="overwrite"
+        report, output_path(spark, "director_report", output_dir), rankings.DIRECTOR_REPORT_HEADERS, order_by=["rank"], mode="overwrite"
     )
     return report
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import posixpath
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -75,7 +76,8 @@ def source_tag(tables_dir: str) -> str:
     Incremental outputs (upserted tables, streaming state) are kept per input
     source, so a table built from one catalogue is never merged with another.
     """
-    key = f"{STATE_VERSION}:{os.path.abspath(tables_dir)}"
+    place = tables_dir if re.match(r"\w+:", tables_dir) else os.path.abspath(tables_dir)  # URIs are absolute
+    key = f"{STATE_VERSION}:{place}"
     return hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
 
 

@@ -84,14 +84,14 @@ def run_all_reports(
 
     def actors():
         report = rankings.actor_report(rankings.actor_appearances(films)).cache()
-        sinks.write_report_csv(report.drop("rank"), path("actor_report"), rankings.ACTOR_REPORT_HEADERS, mode="overwrite")
+        sinks.write_report_csv(report, path("actor_report"), rankings.ACTOR_REPORT_HEADERS, order_by=["rank"], mode="overwrite")
         n = report.count()
         report.unpersist()
         return {"actor_report": n}
 
     def directors():
         report = rankings.director_report(films).cache()
-        sinks.write_report_csv(report.drop("rank"), path("director_report"), rankings.DIRECTOR_REPORT_HEADERS, mode="overwrite")
+        sinks.write_report_csv(report, path("director_report"), rankings.DIRECTOR_REPORT_HEADERS, order_by=["rank"], mode="overwrite")
         n = report.count()
         report.unpersist()
         return {"director_report": n}

@@ -26,11 +26,14 @@ def write_report_csv(
 
     Reports are small (top-k lists and per-year rows), so they are written as a
     single sorted part file.  Display headers may repeat; the DataFrame keeps
-    unique names and the headers are applied only here.
+    unique names and the headers are applied only here.  A ``rank`` column
+    without a header only sorts the rows.
     """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
+    if len(headers) < len(out.columns):
+        out = out.drop("rank")
     out = out.coalesce(1).toDF(*headers)
     out.write.mode(mode).options(**REPORT_CSV_OPTIONS).csv(path)
 

@@ -36,18 +36,17 @@ HOURLY_LATENESS = "48 hours"
 # Votes arriving more than this long after they happened are late.
 LATE_AFTER_SECONDS = 24 * 3600
 
-# Watermark on arrival time that bounds de-duplication state for the
-# late-vote split: redelivered copies are identical, arrival time included.
-REDELIVERY_HORIZON = "30 days"
-
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw table as a stream of its Parquet files, with the declared schema."""
+    """A raw table, one Parquet file or a folder of them, as a stream with the declared schema.
+
+    A stream lists its source by pattern, so that a single file is read like a
+    folder; files that arrive later are picked up.
+    """
     return (
         spark.readStream.schema(schemas.RAW_TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
+        .parquet(f"{tables_dir}/{name}.parque[t]")
     )
 
 
@@ -260,15 +259,15 @@ def stream_late_votes(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Divert votes that arrive more than a day after they happened into a late table.
 
     On-time events pass on unchanged to their own table.  Both are file sinks,
-    which commit each micro-batch exactly once.
+    which commit each micro-batch exactly once.  There is no watermark: files
+    may arrive in any order, and no vote is dropped for being old.
     """
     late_path = incremental_path(spark, "stream_late_votes", tables_dir, output_dir)
     on_time_path = incremental_path(spark, "stream_on_time_votes", tables_dir, output_dir)
     lag = F.floor((F.unix_micros("ingested_at") - F.unix_micros("voted_at")) / F.lit(1_000_000)).cast("long")
     events = (
         read_stream(spark, tables_dir, "votes")
-        .withWatermark("ingested_at", REDELIVERY_HORIZON)
-        .dropDuplicatesWithinWatermark(["vote_id"])
+        .dropDuplicates(["vote_id"])
         .withColumn("lag_seconds", lag)
     )
     exact_late = (F.unix_micros("ingested_at") - F.unix_micros("voted_at")) > F.lit(LATE_AFTER_SECONDS * 1_000_000)

@@ -54,3 +54,14 @@ def test_stream_hourly_votes_counts_within_bounds(spark, tmp_path):
         jobs.incremental_path(spark, "stream_hourly_votes_final", folder, str(tmp_path / "out"))
     )
     assert final.join(counted, ["movie_id", "window_start", "events"], "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+@pytest.mark.parametrize("name", ["stream_vote_totals", "stream_late_votes", "stream_daily_voters"])
+def test_folders_of_files_in_any_order(spark, name, newest_first, tmp_path):
+    """A table stored as part files, read one file a batch, gives the batch answer."""
+    votes = spark.read.parquet(f"{data_dir('odd')}/votes.parquet")
+    order = F.col("ingested_at").desc() if newest_first else F.col("ingested_at")
+    votes.repartitionByRange(3, order).write.parquet(str(tmp_path / "in" / "votes.parquet"))
+    got = getattr(jobs, name)(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert normalised(got.collect()) == normalised(getattr(jobs, name)(spark, data_dir("odd"), str(tmp_path / "one")).collect())
