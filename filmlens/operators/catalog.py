@@ -26,11 +26,6 @@ def distinct_movies(movies: DataFrame) -> DataFrame:
     return movies.dropDuplicates(["id"])
 
 
-def distinct_credits(credits: DataFrame) -> DataFrame:
-    """One row per film id in the credits.  Rows sharing an id are copies."""
-    return credits.dropDuplicates(["movie_id"])
-
-
 def _movie_checks() -> list[tuple[str, Column]]:
     checks = [(c, nested.json_cell_is_valid(c)) for c in schemas.MOVIE_JSON_COLUMNS]
     checks.append(("release_date", date_text_is_valid("release_date")))
@@ -72,17 +67,18 @@ def _failures(df: DataFrame, source: str, key: str, checks: list[tuple[str, Colu
             F.col("check.field").alias("field"),
             F.col("check.value").alias("value"),
         )
+        .dropDuplicates(["id", "field"])
     )
 
 
 def quarantine_movie_rows(movies: DataFrame) -> DataFrame:
     """Malformed JSON cells or release dates of film rows, one row per (source, id, field)."""
-    return _failures(distinct_movies(movies), "movies", "id", _movie_checks())
+    return _failures(movies, "movies", "id", _movie_checks())
 
 
 def quarantine_credit_rows(credits: DataFrame) -> DataFrame:
     """Malformed cast or crew cells of credits rows, one row per (source, id, field)."""
-    return _failures(distinct_credits(credits), "credits", "movie_id", _credit_checks())
+    return _failures(credits, "credits", "movie_id", _credit_checks())
 
 
 def quarantine_rows(movies: DataFrame, credits: DataFrame) -> DataFrame:
@@ -139,7 +135,7 @@ def people_columns(positions: tuple[int, ...] = BILLED_POSITIONS, strict: bool =
 
 def film_people(credits: DataFrame, positions: tuple[int, ...] = BILLED_POSITIONS) -> DataFrame:
     """Director and billed actors per film id, from valid credits rows only."""
-    return distinct_credits(credits).where(credit_row_is_valid()).select(*people_columns(positions))
+    return credits.where(credit_row_is_valid()).select(*people_columns(positions)).dropDuplicates(["movie_id"])
 
 
 def normalize_films(
@@ -150,12 +146,13 @@ def normalize_films(
     """One flat, typed row per valid film, with its director and billed actors.
 
     Copies of a film row count once and rows failing validation are left out.
+    Rows are parsed where they are read, so only flat columns are shuffled.
     Credits attach on film id; a film without a valid credits row gets NULL
     people.  Both sides are reduced to one row per id before the join, so the
     join is on unique keys and the aggregations' hash partitioning on id can
     be reused by it.
     """
-    films = distinct_movies(movies).where(movie_row_is_valid()).select(*film_columns())
+    films = movies.where(movie_row_is_valid()).select(*film_columns()).dropDuplicates(["id"])
     people = film_people(credits, positions)
     joined = films.join(people, films["id"] == people["movie_id"], "left")
     return joined.select(*schemas.FILM_COLUMNS)

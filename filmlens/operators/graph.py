@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlens.functions import nested
-from filmlens.operators.catalog import credit_row_is_valid, distinct_credits
+from filmlens.operators.catalog import credit_row_is_valid
 from filmlens.operators.lineage import cut_lineage
 
 DAMPING = 0.85
@@ -40,8 +40,7 @@ def cast_membership(films: DataFrame, credits: DataFrame) -> DataFrame:
     """
     cast = nested.parse_json_list("cast", nested.CAST)
     rows = (
-        distinct_credits(credits)
-        .where(credit_row_is_valid())
+        credits.where(credit_row_is_valid())
         .select(F.col("movie_id").alias("film_id"), F.explode(cast).alias("c"))
         .select("film_id", F.col("c.id").alias("person_id"))
         .where(F.col("person_id").isNotNull())

@@ -32,11 +32,6 @@ def cohort_stem_corpus(corpus: DataFrame) -> DataFrame:
     return corpus.select("era", "band", "id", porter.stem_tokens(split_whitespace("text")).alias("stems"))
 
 
-def corpus_tokens(films: DataFrame) -> DataFrame:
-    """Every keyword token of every film, one row each, with the film's columns."""
-    return films.select("*", F.explode(split_whitespace(keywords_to_text("plot_keywords"))).alias("token"))
-
-
 def stem_words(films: DataFrame) -> DataFrame:
     """(token, stem) for every distinct keyword token, kept exactly as written."""
     tokens = films.select(F.explode(split_whitespace(keywords_to_text("plot_keywords"))).alias("token"))
@@ -50,6 +45,14 @@ def token_totals(corpus: DataFrame) -> DataFrame:
     )
 
 
+def vocabulary_size(corpus: DataFrame, name: str) -> DataFrame:
+    """Pieces and different pieces per cohort of a corpus read as lines of text."""
+    pieces = corpus.select("era", "band", F.explode_outer(split_whitespace("value")).alias("piece"))
+    return pieces.groupBy("era", "band").agg(
+        F.count("piece").alias(name), F.count_distinct("piece").alias(f"distinct_{name}")
+    )
+
+
 def _stemmed_word_counts(token_counts: DataFrame, keys: list[str]) -> DataFrame:
     """Turn (keys..., token, n) counts into (keys..., word, counts) over stems."""
     stemmed = token_counts.withColumn("stem", porter.stem("token"))

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlens.functions.dates import utc_date
-
 # Days in the trailing window (the day itself and the six before it).
 WINDOW_DAYS = 7
 # Films ranked per day.
@@ -23,15 +21,6 @@ TRENDING_SCHEMA = T.StructType(
 )
 
 
-def daily_film_events(votes: DataFrame) -> DataFrame:
-    """(day, movie_id, events): distinct vote events per UTC day and film."""
-    return (
-        votes.dropDuplicates(["vote_id"])
-        .groupBy(utc_date("voted_at").alias("day"), "movie_id")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-
-
 def trending_for_days(daily: DataFrame, days: DataFrame, window_days: int = WINDOW_DAYS, top: int = TOP_FILMS) -> DataFrame:
     """Top films by events over the ``window_days`` ending with each day of ``days``.
 
@@ -47,11 +36,3 @@ def trending_for_days(daily: DataFrame, days: DataFrame, window_days: int = WIND
     w = Window.partitionBy("target").orderBy(F.desc("events"), F.asc("movie_id"))
     ranked = sums.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
     return ranked.select(F.col("target").alias("day"), "rank", "movie_id", "events")
-
-
-def trending_films(votes: DataFrame) -> DataFrame:
-    """The trailing-window ranking for every day from the first to the last vote day."""
-    daily = daily_film_events(votes)
-    bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    return trending_for_days(daily, days)

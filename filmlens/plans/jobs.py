@@ -16,16 +16,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmlens import schemas
-from filmlens.operators import catalog, changes, collaborations, graph, keywords, learning, rankings, trends, votes
+from filmlens.operators import (
+    accounts,
+    audits,
+    catalog,
+    changes,
+    collaborations,
+    graph,
+    keywords,
+    learning,
+    publishing,
+    rankings,
+    trends,
+    votes,
+)
 from filmlens.operators.cohorts import film_cohorts as _film_cohorts
+from filmlens.operators.lineage import cut_lineage
 from filmlens.plans.outputs import incremental_path, output_path
-from filmlens.sources import sinks, upsert
+from filmlens.sources import commits, sinks, upsert
 from filmlens.sources.tables import (
     read_credits,
     read_film_half,
+    read_jsonl,
     read_movies,
     read_report_csv,
     read_revisions,
+    read_text,
+    read_users,
     read_votes,
     read_year_text,
 )
@@ -296,6 +313,18 @@ def cohort_stem_corpus(spark: SparkSession, tables_dir: str, output_dir: str | N
     return stems
 
 
+def corpus_readback(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write both keyword corpora, read them back and compare their vocabularies per cohort."""
+    cohort_keyword_corpus(spark, tables_dir, output_dir)
+    cohort_stem_corpus(spark, tables_dir, output_dir)
+    raw = read_text(spark, output_path(spark, "cohort_keyword_corpus", output_dir))
+    stemmed = read_text(spark, output_path(spark, "cohort_stem_corpus", output_dir))
+    tokens = keywords.vocabulary_size(raw, "tokens")
+    return tokens.join(keywords.vocabulary_size(stemmed, "stems"), ["era", "band"]).select(
+        "era", "band", "tokens", "stems", "distinct_tokens", "distinct_stems"
+    )
+
+
 def stem_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords.stem_words(films(spark, tables_dir))
 
@@ -344,25 +373,30 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Change feed
 
 
+STATE_FIELDS = [T.StructField("revision_id", T.LongType()), T.StructField("op", T.StringType())]
+CATALOGUE_STATE = T.StructType([*schemas.MOVIES.fields, *STATE_FIELDS])
+
+
 def current_movies(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the change feed into the current catalogue table and return it.
 
-    The table is seeded from ``movies`` on the first run.  Each run applies
-    every film's latest revision: images replace rows, deletes remove them,
-    and only buckets holding changed films are rewritten.  Rerunning applies
-    the same latest revisions again and leaves the table as it was.
+    The table keeps, per film, the latest revision applied (deletes included)
+    or its ``movies`` row.  Each run finds the films whose latest revision, or
+    first ``movies`` row, it doesn't hold yet, and writes only those.
     """
+    movies, revisions = read_movies(spark, tables_dir), read_revisions(spark, tables_dir)
     path = incremental_path(spark, "current_movies", tables_dir, output_dir)
-    revisions = read_revisions(spark, tables_dir)
-    if not upsert.table_exists(spark, path):
-        # First run: write the merged catalogue in one pass.
-        merged = changes.apply_revisions(read_movies(spark, tables_dir), revisions)
-        upsert.write_keyed(merged.select(*schemas.MOVIE_COLUMNS), path, ["id"])
+    states = changes.film_states(movies, revisions)
+    if not commits.table_exists(spark, path):
+        commits.write_keyed(changes.images(movies, revisions, cut_lineage(states)), path)
     else:
-        latest = changes.latest_revisions(revisions)
-        images = latest.where(F.col("op") != "delete").select(*schemas.MOVIE_COLUMNS)
-        upsert.upsert_keyed(spark, path, schemas.MOVIES, ["id"], latest.select("id"), images)
-    return upsert.read_keyed(spark, path, schemas.MOVIES)
+        stored = commits.read_keyed(spark, path, CATALOGUE_STATE, ["id"]).select("id", "revision_id", "op")
+        changed = cut_lineage(states.exceptAll(stored))
+        if not changed.isEmpty():
+            rows = changes.images(movies, revisions, changed)
+            commits.upsert_keyed(spark, path, CATALOGUE_STATE, ["id"], rows, rows)
+    table = commits.read_keyed(spark, path, CATALOGUE_STATE, ["id"])
+    return table.where("op != 'delete'").select(*schemas.MOVIE_COLUMNS)
 
 
 def films_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -454,6 +488,85 @@ def sample_votes_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes.sample_votes_per_movie(read_votes(spark, tables_dir))
 
 
+# Accounts
+
+
+def country_vote_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.country_vote_summary(read_votes(spark, tables_dir), read_users(spark, tables_dir))
+
+
+def signup_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.signup_retention(read_users(spark, tables_dir), read_votes(spark, tables_dir))
+
+
+def ratings_without_bots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.ratings_without_bots(read_votes(spark, tables_dir))
+
+
+def film_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.film_recommendations(read_votes(spark, tables_dir))
+
+
+# Audits
+
+
+def catalogue_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.catalogue_change_log(read_movies(spark, tables_dir), read_revisions(spark, tables_dir))
+
+
+def votes_as_of_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history = changes.movie_history(read_movies(spark, tables_dir), read_revisions(spark, tables_dir))
+    return audits.votes_as_of_catalogue(read_votes(spark, tables_dir), history)
+
+
+def broken_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    readers = (read_movies, read_revisions, read_credits, read_votes, read_users)
+    return audits.broken_references(*[read(spark, tables_dir) for read in readers])
+
+
+def export_schema(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export both film halves, read them without a schema and list each column's type and filling.
+
+    Both are registered as temporary views, ``people_half`` and ``movie_info_half``.
+    """
+    people_half(spark, tables_dir, output_dir)
+    movie_info_half(spark, tables_dir, output_dir)
+    listings = []
+    for half, name in (("people", "people_half"), ("movie_info", "movie_info_half")):
+        rows = read_jsonl(spark, output_path(spark, name, output_dir))
+        rows.createOrReplaceTempView(name)
+        fields = [
+            F.struct(F.lit(f.name).alias("field"), F.lit(f.dataType.simpleString()).alias("type"), F.count(f.name).alias("filled"))
+            for f in rows.schema.fields
+        ]
+        counted = rows.agg(F.count("*").alias("films"), F.array(*fields).alias("fields"))
+        listings.append(counted.select(F.lit(half).alias("half"), "films", F.explode("fields").alias("f")))
+    return listings[0].unionByName(listings[1]).select("half", "f.field", "f.type", "films", "f.filled")
+
+
+# Publishing
+
+
+def best_films_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publishing.best_films_by_genre(films(spark, tables_dir))
+
+
+def people_directory(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the directory of people as Parquet and return what was written."""
+    people = publishing.people_directory(films(spark, tables_dir), read_credits(spark, tables_dir))
+    path = output_path(spark, "people_directory", output_dir)
+    sinks.write_parquet(people, path, mode="overwrite")
+    return spark.read.schema(people.schema).parquet(path)
+
+
+def plot_search_index(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the search index as Parquet and return what was written."""
+    index = publishing.plot_search_index(films(spark, tables_dir))
+    path = output_path(spark, "plot_search_index", output_dir)
+    sinks.write_parquet(index, path, mode="overwrite")
+    return spark.read.schema(index.schema).parquet(path)
+
+
 # Graphs
 
 

@@ -23,7 +23,7 @@ OUTPUT_DIR_CONF = "spark.filmlens.output.dir"
 # Version of the incremental table and stream-state layouts.  It is part of
 # every incremental folder, so state written by an older version of a job is
 # never resumed by a newer one.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 _LOCAL_ROOTS: dict[str, str] = {}
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -62,14 +62,6 @@ def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -
     return posixpath.join(output_root(spark, output_dir).rstrip("/"), name)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, for streaming progress and lineage cuts."""
-    checkpoint = _conf(spark, CHECKPOINT_DIR_CONF)
-    if not checkpoint:
-        raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by the cluster")
-    return checkpoint.rstrip("/")
-
-
 def source_tag(tables_dir: str) -> str:
     """A short stable tag of an input folder.
 

@@ -78,11 +78,20 @@ VOTES = T.StructType(
     ]
 )
 
+USERS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("signed_up_at", T.TimestampType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
+
 RAW_TABLES = {
     "movies": MOVIES,
     "credits": CREDITS,
     "movie_revisions": MOVIE_REVISIONS,
     "votes": VOTES,
+    "users": USERS,
 }
 
 # The flat one-row-per-film table that every analysis reads.

@@ -69,6 +69,10 @@ def read_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "votes")
 
 
+def read_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "users")
+
+
 def _read_raw_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     # A CSV schema binds by position, so every column is read as text and then
     # cast by name; columns the schema does not know pass through as text.

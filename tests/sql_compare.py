@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("movies", "credits", "movie_revisions", "votes")
+TABLES = ("movies", "credits", "movie_revisions", "votes", "users")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
