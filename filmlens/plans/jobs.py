@@ -33,7 +33,8 @@ from filmlens.operators import (
 from filmlens.operators.cohorts import film_cohorts as _film_cohorts
 from filmlens.operators.lineage import cut_lineage
 from filmlens.plans.outputs import incremental_path, output_path
-from filmlens.sources import commits, sinks, upsert
+from filmlens.plans.quarantine import replace_failures
+from filmlens.sources import commits, sinks
 from filmlens.sources.tables import (
     read_credits,
     read_film_half,
@@ -391,7 +392,7 @@ def current_movies(spark: SparkSession, tables_dir: str, output_dir: str | None
         commits.write_keyed(changes.images(movies, revisions, cut_lineage(states)), path)
     else:
         stored = commits.read_keyed(spark, path, CATALOGUE_STATE, ["id"]).select("id", "revision_id", "op")
-        changed = cut_lineage(states.exceptAll(stored))
+        changed = cut_lineage(states.subtract(stored))
         if not changed.isEmpty():
             rows = changes.images(movies, revisions, changed)
             commits.upsert_keyed(spark, path, CATALOGUE_STATE, ["id"], rows, rows)
@@ -399,29 +400,40 @@ def current_movies(spark: SparkSession, tables_dir: str, output_dir: str | None
     return table.where("op != 'delete'").select(*schemas.MOVIE_COLUMNS)
 
 
+FILMS_STATE = T.StructType([*schemas.FILMS.fields, *STATE_FIELDS, T.StructField("credited", T.BooleanType()), T.StructField("listed", T.BooleanType())])
+
+
 def films_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the flat films table after film changes, rewriting only changed films.
+    """Upsert the flat films table after film changes, writing only changed films.
 
-    Changed films get the flat row of their latest image; deleted films and
-    images that fail validation are removed, the failing images going to the
-    quarantine table.
+    A film changes when it gets a later revision, its first ``movies`` row or
+    its first ``credits`` row.  Deleted films and images that fail validation
+    leave the table; the failing images are kept in the quarantine table.
     """
-    movies = read_movies(spark, tables_dir)
+    movies, revisions = read_movies(spark, tables_dir), read_revisions(spark, tables_dir)
     credits = read_credits(spark, tables_dir)
     path = incremental_path(spark, "films_refresh", tables_dir, output_dir)
-    revisions = read_revisions(spark, tables_dir)
-    latest = changes.latest_revisions(revisions)
-    images = latest.where(F.col("op") != "delete").select(*schemas.MOVIE_COLUMNS)
-    if not upsert.table_exists(spark, path):
-        # First run: flatten the merged catalogue in one pass.
-        current = changes.apply_revisions(movies, revisions).select(*schemas.MOVIE_COLUMNS)
-        upsert.write_keyed(catalog.normalize_films(current, credits), path, ["id"])
-    else:
-        fresh = catalog.normalize_films(images, credits)
-        upsert.upsert_keyed(spark, path, schemas.FILMS, ["id"], latest.select("id"), fresh)
-    rejected = catalog.quarantine_movie_rows(images)
-    sinks.write_parquet(rejected, incremental_path(spark, "films_refresh_quarantine", tables_dir, output_dir), mode="overwrite")
-    return upsert.read_keyed(spark, path, schemas.FILMS)
+    first = not commits.table_exists(spark, path)
+    credited = credits.select(F.col("movie_id").alias("id")).distinct().withColumn("credited", F.lit(True))
+    states = changes.film_states(movies, revisions).join(credited, "id", "left").fillna({"credited": False})
+    if not first:
+        stored = commits.read_keyed(spark, path, FILMS_STATE, ["id"])
+        states = states.subtract(stored.select(*states.columns))
+    changed = cut_lineage(states)
+    if first or not changed.isEmpty():
+        images = changes.images(movies, revisions, changed).where("op != 'delete'")
+        people = credits.join(changed.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
+        # Films that are deleted or fail validation keep a row that only says so (``listed``).
+        films_now = catalog.normalize_films(images, people).withColumn("listed", F.lit(True))
+        rows = changed.join(films_now, "id", "left").fillna({"listed": False}).select(*FILMS_STATE.fieldNames())
+        # The quarantine goes first: once the films are committed, a restart no longer sees them as changed.
+        quarantine = incremental_path(spark, "films_refresh_quarantine", tables_dir, output_dir)
+        replace_failures(spark, quarantine, changed, catalog.quarantine_movie_rows(images))
+        if first:
+            commits.write_keyed(rows, path)
+        else:
+            commits.upsert_keyed(spark, path, FILMS_STATE, ["id"], rows, rows)
+    return commits.read_keyed(spark, path, FILMS_STATE, ["id"]).where("listed").select(*schemas.FILM_COLUMNS)
 
 
 HISTORY_SCHEMA = T.StructType(
@@ -440,21 +452,25 @@ HISTORY_SCHEMA = T.StructType(
 
 
 def movie_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every version of every film; later runs only rewrite films with new revisions."""
-    movies = read_movies(spark, tables_dir)
-    revisions = read_revisions(spark, tables_dir)
-    path = incremental_path(spark, "movie_history", tables_dir, output_dir)
-    if not upsert.table_exists(spark, path):
-        upsert.write_keyed(changes.movie_history(movies, revisions), path, ["id"])
-    else:
-        stored = upsert.read_keyed(spark, path, HISTORY_SCHEMA)
-        new = revisions.join(stored.select("revision_id"), "revision_id", "left_anti")
-        touched = new.select("id").distinct()
-        history = changes.movie_history(
-            movies.join(touched, "id", "left_semi"), revisions.join(touched, "id", "left_semi")
-        )
-        upsert.upsert_keyed(spark, path, HISTORY_SCHEMA, ["id"], touched, history)
-    return upsert.read_keyed(spark, path, HISTORY_SCHEMA)
+    """Keep every version of every film; later runs write only new versions and those that they close.
+
+    A revision that arrives late also renumbers the versions after it.
+    """
+    movies, revisions = read_movies(spark, tables_dir), read_revisions(spark, tables_dir)
+    path, key = incremental_path(spark, "movie_history", tables_dir, output_dir), ["id", "version"]
+    if not commits.table_exists(spark, path):
+        commits.write_keyed(changes.movie_history(movies, revisions), path)
+        return commits.read_keyed(spark, path, HISTORY_SCHEMA, key)
+    stored = commits.read_keyed(spark, path, HISTORY_SCHEMA, key)
+    revised = revisions.join(stored.select("revision_id"), "revision_id", "left_anti").select("id")
+    added = movies.select("id").join(stored.where("version = 0").select("id"), "id", "left_anti")
+    touched = cut_lineage(revised.union(added).distinct())
+    if touched.isEmpty():
+        return stored
+    history = changes.movie_history(movies.join(touched, "id", "left_semi"), revisions.join(touched, "id", "left_semi"))
+    rows = cut_lineage(history.subtract(stored.join(touched, "id", "left_semi").select(*history.columns)))
+    commits.upsert_keyed(spark, path, HISTORY_SCHEMA, key, rows, rows)
+    return commits.read_keyed(spark, path, HISTORY_SCHEMA, key)
 
 
 # Votes

@@ -27,7 +27,8 @@ from filmlens.operators.cohorts import in_cohort
 from filmlens.operators.trending import TRENDING_SCHEMA, trending_for_days
 from filmlens.operators.votes import VOTE_TOTALS_SQL, current_votes, vote_totals_from_current
 from filmlens.plans.outputs import incremental_path, stream_checkpoint
-from filmlens.sources import upsert
+from filmlens.plans.quarantine import replace_failures
+from filmlens.sources import commits
 
 # Hours an event may trail the newest event time and still be counted
 # in its hourly window.
@@ -74,10 +75,9 @@ def _run(query_df: DataFrame, mode: str, checkpoint: str, batch_fn=None, sink_pa
     query.awaitTermination()
 
 
-def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, keys, rows: DataFrame | None = None, **kw):
-    if not upsert.table_exists(spark, path):
-        seed = rows if rows is not None else spark.createDataFrame([], schema)
-        upsert.write_keyed(seed, path, keys, **kw)
+def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame | None = None) -> None:
+    if not commits.table_exists(spark, path):
+        commits.write_keyed(rows if rows is not None else spark.createDataFrame([], schema), path)
 
 
 # Change feed
@@ -93,16 +93,16 @@ def stream_apply_revisions(spark: SparkSession, tables_dir: str, output_dir: str
     """
     table = incremental_path(spark, "stream_catalogue", tables_dir, output_dir)
     movies = spark.read.schema(schemas.MOVIES).parquet(f"{tables_dir}/movies.parquet")
-    _ensure_table(spark, table, schemas.MOVIES, ["id"], catalog.distinct_movies(movies))
+    _ensure_table(spark, table, schemas.MOVIES, catalog.distinct_movies(movies))
 
     latest = changes.latest_revisions(read_stream(spark, tables_dir, "movie_revisions"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
         images = batch.where(F.col("op") != "delete").select(*schemas.MOVIE_COLUMNS)
-        upsert.upsert_keyed(batch.sparkSession, table, schemas.MOVIES, ["id"], batch.select("id"), images)
+        commits.upsert_keyed(batch.sparkSession, table, schemas.MOVIES, ["id"], batch.select("id"), images)
 
     _run(latest, "update", stream_checkpoint(spark, "stream_apply_revisions", tables_dir, output_dir), apply)
-    return upsert.read_keyed(spark, table, schemas.MOVIES)
+    return commits.read_keyed(spark, table, schemas.MOVIES, ["id"])
 
 
 # Votes
@@ -131,30 +131,27 @@ def stream_vote_totals(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Per-film voters and mean rating, maintained from the vote stream.
 
     The state store keeps the current vote of every (user, film); each
-    micro-batch upserts the changed current votes (bucketed by film) and then
+    micro-batch upserts the changed current votes and then
     recomputes the totals of just the films they belong to.
     """
     current_path = incremental_path(spark, "stream_current_votes", tables_dir, output_dir)
     totals_path = incremental_path(spark, "stream_vote_totals", tables_dir, output_dir)
-    _ensure_table(spark, current_path, CURRENT_VOTE_SCHEMA, ["user_id", "movie_id"], bucket_keys=["movie_id"])
-    _ensure_table(spark, totals_path, VOTE_TOTALS_SCHEMA, ["movie_id"])
+    _ensure_table(spark, current_path, CURRENT_VOTE_SCHEMA)
+    _ensure_table(spark, totals_path, VOTE_TOTALS_SCHEMA)
 
     current = current_votes(read_stream(spark, tables_dir, "votes")).select(*CURRENT_VOTE_SCHEMA.fieldNames())
 
     def apply(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        upsert.upsert_keyed(
-            session, current_path, CURRENT_VOTE_SCHEMA, ["user_id", "movie_id"],
-            batch, batch, bucket_keys=["movie_id"],
-        )
+        commits.upsert_keyed(session, current_path, CURRENT_VOTE_SCHEMA, ["user_id", "movie_id"], batch, batch)
         touched = batch.select("movie_id").distinct()
-        votes_now = upsert.read_keyed(session, current_path, CURRENT_VOTE_SCHEMA).join(touched, "movie_id", "left_semi")
-        upsert.upsert_keyed(
+        votes_now = commits.read_keyed(session, current_path, CURRENT_VOTE_SCHEMA, ["user_id", "movie_id"]).join(touched, "movie_id", "left_semi")
+        commits.upsert_keyed(
             session, totals_path, VOTE_TOTALS_SCHEMA, ["movie_id"], touched, vote_totals_from_current(votes_now)
         )
 
     _run(current, "update", stream_checkpoint(spark, "stream_vote_totals", tables_dir, output_dir), apply)
-    return upsert.read_keyed(spark, totals_path, VOTE_TOTALS_SCHEMA)
+    return commits.read_keyed(spark, totals_path, VOTE_TOTALS_SCHEMA, ["movie_id"])
 
 
 HOURLY_SCHEMA = T.StructType(
@@ -178,7 +175,7 @@ def stream_hourly_votes(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     table = incremental_path(spark, "stream_hourly_votes", tables_dir, output_dir)
     final_path = incremental_path(spark, "stream_hourly_votes_final", tables_dir, output_dir)
-    _ensure_table(spark, table, HOURLY_SCHEMA, ["movie_id", "window_start"])
+    _ensure_table(spark, table, HOURLY_SCHEMA)
 
     def hourly() -> DataFrame:
         return (
@@ -191,7 +188,7 @@ def stream_hourly_votes(spark: SparkSession, tables_dir: str, output_dir: str |
         )
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        upsert.upsert_keyed(
+        commits.upsert_keyed(
             batch.sparkSession, table, HOURLY_SCHEMA, ["movie_id", "window_start"], batch, batch
         )
 
@@ -202,7 +199,7 @@ def stream_hourly_votes(spark: SparkSession, tables_dir: str, output_dir: str |
         stream_checkpoint(spark, "stream_hourly_votes_final", tables_dir, output_dir),
         sink_path=final_path,
     )
-    return upsert.read_keyed(spark, table, HOURLY_SCHEMA)
+    return commits.read_keyed(spark, table, HOURLY_SCHEMA, ["movie_id", "window_start"])
 
 
 DAY_COUNT_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType())])
@@ -213,7 +210,7 @@ def _stream_day_counts(
 ) -> DataFrame:
     """Per UTC day, the number of distinct ``distinct_on`` values, from the vote stream."""
     table = incremental_path(spark, name, tables_dir, output_dir)
-    _ensure_table(spark, table, DAY_COUNT_SCHEMA, ["day"], buckets=8)
+    _ensure_table(spark, table, DAY_COUNT_SCHEMA)
     counts = (
         read_stream(spark, tables_dir, "votes")
         .select(utc_date("voted_at").alias("day"), *[c for c in distinct_on if c != "day"])
@@ -223,10 +220,10 @@ def _stream_day_counts(
     )
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        upsert.upsert_keyed(batch.sparkSession, table, DAY_COUNT_SCHEMA, ["day"], batch, batch, buckets=8)
+        commits.upsert_keyed(batch.sparkSession, table, DAY_COUNT_SCHEMA, ["day"], batch, batch)
 
     _run(counts, "update", stream_checkpoint(spark, name, tables_dir, output_dir), apply)
-    return upsert.read_keyed(spark, table, DAY_COUNT_SCHEMA)
+    return commits.read_keyed(spark, table, DAY_COUNT_SCHEMA, ["day"])
 
 
 def stream_daily_voters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -301,8 +298,8 @@ def trending_films_daily(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     daily_path = incremental_path(spark, "stream_daily_film_votes", tables_dir, output_dir)
     trending_path = incremental_path(spark, "trending_films_daily", tables_dir, output_dir)
-    _ensure_table(spark, daily_path, DAILY_FILM_SCHEMA, ["day", "movie_id"], bucket_keys=["day"])
-    _ensure_table(spark, trending_path, TRENDING_SCHEMA, ["day", "rank"], bucket_keys=["day"])
+    _ensure_table(spark, daily_path, DAILY_FILM_SCHEMA)
+    _ensure_table(spark, trending_path, TRENDING_SCHEMA)
     counts = (
         read_stream(spark, tables_dir, "votes")
         .dropDuplicates(["vote_id"])
@@ -312,25 +309,21 @@ def trending_films_daily(spark: SparkSession, tables_dir: str, output_dir: str |
 
     def apply(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        upsert.upsert_keyed(
-            session, daily_path, DAILY_FILM_SCHEMA, ["day", "movie_id"], batch, batch, bucket_keys=["day"]
-        )
-        daily = upsert.read_keyed(session, daily_path, DAILY_FILM_SCHEMA)
+        commits.upsert_keyed(session, daily_path, DAILY_FILM_SCHEMA, ["day", "movie_id"], batch, batch)
+        daily = commits.read_keyed(session, daily_path, DAILY_FILM_SCHEMA, ["day", "movie_id"])
         affected = batch.select(F.explode(F.sequence("day", F.date_add("day", 6))).alias("day")).distinct()
         ranked = trending_for_days(daily, affected)
         changed = ranked.select("day", "rank").unionByName(
-            session.read.schema(TRENDING_SCHEMA).parquet(trending_path).join(affected, "day", "left_semi").select(
-                "day", "rank"
-            )
-        )
-        upsert.upsert_keyed(
-            session, trending_path, TRENDING_SCHEMA, ["day", "rank"], changed, ranked, bucket_keys=["day"]
+            commits.read_keyed(session, trending_path, TRENDING_SCHEMA, ["day", "rank"])
+            .join(affected, "day", "left_semi")
+            .select("day", "rank")
         )
+        commits.upsert_keyed(session, trending_path, TRENDING_SCHEMA, ["day", "rank"], changed, ranked)
 
     _run(counts, "update", stream_checkpoint(spark, "trending_films_daily", tables_dir, output_dir), apply)
-    daily = upsert.read_keyed(spark, daily_path, DAILY_FILM_SCHEMA)
+    daily = commits.read_keyed(spark, daily_path, DAILY_FILM_SCHEMA, ["day", "movie_id"])
     last_day = daily.select(F.max("day")).scalar()
-    return upsert.read_keyed(spark, trending_path, TRENDING_SCHEMA).where(F.col("day") <= last_day)
+    return commits.read_keyed(spark, trending_path, TRENDING_SCHEMA, ["day", "rank"]).where(F.col("day") <= last_day)
 
 
 # Film rows
@@ -353,7 +346,7 @@ def stream_keyword_trends(spark: SparkSession, tables_dir: str, output_dir: str
         ]
     )
     table = incremental_path(spark, "stream_keyword_trends", tables_dir, output_dir)
-    _ensure_table(spark, table, schema, ["era", "band", "word"])
+    _ensure_table(spark, table, schema)
     films = (
         read_stream(spark, tables_dir, "movies")
         .dropDuplicates(["id"])
@@ -367,10 +360,10 @@ def stream_keyword_trends(spark: SparkSession, tables_dir: str, output_dir: str
     counts = words.groupBy("era", "band", "word").agg(F.count(F.lit(1)).alias("counts"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        upsert.upsert_keyed(batch.sparkSession, table, schema, ["era", "band", "word"], batch, batch)
+        commits.upsert_keyed(batch.sparkSession, table, schema, ["era", "band", "word"], batch, batch)
 
     _run(counts, "update", stream_checkpoint(spark, "stream_keyword_trends", tables_dir, output_dir), apply)
-    return upsert.read_keyed(spark, table, schema)
+    return commits.read_keyed(spark, table, schema, ["era", "band", "word"])
 
 
 def stream_normalize_films(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -386,18 +379,9 @@ def stream_normalize_films(spark: SparkSession, tables_dir: str, output_dir: str
     raw_credits = incremental_path(spark, "stream_raw_credits", tables_dir, output_dir)
     films_path = incremental_path(spark, "stream_films", tables_dir, output_dir)
     quarantine_path = incremental_path(spark, "stream_quarantine", tables_dir, output_dir)
-    quarantine_schema = T.StructType(
-        [
-            T.StructField("source", T.StringType()),
-            T.StructField("id", T.LongType()),
-            T.StructField("field", T.StringType()),
-            T.StructField("value", T.StringType()),
-        ]
-    )
-    _ensure_table(spark, raw_movies, schemas.MOVIES, ["id"])
-    _ensure_table(spark, raw_credits, schemas.CREDITS, ["movie_id"])
-    _ensure_table(spark, films_path, schemas.FILMS, ["id"])
-    _ensure_table(spark, quarantine_path, quarantine_schema, ["source", "id", "field"], bucket_keys=["id"])
+    _ensure_table(spark, raw_movies, schemas.MOVIES)
+    _ensure_table(spark, raw_credits, schemas.CREDITS)
+    _ensure_table(spark, films_path, schemas.FILMS)
 
     movie_rows = read_stream(spark, tables_dir, "movies").select(
         F.lit("movies").alias("source"), F.col("id"), F.to_json(F.struct("*")).alias("row")
@@ -415,30 +399,23 @@ def stream_normalize_films(spark: SparkSession, tables_dir: str, output_dir: str
         new_credits = batch.where(F.col("source") == "credits").select(
             F.from_json("row", schemas.CREDITS).alias("r")
         ).select("r.*").dropDuplicates(["movie_id"])
-        upsert.upsert_keyed(session, raw_movies, schemas.MOVIES, ["id"], new_movies, new_movies)
-        upsert.upsert_keyed(
+        commits.upsert_keyed(session, raw_movies, schemas.MOVIES, ["id"], new_movies, new_movies)
+        commits.upsert_keyed(
             session, raw_credits, schemas.CREDITS, ["movie_id"],
             new_credits.select("movie_id"), new_credits,
         )
         touched = batch.select("id").distinct()
-        movies_now = upsert.read_keyed(session, raw_movies, schemas.MOVIES).join(touched, "id", "left_semi")
-        credits_now = upsert.read_keyed(session, raw_credits, schemas.CREDITS).join(
+        movies_now = commits.read_keyed(session, raw_movies, schemas.MOVIES, ["id"]).join(touched, "id", "left_semi")
+        credits_now = commits.read_keyed(session, raw_credits, schemas.CREDITS, ["movie_id"]).join(
             touched.withColumnRenamed("id", "movie_id"), "movie_id", "left_semi"
         )
-        upsert.upsert_keyed(
+        commits.upsert_keyed(
             session, films_path, schemas.FILMS, ["id"], touched, catalog.normalize_films(movies_now, credits_now)
         )
-        bad = catalog.quarantine_rows(movies_now, credits_now)
-        changed = touched.select(F.lit("movies").alias("source"), "id").unionByName(
-            touched.select(F.lit("credits").alias("source"), "id")
-        ).join(session.read.schema(quarantine_schema).parquet(quarantine_path).select("source", "id", "field"), ["source", "id"])
-        upsert.upsert_keyed(
-            session, quarantine_path, quarantine_schema, ["source", "id", "field"],
-            changed.unionByName(bad.select("source", "id", "field")), bad, bucket_keys=["id"],
-        )
+        replace_failures(session, quarantine_path, touched, catalog.quarantine_rows(movies_now, credits_now))
 
     _run(rows, "append", stream_checkpoint(spark, "stream_normalize_films", tables_dir, output_dir), apply)
-    return upsert.read_keyed(spark, films_path, schemas.FILMS)
+    return commits.read_keyed(spark, films_path, schemas.FILMS, ["id"])
 
 
 # Equivalent SQL (DuckDB) over the raw tables: the final state of each stream
