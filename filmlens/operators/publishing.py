@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 from filmlens.functions import nested
 from filmlens.functions.stats import exact_mean, exact_mean_sql
 from filmlens.functions.text import extract_words
-from filmlens.operators.catalog import FILMS_CTE, credit_row_is_valid
+from filmlens.operators.catalog import FILMS_CTE, credit_row_is_valid, films_cte
+from filmlens.operators.changes import CURRENT_CTE
 from filmlens.operators.lineage import cut_lineage
+from filmlens.operators.votes import VOTE_TOTALS_SQL
 
 # Votes that the mean of all films counts for in a film's score.
 PRIOR_VOTES = 500
@@ -22,6 +24,7 @@ def _entries(**fields: T.DataType) -> T.ArrayType:
 
 
 CAST_ROLES = _entries(id=T.LongType(), name=T.StringType())
+CAST_CHARACTERS = _entries(id=T.LongType(), name=T.StringType(), character=T.StringType())
 CREW_JOBS = _entries(id=T.LongType(), name=T.StringType(), job=T.StringType())
 
 
@@ -83,8 +86,48 @@ def plot_search_index(films: DataFrame) -> DataFrame:
     return postings.join(holders, "word").select("word", "id", "occurrences", "films", weight.alias("weight"))
 
 
+def film_documents(films: DataFrame, movies: DataFrame, credits: DataFrame, totals: DataFrame) -> DataFrame:
+    """One nested document per film: its genres, all directors, the full cast and its live rating.
+
+    ``movies`` holds the raw rows behind ``films``, one per id.  Missing and
+    empty lists give empty arrays; genres and directors without a name are
+    left out.
+    """
+
+    def names(entries):
+        return F.coalesce(F.filter(F.transform(entries, lambda e: e["name"]), lambda n: n.isNotNull()), F.array())
+
+    crew = F.filter(nested.parse_json_list("crew", CREW_JOBS), lambda e: e["job"] == "Director")
+    cast = F.transform(
+        nested.parse_json_list("cast", CAST_CHARACTERS),
+        lambda e: F.struct(e["id"].alias("person_id"), e["name"].alias("name"), e["character"].alias("character")),
+    )
+    people = credits.where(credit_row_is_valid()).select(
+        F.col("movie_id").alias("id"), names(crew).alias("directors"), F.coalesce(cast, F.array()).alias("cast")
+    )
+    genres = movies.select("id", names(nested.parse_json_list("genres")).alias("genres"))
+    rated = totals.select(F.col("movie_id").alias("id"), "voters", "mean_rating")
+    joined = films.select("id", F.col("movie_title").alias("title"), "release_date").join(genres, "id")
+    joined = joined.join(people.dropDuplicates(["id"]), "id", "left").join(rated, "id", "left")
+    return joined.select(
+        "id", "title", "release_date", "genres",
+        *[F.coalesce(c, F.array()).alias(c) for c in ("directors", "cast")],
+        F.coalesce("voters", F.lit(0)).alias("voters"), "mean_rating",
+    )
+
+
 # Equivalent SQL (DuckDB) over the raw tables.
 
+FILM_DOCUMENTS_SQL = f"""WITH {CURRENT_CTE}, {films_cte('current_movies')}, t AS ({VOTE_TOTALS_SQL})
+SELECT f.id, f.movie_title AS title, f.release_date,
+  coalesce([x->>'$.name' FOR x IN CAST(NULLIF(m.genres, '') AS JSON[]) IF (x->>'$.name') IS NOT NULL], []) AS genres,
+  coalesce([x->>'$.name' FOR x IN CAST(NULLIF(c.crew, '') AS JSON[])
+    IF (x->>'$.job') = 'Director' AND (x->>'$.name') IS NOT NULL], []) AS directors,
+  coalesce([{{'person_id': CAST(x->>'$.id' AS BIGINT), 'name': x->>'$.name', 'character': x->>'$.character'}}
+    FOR x IN CAST(NULLIF(c."cast", '') AS JSON[])], []) AS "cast",
+  coalesce(t.voters, 0) AS voters, t.mean_rating
+FROM films f JOIN current_movies m USING (id) LEFT JOIN f_valid_credits c ON c.movie_id = f.id LEFT JOIN t ON t.movie_id = f.id"""
+
 BEST_FILMS_BY_GENRE_SQL = f"""WITH {FILMS_CTE},
 r AS (SELECT * FROM films WHERE vote_average IS NOT NULL AND num_voted_users > 0),
 m AS (SELECT {exact_mean_sql("vote_average")} AS c FROM r),

@@ -575,6 +575,21 @@ def people_directory(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return spark.read.schema(people.schema).parquet(path)
 
 
+def film_documents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one JSON document per film of the current catalogue, with dates as text, and return the documents."""
+    documents = cut_lineage(
+        publishing.film_documents(
+            films_refresh(spark, tables_dir, output_dir),
+            current_movies(spark, tables_dir, output_dir),
+            read_credits(spark, tables_dir),
+            vote_totals(spark, tables_dir),
+        )
+    )
+    lines = documents.withColumn("release_date", F.col("release_date").cast("string"))
+    sinks.write_jsonl(lines, output_path(spark, "film_documents", output_dir), mode="overwrite")
+    return documents
+
+
 def plot_search_index(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the search index as Parquet and return what was written."""
     index = publishing.plot_search_index(films(spark, tables_dir))

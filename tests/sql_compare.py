@@ -31,6 +31,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dict):  # a struct
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -6,7 +6,9 @@ from collections import Counter
 
 from conftest import data_dir
 from filmlens.operators.accounts import film_recommendations
+from filmlens.operators.publishing import FILM_DOCUMENTS_SQL
 from filmlens.plans import jobs
+from sql_compare import assert_matches_sql
 
 
 def test_recommendations_are_the_most_voted_films_that_a_user_has_not_voted_on(spark):
@@ -30,6 +32,13 @@ def test_corpus_readback_counts_what_the_jobs_return(spark, out_dir):
     assert got == {k: (len(raw[k]), len(stems[k]), len(set(raw[k])), len(set(stems[k]))) for k in raw}
 
 
+def test_film_documents_match_sql(spark, out_dir):
+    folder = data_dir("odd")
+    assert_matches_sql(jobs.film_documents(spark, folder, out_dir), folder, FILM_DOCUMENTS_SQL)
+    written = spark.read.json(f"{out_dir}/film_documents")
+    assert written.count() == jobs.films_refresh(spark, folder, out_dir).count()
+
+
 def test_export_schema_lists_every_column(spark, out_dir):
     folder = data_dir("odd")
     films = jobs.films(spark, folder).toPandas()
