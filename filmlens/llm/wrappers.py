@@ -5,8 +5,9 @@ and text slots.  Repeated stretches of the stream, such as the paragraphs of
 an article or the entries of a menu, become one repeated group.  Then the
 host's streams are aligned one by one: what only some pages have becomes
 optional.  The result is a regular expression without unions, the host's
-wrapper.  It shows each text slot with the elements around it, and so which
-slots hold the article: not those in menus, headers, footers, sidebars,
+wrapper.  Each text slot keeps the path of containers that it has on its page,
+so optional containers and ids of single pages don't hide it.  The wrapper
+shows which of these paths hold the article: not those in menus, headers, footers, sidebars,
 notices, adverts, forms and reader comments, and not repeated groups that hold
 nothing but links.  If a host marks its articles as such, only they count.
 
@@ -52,6 +53,7 @@ OUTSIDE_NAMES = re.compile(
     r"|cookies?|consent|notice|newsletter|subscribe|share|social|related|popup|modal|login|search)(?=$|[\s_.-])",
     re.I,
 )
+NUMBER = re.compile(r"\d{2,}")  # in a name, it tells pages apart, not templates
 LONGEST_GROUP = 12
 STREAMS_AT_ONCE = 16
 
@@ -67,7 +69,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
             if found[2]:
                 yield "close", name, ""
             else:
-                marks = " ".join(NAME.findall(found[4])) if name in CONTAINERS and found[4] else ""
+                marks = NUMBER.sub("0", " ".join(NAME.findall(found[4]))) if name in CONTAINERS and found[4] else ""
                 yield "open", name, marks
 
 
@@ -105,17 +107,23 @@ def _append(parts: list[Part], part: Part) -> None:
 
 
 def stream(page: str | None) -> tuple[Part, ...]:
-    """The page's tags and text slots (``#``), with stretches that repeat at once folded into groups."""
+    """The page's tags and text slots, with stretches that repeat at once folded into groups.
+
+    A slot is ``#`` (``@`` inside a link) and its container path.
+    """
     out: list[Part] = []
+    open_tags: list[str] = []
+    link = False
     for kind, name, text in _tokens(page or ""):
         if kind == "text":
-            if text.isspace() or out[-1:] == [("#", False)]:
+            token = ("@" if link else "#") + _path(open_tags)
+            if text.isspace() or out[-1:] == [(token, False)]:
                 continue
-            token = "#"
-        elif kind == "open":
-            token = f"<{name}.{'.'.join(text.split())}>" if text else f"<{name}>"
         else:
-            token = f"</{name}>"
+            _step(open_tags, kind, name, text)
+            if name == "a":
+                link = kind == "open"
+            token = f"</{name}>" if kind == "close" else f"<{name}.{'.'.join(text.split())}>" if text else f"<{name}>"
         _append(out, (token, False))
     return tuple(out)
 
@@ -139,8 +147,8 @@ def align(wrapper: tuple[Part, ...], other: tuple[Part, ...]) -> tuple[Part, ...
 
 
 def expression(wrapper: tuple[Part, ...]) -> str:
-    """The wrapper as a regular expression over tokens."""
-    texts = ((f"( {expression(part)} )+" if isinstance(part, tuple) else part, may) for part, may in wrapper)
+    """The wrapper as a regular expression over tokens; every text slot is ``#``."""
+    texts = ((f"( {expression(part)} )+" if isinstance(part, tuple) else part if part[0] == "<" else "#", may) for part, may in wrapper)
     return " ".join(f"[ {text} ]?" if may else text for text, may in texts)
 
 
@@ -154,20 +162,10 @@ def _flat(wrapper: tuple[Part, ...]) -> Iterator[str]:
 
 def content_slots(wrapper: tuple[Part, ...]) -> list[str]:
     """The container paths of the slots that hold the article."""
-    open_tags: list[str] = []
     found: dict[str, bool] = {}  # path: whether it has text outside of links
-    link = False
     for token in _flat(wrapper):
-        if token == "#":
-            path = _path(open_tags)
-            found[path] = found.get(path, False) or not link
-        elif token.startswith("</"):
-            _step(open_tags, "close", token[2:-1], "")
-            link = link and token != "</a>"
-        else:
-            name, _, marks = token[1:-1].partition(".")
-            _step(open_tags, "open", name, marks.replace(".", " "))
-            link = link or name == "a"
+        if token[0] != "<":
+            found[token[1:]] = found.get(token[1:], False) or token[0] == "#"
 
     def inside(path: str) -> bool:
         parts = [p.partition(".") for p in path.split("/")]

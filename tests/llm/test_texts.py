@@ -76,6 +76,19 @@ def test_wrapper_has_repeated_and_optional_parts():
     assert wrappers.expression(wrappers.align(one, two)) == "<ul> ( <li> # </li> )+ </ul> [ <p> ]? [ # ]? [ </p> ]?"
 
 
+def _main_texts(spark, pages):
+    """The main texts of made-up pages of one host."""
+    rows = [(i, "http://h.example/", page) for i, page in enumerate(pages)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found)]
+
+
+def test_pages_with_own_ids_and_optional_containers_keep_their_text(spark):
+    pages = [f'<body><article id="{name}"><p>Text {name}</article>' for name in ("post-1", "post-2", "about")]
+    pages += ["<body><div class=wrap><article><p>Text wrapped</article></div>", "<body><article><p>Text bare</article>"]
+    assert _main_texts(spark, pages) == ["Text post-1", "Text post-2", "Text about", "Text wrapped", "Text bare"]
+
+
 def test_fingerprints(spark):
     random = np.random.default_rng(5)
     names = [f"term{i}" for i in range(3000)]
