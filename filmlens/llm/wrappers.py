@@ -9,7 +9,7 @@ wrapper.  Each text slot keeps the path of containers that it has on its page,
 so optional containers and ids of single pages don't hide it.  The wrapper
 shows which of these paths hold the article: not those in menus, headers, footers, sidebars,
 notices, adverts, forms and reader comments, and not repeated groups that hold
-nothing but links.  If a host marks its articles as such, only they count.
+nothing but links.  If a page marks its article as such, only that counts there.
 
 Streams are counted before they are aligned, so a host with many pages costs
 as much as its number of different page structures.
@@ -161,43 +161,60 @@ def _flat(wrapper: tuple[Part, ...]) -> Iterator[str]:
 
 
 def content_slots(wrapper: tuple[Part, ...]) -> list[str]:
-    """The container paths of the slots that hold the article."""
-    found: dict[str, bool] = {}  # path: whether it has text outside of links
+    """The container paths that hold only links on some pages, and other text too on others.
+
+    Every other path holds the same kind of text on all pages, so each page shows it by itself.
+    """
+    kinds: dict[str, set[str]] = {}
     for token in _flat(wrapper):
         if token[0] != "<":
-            found[token[1:]] = found.get(token[1:], False) or token[0] == "#"
+            kinds.setdefault(token[1:], set()).add(token[0])
+    return sorted(path for path, found in kinds.items() if len(found) == 2)
 
-    def inside(path: str) -> bool:
-        parts = [p.partition(".") for p in path.split("/")]
-        return not any(name in OUTSIDE or OUTSIDE_NAMES.search(marks) for name, _, marks in parts)
 
-    kept = [p for p, words in found.items() if words and inside(p)]
-    for main in ("article", "main"):
-        marked = [p for p in kept if any(x.partition(".")[0] == main for x in p.split("/"))]
-        if marked:
-            return sorted(marked)
-    return sorted(kept)
+def _rank(open_tags: list[str]) -> int:
+    """How surely text in these containers is the article: 3 in an article, 2 in main, 1 elsewhere, 0 outside of it."""
+    parts = [tag.partition(".") for tag in open_tags]
+    if any(name in OUTSIDE or OUTSIDE_NAMES.search(marks) for name, _, marks in parts):
+        return 0
+    names = {name for name, _, _ in parts}
+    return 3 if "article" in names else 2 if "main" in names else 1
 
 
 def extract(page: str | None, slots: frozenset[str]) -> str:
-    """The text in the given slots: one line per block, blocks parted by an empty line."""
+    """The article's text: one line per block, blocks parted by an empty line.
+
+    ``slots`` are paths that count even if this page has only links there.
+    """
     open_tags: list[str] = []
-    blocks: list[list[str]] = [[]]
+    blocks: list[list[tuple[str, str]]] = [[]]  # pieces of text with their paths
     path = ""
+    ranks = {path: 1}
+    words = set(slots)
+    link = False
     for kind, name, text in _tokens(page or ""):
         if kind == "text":
-            if path in slots:
-                blocks[-1].append(text)
+            if ranks[path]:
+                blocks[-1].append((path, text))
+                if not link and not text.isspace():
+                    words.add(path)
             continue
         if name in CONTAINERS:
             _step(open_tags, kind, name, text)
             path = _path(open_tags)
+            if path not in ranks:
+                ranks[path] = _rank(open_tags)
+        elif name == "a":
+            link = kind == "open"
         if name in BLOCKS:
             if blocks[-1]:
                 blocks.append([])
         elif name == "br":
-            blocks[-1].append(" ")
-    lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
+            blocks[-1].append((path, " "))
+    filled = {p for b in blocks for p, text in b if p in words and not text.isspace()}
+    best = max((ranks[p] for p in filled), default=0)
+    kept = {p for p in filled if ranks[p] == best}
+    lines = (" ".join(html.unescape("".join(text for p, text in b if p in kept)).split()) for b in blocks)
     return "\n\n".join(line for line in lines if line)
 
 
@@ -207,7 +224,7 @@ def _parts(value: list) -> tuple[Part, ...]:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, its ``wrapper`` and the ``slots`` that hold the article, from pages with ``host`` and ``html``."""
+    """``host``, its ``wrapper`` and its ``slots`` (see ``content_slots``), from pages with ``host`` and ``html``."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_groups(batches):

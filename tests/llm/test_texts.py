@@ -89,6 +89,13 @@ def test_pages_with_own_ids_and_optional_containers_keep_their_text(spark):
     assert _main_texts(spark, pages) == ["Text post-1", "Text post-2", "Text about", "Text wrapped", "Text bare"]
 
 
+def test_templates_of_one_host_mark_the_article_or_not(spark):
+    pages = ["<body><div>Hello</div><article><p>In an article</article>", "<body><div class=text><p>In a div</div>"]
+    pages += ["<body><main><p>In main</main><div>More</div>", "<body><div class=text><a>Only a link</a></div>"]
+    pages += ["<body><div class=links><a>One</a></div><p>Loose"]
+    assert _main_texts(spark, pages) == ["In an article", "In a div", "In main", "Only a link", "Loose"]
+
+
 def test_fingerprints(spark):
     random = np.random.default_rng(5)
     names = [f"term{i}" for i in range(3000)]
