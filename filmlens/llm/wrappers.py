@@ -38,7 +38,11 @@ from filmlens.llm.tables import read, written
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe|head|select|button|textarea)\b.*?(?:</\1\s*>|\Z)"
+    # Browsers, too, read these to the end of the page if they aren't closed.
+    r"|<(script|style|template|iframe)(?![\w:-]).*?(?:</\1\s*>|\Z)"
+    # These end before the next one of their kind; an unclosed one has its own text and options only.
+    r"|<(title|noscript|svg|select|button|textarea)(?![\w:-])(?:(?:[^<]|<(?!/?\2(?![\w:-])))*+</\2[^>]*>"
+    r"|[^>]*>[^<]*(?:</?opt(?:ion|group)\b[^>]*>[^<]*)*)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|([^<]+|<)",
@@ -48,11 +52,17 @@ NAME = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
 CONTAINERS = frozenset("html body header nav main article section aside footer form div ul ol dl table figure details dialog".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption caption summary".split())
 OUTSIDE = frozenset("header nav aside footer form dialog".split())
+_OUTSIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|menu|nav\w*|breadcrumbs?|sidebar|footer|header"
+    r"|cookies?|consent|notice|newsletter|subscribe|share|social|related|popup|modal|login|search)"
+)
+# Whole names only: "cookie-notice" and "site-header" are outside, "has-sidebar" and "header-fixed" describe a layout.
 OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_.-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|menu|nav\w*|breadcrumbs?|sidebar|footer|header"
-    r"|cookies?|consent|notice|newsletter|subscribe|share|social|related|popup|modal|login|search)(?=$|[\s_.-])",
+    rf"(?:(?:site|page|top|main|bottom|post|entry|article)[_-])*{_OUTSIDE_WORD}(?:[_-](?:{_OUTSIDE_WORD}|area|bar|box|block|container"
+    r"|wrap|wrapper|section|list|links?|buttons?|icons|media|widget|content|inner|form|signup|posts|articles|items?|\d+))*",
     re.I,
 )
+HEAD = frozenset("head meta link base".split())
 NUMBER = re.compile(r"\d{2,}")  # in a name, it tells pages apart, not templates
 LONGEST_GROUP = 12
 STREAMS_AT_ONCE = 16
@@ -61,15 +71,14 @@ STREAMS_AT_ONCE = 16
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """(kind, name, text or attribute names): kinds are ``open``, ``close`` and ``text``."""
     for found in TOKEN.finditer(page):
-        text = found[5]
+        text = found[6]
         if text is not None:
             yield "text", "", text
-        elif found[3]:
-            name = found[3].lower()
-            if found[2]:
+        elif found[4] and (name := found[4].lower()) not in HEAD:
+            if found[3]:
                 yield "close", name, ""
             else:
-                marks = NUMBER.sub("0", " ".join(NAME.findall(found[4]))) if name in CONTAINERS and found[4] else ""
+                marks = NUMBER.sub("0", " ".join(NAME.findall(found[5]))) if name in CONTAINERS and found[5] else ""
                 yield "open", name, marks
 
 
@@ -174,10 +183,10 @@ def content_slots(wrapper: tuple[Part, ...]) -> list[str]:
 
 def _rank(open_tags: list[str]) -> int:
     """How surely text in these containers is the article: 3 in an article, 2 in main, 1 elsewhere, 0 outside of it."""
-    parts = [tag.partition(".") for tag in open_tags]
-    if any(name in OUTSIDE or OUTSIDE_NAMES.search(marks) for name, _, marks in parts):
+    parts = [tag.split(".") for tag in open_tags]
+    names = {name for name, *_ in parts}
+    if names & OUTSIDE or any(OUTSIDE_NAMES.fullmatch(mark) for name, *marks in parts if name not in ("html", "body") for mark in marks):
         return 0
-    names = {name for name, _, _ in parts}
     return 3 if "article" in names else 2 if "main" in names else 1
 
 

@@ -96,6 +96,21 @@ def test_templates_of_one_host_mark_the_article_or_not(spark):
     assert _main_texts(spark, pages) == ["In an article", "In a div", "In main", "Only a link", "Loose"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<head><title>t</title><meta charset=utf-8><body><p>Whole text",
+        "<head><title>t</title><p>Whole text",
+        "<body><button>Menu<p>Whole text</p><button>Go</button>",
+        "<body><select><option>A<option>B<p>Whole text",
+        '<body class="has-sidebar header"><p>Whole text',
+        '<body><div class="page header-fixed"><p>Whole text</div><div class="site-header">x</div><div class="ad">y</div>',
+    ],
+)
+def test_unclosed_elements_and_layout_names_keep_the_text(page):
+    assert wrappers.extract(page, frozenset()) == "Whole text"
+
+
 def test_fingerprints(spark):
     random = np.random.default_rng(5)
     names = [f"term{i}" for i in range(3000)]
