@@ -8,7 +8,8 @@ probability within its class comes from its exact count in the corpus.
 Training counts every word of the training texts, then repeats Baum-Welch
 passes over all of them: each partition sums its expected counts, and Spark
 adds the partitions up.  Texts longer than ``WINDOW`` words are cut into
-windows there.  The first pass starts from a model fitted to a small sample.
+windows there.  The first pass starts from a model fitted to a small sample
+of the windows of all training texts.
 Scoring runs the scaled forward recursion over whole texts, which gives
 their exact likelihood under the model.
 
@@ -42,7 +43,7 @@ HEAD_SHARE = 1e-6
 OWN_CLASS_SHARE = 1 / 4000
 ENDINGS = 1024
 WINDOW = 1024
-START_TEXTS = 2000  # about
+START_WINDOWS = 2000  # about
 START_ROUNDS = 20
 END = b""  # no word is empty
 COUNTED_AT_ONCE = 500_000
@@ -242,10 +243,12 @@ def train(encoded: DataFrame, lexicon: Lexicon) -> Markov:
     rows = encoded.where(~F.col("held_out"))
     frequency = (lexicon.class_total + 0.5) / (lexicon.class_total + 0.5).sum()
     # The starting point: a few passes over a sample, from random emissions.
-    short = rows.where(F.col("n_tokens") <= WINDOW)
-    share = min(1.0, START_TEXTS / max(short.count(), 1))
-    drawn = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = short.where(drawn).orderBy("doc_id", "row").select("classes").collect()
+    last = F.expr(f"(n_tokens - 1) div {WINDOW}")
+    total = rows.agg(F.sum(last + 1)).first()[0] or 0
+    limit = int(min(1.0, START_WINDOWS / max(total, 1)) * (1 << 30))
+    drawn = F.filter(F.sequence(F.lit(0).cast("bigint"), last), lambda i: F.pmod(F.xxhash64("doc_id", "row", i), F.lit(1 << 30)) < limit)
+    window = F.expr(f"substring(classes, cast(1 + {2 * WINDOW} * at as int), {2 * WINDOW})")  # two bytes a class
+    sample = rows.withColumn("at", F.explode(drawn)).orderBy("doc_id", "row", "at").select(window.alias("classes")).collect()
     random = np.random.default_rng(11)
     emit = frequency[:, None] * np.exp(random.normal(0, 1, (lexicon.classes, STATES)))
     stay = np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1))
@@ -265,7 +268,7 @@ def train(encoded: DataFrame, lexicon: Lexicon) -> Markov:
 
         return run
 
-    for _ in range(PASSES if start else 0):
+    for _ in range(PASSES if total else 0):
         summed = rows.select("classes").mapInArrow(expect(model), "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros((lexicon.classes + STATES + 1) * STATES)
         counts[summed["cell"].to_numpy()] = summed["n"].to_numpy()

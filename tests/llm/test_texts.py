@@ -10,6 +10,7 @@ import struct
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from filmlens.llm import byte_pairs, fingerprints, jaccard_join, language_model, shingles, signature_tree, token_counts, wrappers
 
@@ -130,8 +131,6 @@ def test_fingerprints(spark):
 
 
 def test_unigram_scores_and_totals(spark):
-    from pyspark.sql import functions as F
-
     docs = _docs(spark).withColumn("held_out", F.col("doc_id") == 7)
     got = {r["doc_id"]: r for r in language_model.score_texts(docs).collect()}
     tokens = [[*(t or "").encode().lower().split(), b""] for t in TEXTS]
@@ -145,6 +144,14 @@ def test_unigram_scores_and_totals(spark):
     assert language_model.score_texts(docs.where("false")).count() == 0
 
 
+def test_long_texts_alone_train_the_model(spark):
+    random = np.random.default_rng(7)
+    topics = ["a b c d e f g h".split(), "s t u v w x y z".split()]
+    docs = _docs(spark, [" ".join(random.choice(topics[i % 2], 3000)) for i in range(6)]).withColumn("held_out", F.col("doc_id") > 3)
+    for row in language_model.score_texts(docs).collect():
+        assert row["score"] / row["n_tokens"] > -0.95  # 8 words a topic: -0.90; without topics: -1.20
+
+
 def test_forward_and_backward_match_all_paths():
     random = np.random.default_rng(6)
     normal = lambda x: (x / x.sum(axis=-1, keepdims=True)).astype(np.float32)
