@@ -10,26 +10,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_mean(c: Column | str, scale: int = 3) -> Column:
+def exact_mean(c: Column | str) -> Column:
     """Mean of the non-NULL values, summed exactly.
 
     A floating-point sum depends on the order rows meet in, so two runs (or two
-    engines) can differ in the last bits.  Values are instead rounded to
-    ``scale`` decimal places, summed as exact decimals and divided once.  Input
-    with no more than ``scale`` decimals gives the correctly rounded mean.
-    NULL when no value is present.
+    engines) can differ in the last bits.  Values are instead summed as the
+    decimals that they are written as, with up to 18 decimal places, and the
+    sum is divided and rounded once.  NULL when no value is present.
     """
     c = _col(c)
-    factor = 10**scale
-    units = F.round(c * F.lit(factor)).cast("decimal(38,0)")
-    n = F.count(c)
-    return F.when(n > 0, F.sum(units).cast("double") / (n.cast("double") * F.lit(float(factor))))
-
-
-def exact_mean_sql(c: str, scale: int = 3) -> str:
-    """DuckDB SQL computing the same value as :func:`exact_mean`."""
-    factor = 10**scale
-    return (
-        f"CASE WHEN count({c}) > 0 THEN CAST(sum(CAST(round({c} * {factor}) AS HUGEINT)) AS DOUBLE)"
-        f" / (CAST(count({c}) AS DOUBLE) * {float(factor)}) END"
-    )
+    n = F.nullif(F.count(c), F.lit(0)).cast("decimal(20,0)")
+    return (F.sum(c.cast("decimal(38,18)")) / n).cast("double")
+
+
+def exact_mean_sql(c: str) -> str:
+    """DuckDB SQL computing the same value as :func:`exact_mean`.
+
+    Thousandths of the usual values are whole numbers, which doubles hold exactly.
+    """
+    total = f"sum(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 15)))"
+    return f"CASE WHEN count({c}) > 0 THEN CAST({total} * 1000 AS DOUBLE) / (count({c}) * 1000.0) END"

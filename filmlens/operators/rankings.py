@@ -66,12 +66,12 @@ def top_directors(films: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "director_name", "counts")
 
 
-def top_rated_directors(films: DataFrame, k: int = 10, min_films: int = 5, scale: int = 3) -> DataFrame:
+def top_rated_directors(films: DataFrame, k: int = 10, min_films: int = 5) -> DataFrame:
     """The k directors with the highest mean rating among those with ``min_films`` films."""
     stats = (
         films.groupBy("director_name")
         .agg(
-            exact_mean("vote_average", scale).alias("rate"),
+            exact_mean("vote_average").alias("rate"),
             F.count("director_name").alias("counts"),
         )
         .where(F.col("counts") >= min_films)

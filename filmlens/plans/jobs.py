@@ -178,6 +178,7 @@ def collaboration_report(spark: SparkSession, tables_dir: str, output_dir: str |
         collaborations.COLLABORATION_REPORT_HEADERS,
         order_by=[F.col("counts").desc(), F.asc_nulls_first("director_name"), F.asc_nulls_first("actor_name")],
         mode="overwrite",
+        one_file=False,
     )
     return pairs
 

@@ -106,6 +106,7 @@ def run_all_reports(
             collaborations.COLLABORATION_REPORT_HEADERS,
             order_by=["pos"],
             mode="overwrite",
+            one_file=False,
         )
         n = frequent.count()
         frequent.unpersist()

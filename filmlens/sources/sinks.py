@@ -20,22 +20,31 @@ from filmlens.sources.tables import REPORT_CSV_OPTIONS
 
 
 def write_report_csv(
-    df: DataFrame, path: str, headers: Sequence[str], order_by: Sequence[str] = (), mode: str = "errorifexists"
+    df: DataFrame,
+    path: str,
+    headers: Sequence[str],
+    order_by: Sequence[str] = (),
+    mode: str = "errorifexists",
+    one_file: bool = True,
 ) -> None:
-    """Write a report as one CSV file with display headers.
-
-    Reports are small (top-k lists and per-year rows), so they are written as a
-    single sorted part file.  Display headers may repeat; the DataFrame keeps
-    unique names and the headers are applied only here.  A ``rank`` column
-    without a header only sorts the rows.
+    """Write a report as CSV with display headers.
+
+    Reports of a known small size (top-k lists and per-year rows) are written
+    as a single sorted part file.  Pass ``one_file=False`` for a list without
+    a limit: many tasks then sort and write it.  Each part file has the
+    headers, and the files follow each other in the order of their names.
+    Display headers may repeat; the DataFrame keeps unique names and the
+    headers are applied only here.  A ``rank`` column without a header only
+    sorts the rows.
     """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
     if len(headers) < len(out.columns):
         out = out.drop("rank")
-    out = out.coalesce(1).toDF(*headers)
-    out.write.mode(mode).options(**REPORT_CSV_OPTIONS).csv(path)
+    if one_file:
+        out = out.coalesce(1)
+    out.toDF(*headers).write.mode(mode).options(**REPORT_CSV_OPTIONS).csv(path)
 
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -47,6 +47,18 @@ def test_report_csv_dialect(spark, tmp_path):
     assert lines == ["Name,Count,Name", "|a, b|,1,None", "|pipe||name|,2,2.5", "plain,3,5.0E7"]
 
 
+def test_long_reports_are_sorted_part_files(spark, tmp_path):
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("n"), F.lit("x").alias("name")).repartition(4)
+    target = tmp_path / "report"
+    merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sinks.write_report_csv(df, str(target), ("Number", "Name"), order_by=["n"], one_file=False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merging)
+    parts = [p.read_text().splitlines() for p in sorted(target.glob("part-*"))]
+    assert len(parts) > 1 and all(lines[0] == "Number,Name" for lines in parts)
+    assert [line for lines in parts for line in lines[1:]] == [f"{n},x" for n in range(5000)]
+
+
 def test_year_text_lines(spark, tmp_path):
     df = spark.createDataFrame([(1, 1916), (2, None), (3, 2017)], "id long, year int")
     target = str(tmp_path / "years")
