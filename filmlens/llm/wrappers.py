@@ -5,11 +5,15 @@ and text slots.  Repeated stretches of the stream, such as the paragraphs of
 an article or the entries of a menu, become one repeated group.  Then the
 host's streams are aligned one by one: what only some pages have becomes
 optional.  The result is a regular expression without unions, the host's
-wrapper.  Each text slot keeps the path of containers that it has on its page,
-so optional containers and ids of single pages don't hide it.  The wrapper
-shows which of these paths hold the article: not those in menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments, and not repeated groups that hold
-nothing but links.  If a page marks its article as such, only that counts there.
+wrapper.
+
+The wrapper's text slots are weighed by what the host's pages say there: how
+much text besides links, and how often it differs from page to page.  A notice
+that all pages repeat weighs little, whatever it is called.  Slots of which the
+host has few pages lean on other hosts that have the same slot.  On each page,
+the article is the smallest container with most of the page's weight.  Text in
+HTML's own elements for menus, asides, footers and forms never counts, and
+slots that hold nothing but links are left out.
 
 Streams are counted before they are aligned, so a host with many pages costs
 as much as its number of different page structures.
@@ -27,6 +31,8 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import reduce
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -51,21 +57,15 @@ TOKEN = re.compile(
 NAME = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
 CONTAINERS = frozenset("html body header nav main article section aside footer form div ul ol dl table figure details dialog".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption caption summary".split())
-OUTSIDE = frozenset("header nav aside footer form dialog".split())
-_OUTSIDE_WORD = (
-    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|menu|nav\w*|breadcrumbs?|sidebar|footer|header"
-    r"|cookies?|consent|notice|newsletter|subscribe|share|social|related|popup|modal|login|search)"
-)
-# Whole names only: "cookie-notice" and "site-header" are outside, "has-sidebar" and "header-fixed" describe a layout.
-OUTSIDE_NAMES = re.compile(
-    rf"(?:(?:site|page|top|main|bottom|post|entry|article)[_-])*{_OUTSIDE_WORD}(?:[_-](?:{_OUTSIDE_WORD}|area|bar|box|block|container"
-    r"|wrap|wrapper|section|list|links?|buttons?|icons|media|widget|content|inner|form|signup|posts|articles|items?|\d+))*",
-    re.I,
-)
+OUTSIDE = frozenset("nav aside footer form dialog".split())
 HEAD = frozenset("head meta link base".split())
 NUMBER = re.compile(r"\d{2,}")  # in a name, it tells pages apart, not templates
 LONGEST_GROUP = 12
 STREAMS_AT_ONCE = 16
+# A slot counts as if this many more pages had it, with the text that it has on all hosts.
+OTHER_PAGES = 5
+LEAST_VARIETY = 0.05  # so that a site of copies still has articles
+MOST_LINKS = 0.8
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -78,7 +78,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
             if found[3]:
                 yield "close", name, ""
             else:
-                marks = NUMBER.sub("0", " ".join(NAME.findall(found[5]))) if name in CONTAINERS and found[5] else ""
+                marks = NUMBER.sub("0", " ".join(NAME.findall(found[5]))).replace("/", "-") if name in CONTAINERS and found[5] else ""
                 yield "open", name, marks
 
 
@@ -169,62 +169,123 @@ def _flat(wrapper: tuple[Part, ...]) -> Iterator[str]:
             yield part
 
 
-def content_slots(wrapper: tuple[Part, ...]) -> list[str]:
-    """The container paths that hold only links on some pages, and other text too on others.
-
-    Every other path holds the same kind of text on all pages, so each page shows it by itself.
-    """
-    kinds: dict[str, set[str]] = {}
-    for token in _flat(wrapper):
-        if token[0] != "<":
-            kinds.setdefault(token[1:], set()).add(token[0])
-    return sorted(path for path, found in kinds.items() if len(found) == 2)
+def text_slots(wrapper: tuple[Part, ...]) -> list[str]:
+    """The container paths of the wrapper's text slots."""
+    return sorted({token[1:] for token in _flat(wrapper) if token[0] != "<"})
 
 
-def _rank(open_tags: list[str]) -> int:
-    """How surely text in these containers is the article: 3 in an article, 2 in main, 1 elsewhere, 0 outside of it."""
-    parts = [tag.split(".") for tag in open_tags]
-    names = {name for name, *_ in parts}
-    if names & OUTSIDE or any(OUTSIDE_NAMES.fullmatch(mark) for name, *marks in parts if name not in ("html", "body") for mark in marks):
-        return 0
-    return 3 if "article" in names else 2 if "main" in names else 1
+class Piece(NamedTuple):
+    """A piece of a page's text: its slot, its block's number and element, and whether it is in a link."""
 
+    path: str
+    block: int
+    element: str
+    link: bool
+    text: str
 
-def extract(page: str | None, slots: frozenset[str]) -> str:
-    """The article's text: one line per block, blocks parted by an empty line.
 
-    ``slots`` are paths that count even if this page has only links there.
-    """
+def pieces(page: str | None) -> Iterator[Piece]:
+    """The text of a page in order."""
     open_tags: list[str] = []
-    blocks: list[list[tuple[str, str]]] = [[]]  # pieces of text with their paths
-    path = ""
-    ranks = {path: 1}
-    words = set(slots)
-    link = False
+    path, block, element, link = "", 0, "", False
     for kind, name, text in _tokens(page or ""):
         if kind == "text":
-            if ranks[path]:
-                blocks[-1].append((path, text))
-                if not link and not text.isspace():
-                    words.add(path)
-            continue
+            yield Piece(path, block, element, link, text)
+        elif name == "a":
+            link = kind == "open"
+        elif name == "br":
+            yield Piece(path, block, element, True, " ")
         if name in CONTAINERS:
             _step(open_tags, kind, name, text)
             path = _path(open_tags)
-            if path not in ranks:
-                ranks[path] = _rank(open_tags)
-        elif name == "a":
-            link = kind == "open"
         if name in BLOCKS:
-            if blocks[-1]:
-                blocks.append([])
-        elif name == "br":
-            blocks[-1].append((path, " "))
-    filled = {p for b in blocks for p, text in b if p in words and not text.isspace()}
-    best = max((ranks[p] for p in filled), default=0)
-    kept = {p for p in filled if ranks[p] == best}
-    lines = (" ".join(html.unescape("".join(text for p, text in b if p in kept)).split()) for b in blocks)
-    return "\n\n".join(line for line in lines if line)
+            block, element = block + 1, name if kind == "open" else ""
+
+
+def _names(path: str) -> list[str]:
+    return [step.partition(".")[0] for step in path.split("/")]
+
+
+def find_article(weights: dict[str, float]) -> str:
+    """The path of the smallest container that holds more than half of a page's weight, or of the article element around it."""
+    sums: dict[str, float] = {}
+    for path, weight in weights.items():
+        steps = path.split("/")
+        for i in range(len(steps)):
+            inner = "/".join(steps[: i + 1])
+            sums[inner] = sums.get(inner, 0) + weight
+    half = sum(weights.values()) / 2
+    found = max((p for p, total in sums.items() if total > half), key=lambda p: p.count("/"), default="")
+    names = _names(found)
+    return "/".join(found.split("/")[: names.index("article") + 1]) if "article" in names else found
+
+
+def extract(page: str | None, slots: dict[str, tuple[float, float]]) -> str:
+    """The article's text: one line per block, blocks parted by an empty line.
+
+    ``slots`` gives the weight and the variety of each text slot of the host's
+    wrapper.  In the article, slots that vary far less than its main slot are
+    left out, as they repeat on other pages.  A first heading above the
+    article belongs to it.
+    """
+    found = list(pieces(page))
+    present = {p.path for p in found if not p.text.isspace()} & slots.keys()
+    article = find_article({p: slots[p][0] for p in present})
+    inner = {p for p in present if p == article or p.startswith(article + "/") or not article}
+    variety = max(((slots[p][0], slots[p][1]) for p in inner), default=(0, 0))[1]
+    below = len(_names(article)) if article else 0
+    whole_page = set(_names(article)) <= {"", "html", "body"}
+    kept = set()
+    for path in inner:
+        names = set(_names(path)[below:])
+        if not names & OUTSIDE and not (whole_page and "header" in names) and (slots[path][0] > 0 or "header" in names):
+            if slots[path][1] >= variety / 2:
+                kept.add(path)
+    first = next((p.block for p in found if p.path in kept and not p.text.isspace()), 0)
+    titles = {p.block for p in found if p.element == "h1" and p.path in present and not OUTSIDE & set(_names(p.path))}
+    title = min(titles, default=first) if not any(p.element == "h1" and p.path in kept for p in found) else first
+    lines: dict[int, list[str]] = {}
+    for p in found:
+        if p.path in kept or (p.block == title < first):
+            lines.setdefault(p.block, []).append(p.text)
+    joined = (" ".join(html.unescape("".join(texts)).split()) for texts in lines.values())
+    return "\n\n".join(line for line in joined if line)
+
+
+def slot_texts(pages: DataFrame) -> DataFrame:
+    """``host``, ``path``, ``pages``, ``texts`` (different ones), ``plain`` and ``linked`` (characters) of each text slot."""
+
+    def read_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_groups(batches):
+            rows = []
+            for host, page in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                found: dict[str, list[Piece]] = {}
+                for piece in pieces(page):
+                    if not piece.text.isspace():
+                        found.setdefault(piece.path, []).append(piece)
+                for path, own in found.items():
+                    text = "".join(p.text for p in own)
+                    linked = sum(len(p.text) for p in own if p.link)
+                    rows.append((host, path, blake2b(text.encode(), digest_size=8).digest(), len(text) - linked, linked))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "path", "text", "plain", "linked"])
+
+    sums = [F.sum(c).alias(c) for c in ("plain", "linked")]
+    texts = pages.select("host", "html").mapInArrow(read_slots, "host string, path string, text binary, plain bigint, linked bigint")
+    texts = texts.groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("pages"), *sums)
+    return texts.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.count(F.lit(1)).alias("texts"), *sums)
+
+
+def weigh_slots(texts: DataFrame) -> DataFrame:
+    """``host``, ``path``, ``weight`` and ``variety`` of each text slot."""
+    totals = [F.sum(c).alias(f"all_{c}") for c in ("pages", "texts", "plain", "linked")]
+    everywhere = texts.groupBy("path").agg(*totals)
+    share = OTHER_PAGES / F.col("all_pages")
+    pages, found, plain, linked = (F.col(c) + share * F.col(f"all_{c}") for c in ("pages", "texts", "plain", "linked"))
+    variety = F.greatest(found / pages, F.lit(LEAST_VARIETY))
+    outside = F.exists(F.split("path", "/"), lambda step: F.split_part(step, F.lit("."), F.lit(1)).isin(*OUTSIDE, "header"))
+    weight = F.when(outside | (linked > MOST_LINKS * (plain + linked)), 0.0).otherwise(plain / pages * variety)
+    return texts.join(everywhere, "path").select("host", "path", weight.alias("weight"), variety.alias("variety"))
 
 
 def _parts(value: list) -> tuple[Part, ...]:
@@ -233,7 +294,7 @@ def _parts(value: list) -> tuple[Part, ...]:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, its ``wrapper`` and its ``slots`` (see ``content_slots``), from pages with ``host`` and ``html``."""
+    """``host``, its ``wrapper`` and the ``path`` of one of its text slots in each row, from pages with ``host`` and ``html``."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_groups(batches):
@@ -245,29 +306,38 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         wrapper = reduce(align, (_parts(json.loads(s)) for s in ordered))
         return pd.DataFrame({"host": [streams["host"].iloc[0]], "stream": [json.dumps(wrapper)], "n": [int(streams["n"].sum())]})
 
-    def finish(streams: pd.DataFrame) -> pd.DataFrame:
-        wrapper = _parts(json.loads(merge(streams)["stream"].iloc[0]))
-        return pd.DataFrame({"host": [streams["host"].iloc[0]], "wrapper": [expression(wrapper)], "slots": [content_slots(wrapper)]})
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for host, text in ((h, t) for b in batches for h, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist())):
+            wrapper = _parts(json.loads(text))
+            paths = text_slots(wrapper)
+            columns = [[host] * len(paths), [expression(wrapper)] * len(paths), paths]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["host", "wrapper", "path"])
 
     counted = pages.select("host", "html").mapInArrow(fold, "host string, stream string").groupBy("host", "stream").agg(F.count("*").alias("n"))
-    # Parts of a host's streams first, then the parts' wrappers: no task aligns all streams of a large host.
-    parts = counted.groupBy("host", F.pmod(F.hash("stream"), F.lit(STREAMS_AT_ONCE)))
-    parts = parts.applyInPandas(lambda _, rows: merge(rows), "host string, stream string, n bigint")
-    return parts.groupBy("host").applyInPandas(finish, "host string, wrapper string, slots array<string>")
+    # No task aligns more than a few streams: their wrappers are aligned again, until each host has one.
+    while True:
+        counted = written(counted)
+        most = counted.groupBy("host").agg(F.count("*").alias("streams")).agg(F.max("streams")).first()[0] or 0
+        if most <= 1:
+            return counted.select("host", "stream").mapInArrow(finish, "host string, wrapper string, path string")
+        part = F.pmod(F.hash("stream"), F.lit(-(-most // STREAMS_AT_ONCE)))
+        counted = counted.groupBy("host", part).applyInPandas(lambda _, rows: merge(rows), "host string, stream string, n bigint")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row of ``pages``."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint"), "url", "html", host.alias("host"))
-    wrappers = written(learn_wrappers(rows))
+    slots = learn_wrappers(rows).select("host", "path").join(weigh_slots(slot_texts(rows)), ["host", "path"])
+    slots = written(slots.groupBy("host").agg(F.collect_list(F.struct("path", "weight", "variety")).alias("slots")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_groups(batches):
-            texts = [extract(page, frozenset(slots)) for page, slots in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
+            known = ({s["path"]: (s["weight"], s["variety"]) for s in slots or []} for slots in part.column(3).to_pylist())
+            texts = [extract(page, slots) for page, slots in zip(part.column(2).to_pylist(), known)]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return rows.join(wrappers, "host").select("page_id", "url", "html", "slots").mapInArrow(apply, "page_id bigint, url string, text string")
+    return rows.join(slots, "host", "left").select("page_id", "url", "html", "slots").mapInArrow(apply, "page_id bigint, url string, text string")
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

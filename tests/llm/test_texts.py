@@ -108,8 +108,37 @@ def test_templates_of_one_host_mark_the_article_or_not(spark):
         '<body><div class="page header-fixed"><p>Whole text</div><div class="site-header">x</div><div class="ad">y</div>',
     ],
 )
-def test_unclosed_elements_and_layout_names_keep_the_text(page):
-    assert wrappers.extract(page, frozenset()) == "Whole text"
+def test_unclosed_elements_and_layout_names_keep_the_text(spark, page):
+    assert _main_texts(spark, [page]) == ["Whole text"]
+
+
+STORY = "A long story about matter {n} that goes on and on."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><header><h1>Title {n}</h1></header><p>{s}</p></article>", "Title {n}\n\n{s}"),
+        ("<article><div class=post-header><h1>Title {n}</h1></div><p>{s}</p></article>", "Title {n}\n\n{s}"),
+        ("<div class=x><p>{s}</p><p>{s}</p></div><article><p>Read {n} too</p></article>", "{s}\n\n{s}"),
+        ("<div class=tools>Larger text, smaller text, print or save this page</div><div class=x><p>{s}</p></div>", "{s}"),
+        ("<div class=x><p>{s}</p><div class=tools>Larger text, smaller text</div></div>", "{s}"),
+        ("<h1>Title {n}</h1><div class=x><p>{s}</p></div><div class=y>We use cookies</div>", "Title {n}\n\n{s}"),
+        ("<div class=x><ul><li><a>One {n}</a><li><a>Two</a></ul></div><div class=z><p>{s}</p></div>", "{s}"),
+    ],
+)
+def test_the_host_shows_which_slots_hold_the_article(spark, page, text):
+    found = _main_texts(spark, ["<body>" + page.format(n=n, s=STORY.format(n=n)) for n in range(6)])
+    assert found == [text.format(n=n, s=STORY.format(n=n)) for n in range(6)]
+    assert wrappers.extract("<body>" + page.format(n=0, s=STORY), {}) == ""  # nothing without the wrapper's slots
+
+
+def test_a_short_page_leans_on_other_hosts(spark):
+    page = "<body><div class=a>Buy {a} today</div><div class=b><p>{s}</div>"
+    rows = [(i, f"http://h{i % 9}.example/", page.format(a="xyz"[i % 3] * 5, s=STORY.format(n=i) * 4)) for i in range(90)]
+    rows += [(100, "http://single.example/", page.format(a="something", s="Short"))]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id = 100")
+    assert found.first()["text"] == "Short"
 
 
 def test_fingerprints(spark):
