@@ -11,6 +11,9 @@ film -> person and every aggregate has a map-side partial step.
 * PageRank: the weight of a link (films shared) factors through films, so
   each round pushes rank person -> film -> person.
 
+Triangles need links, but only between people with different films: all
+people with the same films are one node, however many they are.
+
 Iterative jobs materialise their input graph once and cut their lineage
 every round with ``checkpoint()`` into the session's checkpoint folder, so
 rounds never re-parse the raw cast lists and a lost executor recomputes one
@@ -170,9 +173,47 @@ def pagerank(
         change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("_previous"))).first()[0]
         if change is None or change < tolerance:
             break
+    else:
+        if n:
+            raise RuntimeError(f"ranks still change by {change} after {done} rounds")
     return ranks.select("person_id", "rank")
 
 
+def triangles(membership: DataFrame) -> DataFrame:
+    """(person_id, degree, triangles): distinct co-stars, and pairs of them that are co-stars too.
+
+    People with the same films have the same co-stars, so they are one group
+    with a number of members.  Links between groups point to the one with more
+    links.  No group has many outgoing links then, which bounds the pairs that
+    are looked up to find triangles.
+    """
+    films = F.sort_array(F.collect_list("film_id"))
+    people = _cut(membership.groupBy("person_id").agg(films.alias("films")))
+    groups = _cut(people.groupBy("films").agg(F.min("person_id").alias("g"), F.count(F.lit(1)).alias("n")))
+    cast = groups.select(F.explode("films").alias("film"), "g", "n")
+    other = cast.select("film", F.col("g").alias("h"), F.col("n").alias("m"))
+    links = _cut(cast.join(other, "film").where("g <> h").select("g", "h", "n", "m").distinct())
+    beside = links.groupBy("g").agg(
+        F.sum("m").alias("others"), F.sum(F.expr("m * (m - 1) div 2")).alias("within"), F.count(F.lit(1)).alias("links")
+    )
+    beside = _cut(beside)
+    rank = beside.select("g", F.struct("links", "g").alias("rank"))
+    ordered = links.join(rank, "g").join(rank.select(F.col("g").alias("h"), F.col("rank").alias("h_rank")), "h")
+    ordered = _cut(ordered.where("rank < h_rank").select("g", "h", "n", "m", "h_rank"))
+    ahead = ordered.select("g", F.col("h").alias("i"), F.col("m").alias("o"), F.col("h_rank").alias("i_rank"))
+    wedges = ordered.join(ahead, "g").where("h_rank < i_rank").select("g", "h", "i", "n", "m", "o")
+    closed = wedges.join(ordered.select(F.col("g").alias("h"), F.col("h").alias("i")), ["h", "i"])
+    corners = F.array(*[F.struct(F.col(c).alias("g"), (F.col(x) * F.col(y)).alias("between")) for c, x, y in (("g", "m", "o"), ("h", "n", "o"), ("i", "n", "m"))])
+    between = closed.select(F.explode(corners).alias("c")).groupBy("c.g").agg(F.sum("c.between").alias("between"))
+    figures = groups.join(beside, "g", "left").join(between, "g", "left").fillna(0, ["others", "within", "between"])
+    figures = figures.select(
+        "films",
+        F.expr("n - 1 + others").alias("degree"),
+        F.expr("(n - 1) * (n - 2) div 2 + (n - 1) * others + within + between").alias("triangles"),
+    )
+    return people.join(figures, "films").select("person_id", "degree", "triangles")
+
+
 def weighted_edges(counts: DataFrame) -> DataFrame:
     """Undirected (src, dst, weight) edges of the director-actor collaboration graph."""
     known = counts.where(

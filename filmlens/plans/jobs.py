@@ -27,6 +27,7 @@ from filmlens.operators import (
     learning,
     publishing,
     rankings,
+    similarity,
     trends,
     votes,
 )
@@ -599,6 +600,10 @@ def plot_search_index(spark: SparkSession, tables_dir: str, output_dir: str | No
     return spark.read.schema(index.schema).parquet(path)
 
 
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.similar_films(films(spark, tables_dir))
+
+
 # Graphs
 
 
@@ -622,6 +627,10 @@ def costar_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.pagerank(_membership(spark, tables_dir))
 
 
+def costar_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.triangles(_membership(spark, tables_dir))
+
+
 def director_actor_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities of the director-actor collaboration graph (weighted label propagation)."""
     return graph.label_propagation(graph.weighted_edges(pair_counts(spark, tables_dir)))

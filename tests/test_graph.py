@@ -103,3 +103,29 @@ def test_pagerank_matches_power_iteration(membership, casts):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     worst = max(abs(got[p] - r[index[p]]) / r[index[p]] for p in order)
     assert worst < 1e-4
+
+
+def _check_triangles(membership, casts):
+    people, weights = _neighbours(casts)
+    near = collections.defaultdict(set)
+    for a, b in weights:
+        near[a].add(b)
+    want = {p: (len(near[p]), sum(len(near[p] & near[q]) for q in near[p]) // 2) for p in people}
+    assert {r.person_id: (r.degree, r.triangles) for r in graph.triangles(membership).collect()} == want
+
+
+def test_triangles_match_brute_force(membership, casts):
+    _check_triangles(membership, casts)
+
+
+def test_triangles_of_small_casts(spark):
+    casts = {1: {1, 2, 3}, 2: {3, 4}, 3: {4, 5, 2}, 4: {6}, 5: {7, 8}, 6: set(range(100, 130)) | {1, 7}}
+    rows = [(f, p) for f, cast in casts.items() for p in cast]
+    _check_triangles(spark.createDataFrame(rows, "film_id long, person_id long"), casts)
+
+
+def test_a_large_cast_of_people_without_other_films_is_one_group(spark):
+    rows = spark.range(100_000).selectExpr("1L AS film_id", "id AS person_id").union(spark.createDataFrame([(2, 0), (2, -1)], "a long, b long"))
+    got = {r.person_id: (r.degree, r.triangles) for r in graph.triangles(rows).where("person_id < 2").collect()}
+    n = 99_999
+    assert got == {-1: (1, 0), 0: (n + 1, n * (n - 1) // 2), 1: (n, n * (n - 1) // 2)}
