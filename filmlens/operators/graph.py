@@ -225,37 +225,38 @@ def weighted_edges(counts: DataFrame) -> DataFrame:
 
 
 def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """(name, community) by weighted label propagation.
+    """(name, community, community_size) by weighted label propagation, until no node would change.
 
     Every node starts in its own community; each round it adopts the label
     carrying the greatest total edge weight among its neighbours (ties to the
     smallest label).  The choice is one aggregate, min of (-weight, label),
     so a hub with many partners never gathers its neighbourhood in one task.
+
+    Neighbours that move at once can chase each other for ever.  After
+    ``rounds`` rounds, of two neighbours only one moves at a time.  Each move
+    then adds to the weight inside the communities, so the search must end.
     """
     # A node also votes for its own label, as strongly as its closest partner.
     # Otherwise two partners would swap labels in every round.
     own = edges.groupBy("src").agg(F.max("weight").alias("weight")).select("src", F.col("src").alias("dst"), "weight")
     edges = _cut(edges.unionByName(own))
     labels = _cut(edges.select(F.col("src").alias("name")).distinct().withColumn("label", F.col("name")))
-    for _ in range(rounds):
+    for step in count():
         votes = (
             edges.join(labels.withColumnRenamed("name", "dst"), "dst")
             .groupBy("src", "label")
             .agg(F.sum("weight").alias("w"))
         )
-        best = votes.groupBy("src").agg(
-            F.min(F.struct(F.negative("w").alias("nw"), F.col("label").alias("label"))).alias("b")
-        )
-        updated = _cut(
-            labels.join(best.withColumnRenamed("src", "name"), "name", "left").select(
-                "name",
-                F.coalesce(F.col("b.label"), F.col("label")).alias("label"),
-                (F.coalesce(F.col("b.label"), F.col("label")) != F.col("label")).alias("_moved"),
-            )
-        )
-        settled = updated.where("_moved").isEmpty()
-        labels = updated.drop("_moved")
-        if settled:
+        best = votes.groupBy("src").agg(F.min(F.struct(F.negative("w").alias("nw"), F.col("label").alias("label"))).alias("b"))
+        movers = labels.join(best.withColumnRenamed("src", "name"), "name").where(F.col("b.label") != F.col("label"))
+        movers = _cut(movers.select("name", F.col("b.label").alias("next"), F.xxhash64("name", F.lit(step)).alias("turn")))
+        if movers.isEmpty():
             break
+        if step >= rounds:
+            order = F.struct("turn", "name")
+            near = edges.where("src <> dst").join(movers.select(F.col("name").alias("dst"), order.alias("order")), "dst")
+            near = near.groupBy(F.col("src").alias("name")).agg(F.max("order").alias("before"))
+            movers = movers.join(near, "name", "left").where(F.col("before").isNull() | (order > F.col("before")))
+        labels = _cut(labels.join(movers, "name", "left").select("name", F.coalesce("next", "label").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select("name", F.col("label").alias("community"), "community_size")

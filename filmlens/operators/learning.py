@@ -172,7 +172,8 @@ def keyword_topics(films: DataFrame, topics: int = 10, seed: int = 7) -> DataFra
             "id", F.coalesce(split_names("plot_keywords"), F.array().cast("array<string>")).alias("_keywords")
         )
     )
-    counts = CountVectorizer(inputCol="_keywords", outputCol="features", minDF=2.0, vocabSize=1 << 16).fit(docs)
+    words = docs.select(F.explode("_keywords").alias("word")).agg(F.count_distinct("word")).first()[0]
+    counts = CountVectorizer(inputCol="_keywords", outputCol="features", minDF=2.0, vocabSize=max(words, 1)).fit(docs)
     vectors = counts.transform(docs).where(F.size("_keywords") > 0)
     model = LDA(k=topics, maxIter=30, seed=seed, optimizer="online").fit(vectors)
     mixed = (

@@ -129,3 +129,18 @@ def test_a_large_cast_of_people_without_other_films_is_one_group(spark):
     got = {r.person_id: (r.degree, r.triangles) for r in graph.triangles(rows).where("person_id < 2").collect()}
     n = 99_999
     assert got == {-1: (1, 0), 0: (n + 1, n * (n - 1) // 2), 1: (n, n * (n - 1) // 2)}
+
+
+def test_communities_settle(spark):
+    random = np.random.default_rng(3)
+    counts = [(f"d{a}", f"a{b}", int(w)) for a, b, w in zip(random.integers(0, 40, 300), random.integers(0, 60, 300), random.integers(1, 4, 300))]
+    edges = graph.weighted_edges(spark.createDataFrame(counts, "director_name string, actor_name string, counts long"))
+    weights = {(r.src, r.dst): r.weight for r in edges.collect()}
+    for rounds in (0, 10):
+        found = {r.name: r.community for r in graph.label_propagation(edges, rounds).select("name", "community").toPandas().itertuples()}
+        for name in found:
+            near = collections.Counter({found[name]: max(w for (a, _), w in weights.items() if a == name)})
+            for (a, b), w in weights.items():
+                if a == name:
+                    near[found[b]] += w
+            assert found[name] == min(near, key=lambda c: (-near[c], c))
