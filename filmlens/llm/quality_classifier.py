@@ -5,8 +5,10 @@ is encoded by how characters of different kinds follow each other and by its
 share of distinct words.  A gated attention layer learns from the document labels which passages matter, and
 the weighted mean of the encoded passages gives the document's score.
 
-The model is fitted to at most ``SAMPLE`` labelled documents, each with at
-most ``SAMPLE_PASSAGES`` evenly spaced passages.  Scoring reads every passage.
+The model is fitted to at most ``SAMPLE`` labelled documents, which have at
+most ``SAMPLE_PASSAGES`` passages together.  It reads all of their passages;
+a document too long for what is left of this bound isn't learned from.
+Scoring reads every passage of every document.
 
 Null and empty texts are one empty passage and get a score like any other.
 Rows whose label is null aren't learned from.  Without any label all scores
@@ -26,8 +28,9 @@ from filmlens.llm.grams import in_groups
 from filmlens.llm.tables import fold, read
 
 SAMPLE = 6000
-SAMPLE_PASSAGES = 32
+SAMPLE_PASSAGES = 80_000
 PASSAGE = 512  # bytes
+AT_ONCE = 1024  # passages whose bytes are counted at a time
 HIDDEN = 16
 EPOCHS = 30
 DOCUMENTS_A_STEP = 128
@@ -53,11 +56,13 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         for start in range(0, n * PASSAGE, PASSAGE):
             words = d[start : start + PASSAGE].split()
             distinct.append(len(set(words)) / max(len(words), 1))
-        kinds = KIND[np.frombuffer(d, np.uint8)]
-        cells = kinds[:-1] * N_KINDS + kinds[1:]
-        cells += np.arange(len(cells)) // PASSAGE * PAIRS
-        out.append(np.bincount(cells, minlength=n * PAIRS).reshape(n, -1))
-    counts = np.concatenate(out).astype(np.float32)
+        for first in range(0, n, AT_ONCE):
+            passages = min(n - first, AT_ONCE)
+            kinds = KIND[np.frombuffer(d[first * PASSAGE : (first + passages) * PASSAGE + 1], np.uint8)]
+            cells = kinds[:-1] * N_KINDS + kinds[1:]
+            cells += np.arange(len(cells)) // PASSAGE * PAIRS
+            out.append(np.bincount(cells, minlength=passages * PAIRS).reshape(passages, -1).astype(np.float32))
+    counts = np.concatenate(out)
     total = counts.sum(axis=1, keepdims=True)
     return np.hstack([np.sqrt(counts / np.maximum(total, 1)), total / PASSAGE, np.array(distinct, np.float32)[:, None]]), sizes
 
@@ -136,14 +141,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
     """Fit the model to documents (``doc_id``, ``text``) with a label (``doc_id``, ``quality``)."""
     chosen = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE)
+    passages = F.greatest(F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / PASSAGE), F.lit(1)).alias("passages")
+    sizes = docs.select("doc_id", passages).join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.sum("passages").alias("passages"))
+    learned, left = [], SAMPLE_PASSAGES
+    for row in sizes.orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        if row["passages"] <= left:
+            learned.append((row["doc_id"],))
+            left -= row["passages"]
+    chosen = chosen.join(F.broadcast(docs.sparkSession.createDataFrame(learned, "doc_id bigint")), "doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_groups(batches):
-            bags = []
-            for text in part.column(2).to_pylist():
-                passages, _ = encode_passages([text])
-                spread = np.linspace(0, len(passages) - 1, min(len(passages), SAMPLE_PASSAGES)).astype(int)
-                bags.append(passages[spread].astype(np.float16).tobytes())
+            bags = [encode_passages([text])[0].astype(np.float16).tobytes() for text in part.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(bags, pa.binary())], ["doc_id", "label", "bag"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")

@@ -134,3 +134,33 @@ def test_attention_gradients_match_differences():
         below = loss()
         part[at] = kept
         assert np.asarray(slopes[name])[at] == pytest.approx((above - below) / 2e-5, abs=1e-6)
+
+
+def test_all_passages_of_a_learned_document_count(spark):
+    texts = [_text(ENGLISH, 4000, i) + (" $$$!! 123" * 50 if i % 2 else "") for i in range(12)]
+    docs = [(i, t) for i, t in enumerate(texts)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(12)], "doc_id long, quality int")
+    model = quality_classifier.fit(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    docs[3] = (3, texts[3][:-10] + "0" * 10)  # the last passage of a long text
+    other = quality_classifier.fit(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    assert not np.allclose(model["encode"], other["encode"], atol=1e-7)
+
+
+def test_passages_in_blocks_are_the_same(monkeypatch):
+    texts = [_text(ENGLISH, 3000, 1), None, "x", "é" * 700]
+    whole = quality_classifier.encode_passages(texts)
+    monkeypatch.setattr(quality_classifier, "AT_ONCE", 2)
+    blocks = quality_classifier.encode_passages(texts)
+    assert np.array_equal(whole[0], blocks[0]) and np.array_equal(whole[1], blocks[1])
+
+
+def test_thinning_judges_rows_and_spares_rare_domains(spark):
+    rows = [(None if i % 3 else i % 10, _text(ENGLISH, 80, i), "en", i) for i in range(300)]
+    rows += [(1, _text(GERMAN, 80, 1000 + i), "de", i) for i in range(60)] + [(7, "вода и огонь " * 30, "ru", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, row long")
+    left = mixing.thin(docs, docs, "lang", 0.5)
+    assert left.columns == docs.columns
+    kept = {r["lang"]: r["count"] for r in left.groupBy("lang").count().collect()}
+    assert kept["ru"] == 1 and kept["de"] == 60 and 100 < kept["en"] < 260
+    assert 0 < left.where("doc_id is null").count() < 200  # some rows without an id went, not all
+    assert sorted(left.collect(), key=str) == sorted(mixing.thin(docs, docs, "lang", 0.5).collect(), key=str)
