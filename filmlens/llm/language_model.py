@@ -7,9 +7,9 @@ probability within its class comes from its exact count in the corpus.
 
 Training counts every word of the training texts, then repeats Baum-Welch
 passes over all of them: each partition sums its expected counts, and Spark
-adds the partitions up.  Texts longer than ``WINDOW`` words are cut into
-windows there.  The first pass starts from a model fitted to a small sample
-of the windows of all training texts.
+adds the partitions up.  Forward and backward passes run over whole texts.
+The first pass starts from a model fitted to a small sample: windows of
+``WINDOW`` words of all training texts.
 Scoring runs the scaled forward recursion over whole texts, which gives
 their exact likelihood under the model.
 
@@ -45,6 +45,7 @@ ENDINGS = 1024
 WINDOW = 1024
 START_WINDOWS = 2000  # about
 START_ROUNDS = 20
+STEPS_HELD = 4096  # words of each text whose states are in memory at a time
 END = b""  # no word is empty
 COUNTED_AT_ONCE = 500_000
 
@@ -185,28 +186,43 @@ class Batch:
         out[self.order] = logs
         return out
 
-    def expected_counts(self, model: Markov) -> np.ndarray:
-        """Expected emissions (a row per class), then transitions, then starts, by forward and backward passes."""
-        k = len(model.start)
-        forward = np.empty((len(self.flat), k), np.float32)
-        scales = np.empty(len(self.flat), np.float32)
-        for t, n in enumerate(self.running):
-            at = self.starts[:n] + t
-            state = (forward[at - 1] @ model.move if t else model.start) * model.emit[self.flat[at]]
-            scales[at] = scale = state.sum(axis=1)
-            forward[at] = state / scale[:, None]
-        moves = np.zeros((k, k))
+    def expected_counts(self, model: Markov, held: int = STEPS_HELD) -> np.ndarray:
+        """Expected emissions (a row per class), then transitions, then starts, by forward and backward passes.
+
+        The states of ``held`` steps are in memory at a time.  For longer texts, a first forward pass keeps the
+        states that enter each stretch of steps, and each stretch runs forward again before its backward pass.
+        """
+        k, steps = len(model.start), len(self.running)
+        state = np.repeat(model.start[None, :], len(self.lengths), axis=0)
+        entering = [state]
+        for t, n in enumerate(self.running[: (steps - 1) // held * held]):
+            state = (state[:n] @ model.move if t else state) * model.emit[self.flat[self.starts[:n] + t]]
+            state /= state.sum(axis=1)[:, None]
+            if (t + 1) % held == 0:
+                entering.append(state)
+        emitted, moves = np.zeros((k, len(model.emit))), np.zeros((k, k))
         backward = np.ones((len(self.lengths), k), np.float32)
-        for t in range(len(self.running) - 1, 0, -1):
-            n = self.running[t]
-            at = self.starts[:n] + t
-            ahead = backward[:n] * model.emit[self.flat[at]] / scales[at, None]
-            forward[at] *= backward[:n]
-            moves += forward[at - 1].T @ ahead
-            backward[:n] = ahead @ model.move.T
-        forward[self.starts] *= backward
-        emitted = [np.bincount(self.flat, forward[:, s], minlength=len(model.emit)) for s in range(k)]
-        return np.vstack([np.array(emitted).T, moves * model.move, forward[self.starts].sum(axis=0)])
+        for stretch in range(len(entering) - 1, -1, -1):
+            running = self.running[stretch * held : (stretch + 1) * held]
+            at = np.r_[0, np.cumsum(running)]
+            forward = np.empty((at[-1], k), np.float32)
+            scales = np.empty(at[-1], np.float32)
+            seen = np.concatenate([self.flat[self.starts[:n] + stretch * held + t] for t, n in enumerate(running)])
+            before = [entering[stretch], *(forward[at[t] : at[t + 1]] for t in range(len(running) - 1))]
+            for t, n in enumerate(running):
+                own = slice(at[t], at[t + 1])
+                state = (before[t][:n] @ model.move if stretch or t else before[t]) * model.emit[seen[own]]
+                scales[own] = scale = state.sum(axis=1)
+                forward[own] = state / scale[:, None]
+            for t in range(len(running) - 1, -1, -1):
+                n, own = running[t], slice(at[t], at[t + 1])
+                ahead = backward[:n] * model.emit[seen[own]] / scales[own, None]
+                forward[own] *= backward[:n]
+                if stretch or t:
+                    moves += before[t][:n].T @ ahead
+                    backward[:n] = ahead @ model.move.T
+            emitted += [np.bincount(seen, forward[:, s], minlength=len(model.emit)) for s in range(k)]
+        return np.vstack([emitted.T, moves * model.move, forward[: len(self.lengths)].sum(axis=0)])
 
 
 def batches_of(sequences: Iterator[np.ndarray], size: int = 300_000) -> Iterator[Batch]:
@@ -223,10 +239,6 @@ def batches_of(sequences: Iterator[np.ndarray], size: int = 300_000) -> Iterator
         yield Batch(group)
 
 
-def windows(sequence: np.ndarray) -> list[np.ndarray]:
-    return [sequence[i : i + WINDOW] for i in range(0, len(sequence), WINDOW)]
-
-
 def model_from(counts: np.ndarray, frequency: np.ndarray) -> Markov:
     """The most likely model for expected counts; the classes' frequencies smooth the emissions."""
     k = counts.shape[1]
@@ -259,7 +271,7 @@ def train(encoded: DataFrame, lexicon: Lexicon) -> Markov:
 
     def expect(model: Markov):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sequences = (w for b in batches for c in b.column(0).to_pylist() for w in windows(np.frombuffer(c, np.uint16)))
+            sequences = (np.frombuffer(c, np.uint16) for b in batches for c in b.column(0).to_pylist())
             total = np.zeros((len(model.emit) + STATES + 1, STATES))
             for batch in batches_of(sequences):
                 total += batch.expected_counts(model)
