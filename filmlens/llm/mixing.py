@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlens.llm.grams import WIDTH, gram_counts, in_groups
-from filmlens.llm.tables import read, written
+from filmlens.llm.tables import read, unused, written
 
 # Neighbouring n-grams repeat each other's evidence, so a text counts as this many at most.
 EVIDENCE = 60
@@ -143,11 +143,14 @@ def mix_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def thin(docs: DataFrame, labelled: DataFrame, domain: str, flatten: float) -> DataFrame:
     """The rows of ``docs`` that a mix keeps when no document may be repeated.
 
-    Rates are scaled so that the highest is 1.  A row stays if a hash of its
-    id and text falls below its rate, so a rerun keeps the same rows.
+    A row stays if a hash of its id and text falls below its rate, so a rerun keeps the same rows.  Rows with a
+    rate of 1 or more always stay: a rare domain keeps what it has, and the others aren't thinned for its sake.
+    Each row has a rate of its own, with a missing or repeated id too; equal rows go or stay together.
     """
-    rated = written(mix(docs, labelled, domain, flatten=flatten))
-    highest = rated.agg(F.max("rate")).first()[0] or 1.0
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    dropped = rated.where(draw >= F.col("rate") / highest).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    row = unused(docs, "row")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()))
+    rates = mix(rows.select(F.col(row).alias("doc_id"), "text"), labelled, domain, flatten=flatten)
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
+    drawn = rows.select(row, draw.alias("draw"))
+    dropped = rates.select(F.col("doc_id").alias(row), "rate").join(drawn, row).where("draw >= rate").select(row)
+    return rows.join(dropped, row, "left_anti").select(docs.columns)

@@ -38,3 +38,11 @@ def written(df: DataFrame) -> DataFrame:
 def fold(key: str, folds: int) -> Column:
     """The fold of a row: the CRC-32 of its key as text, modulo ``folds`` (null keys: fold 0)."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
