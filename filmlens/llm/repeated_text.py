@@ -39,9 +39,9 @@ from filmlens.llm.tables import read, written
 
 LENGTH = 200
 GRAM = 32
-SORTED_WINDOWS = 4096  # different windows of an anchor that one task sorts
-BLOCK = 1 << 20
-PLACE_BITS = 22  # enough for a position in two blocks
+SORTED_WINDOWS = 2048  # different windows of an anchor that one task sorts
+BLOCK = 1 << 18  # bytes of text that a task works on at a time
+PLACE_BITS = 20  # enough for a position in two blocks and what overlaps
 FACTOR = 0x9E3779B97F4A7C15 | 5
 
 
@@ -134,28 +134,33 @@ def find_windows(rows: DataFrame, length: int) -> DataFrame:
 
 
 def cut_out(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The text of each wanted window; for those marked ``crowded``, a hash of each of its strings instead."""
+    """Add to each wanted window its ``part`` of the text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, windows in zip(*batch.columns):
-                row, data, found = row.as_py(), text.as_py().encode(), []
-                for w in windows.as_py():
-                    start, n, anchor = w["start"], w["n_starts"], w["anchor"]
-                    part = data[start : start + n - 1 + length]
-                    if w["crowded"]:
-                        at = np.arange(n)
-                        hashes = Substrings(np.frombuffer(part, np.uint8), 1).hash(at, at + length).view(np.int64)
-                        found += [(row, start + i, 1, anchor, h, None) for i, h in enumerate(hashes.tolist())]
-                    else:
-                        found.append((row, start, n, anchor, None, part))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
+            for row, text, windows in zip(*(batch.column(c) for c in ("row", "text", "windows"))):
+                data, found = text.as_py().encode(), [tuple(w.values()) for w in windows.as_py()]
+                parts = [data[start : start + n - 1 + length] for start, n, _ in found]
+                columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([pa.array([row.as_py()] * len(parts), pa.int64()), *columns, pa.array(parts, pa.binary())], names)
+
+    names = ["row", "start", "n_starts", "anchor", "part"]
+    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "n_starts", "anchor")).alias("windows"))
+    return rows.join(lists, "row").mapInArrow(cut, "row bigint, start bigint, n_starts int, anchor bigint, part binary")
 
-    names = ["row", "start", "n_starts", "anchor", "string", "part"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "n_starts", "anchor", "crowded")).alias("windows"))
-    schema = "row bigint, start bigint, n_starts int, anchor bigint, string bigint, part binary"
-    return rows.join(lists, "row").select("row", "text", "windows").mapInArrow(cut, schema)
+
+def single_strings(parts: DataFrame, length: int) -> DataFrame:
+    """``row``, ``start``, ``anchor`` and a hash of each single string of some windows."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, start, n, anchor, part in zip(*(c.to_pylist() for c in batch.columns)):
+                at = np.arange(n)
+                strings = Substrings(np.frombuffer(part, np.uint8), 1).hash(at, at + length).view(np.int64)
+                columns = [np.full(n, row), start + at, np.full(n, anchor), strings]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "anchor", "string"])
+
+    return parts.mapInArrow(split, "row bigint, start bigint, anchor bigint, string bigint")
 
 
 def previous_smaller(positions: np.ndarray) -> np.ndarray:
@@ -168,23 +173,35 @@ def previous_smaller(positions: np.ndarray) -> np.ndarray:
     return before
 
 
+def sorted_keys(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of keys of at most ``bits`` bits, and where a new key starts in it."""
+    place = len(keys).bit_length()
+    if bits + place <= 64:  # sorting numbers that hold their own index is several times faster
+        ordered = np.sort((keys << np.uint64(place)) | np.arange(len(keys), dtype=np.uint64))
+        order, ordered = (ordered & np.uint64((1 << place) - 1)).astype(np.int64), ordered >> np.uint64(place)
+    else:
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+    return order, np.r_[True, ordered[1:] != ordered[:-1]]
+
+
 def longest_previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each start the length of its longest match with an earlier start, up to ``length``, and that start's index.
 
     ``starts`` ascend, and ``length`` bytes follow each of them.
     """
 
-    def numbered(keys: np.ndarray) -> np.ndarray:
-        return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
-
     # Names of all substrings of 1, 2, 4, ... bytes, in their order.
-    names, width = np.r_[data, np.zeros(length, np.uint8)].astype(np.uint64), 1
+    names, width, bits = np.r_[data, np.zeros(length, np.uint8)].astype(np.uint64), 1, 8
     levels = [(width, names)]
     while width * 2 <= length:
-        names = numbered((names << np.uint64(32)) | np.r_[names[width:], np.zeros(width, np.uint64)])
-        width *= 2
+        names = (names << np.uint64(bits)) | np.r_[names[width:], np.zeros(width, np.uint64)]
+        width, bits = width * 2, bits * 2
+        if width > 2:  # names of two bytes are short enough as they are
+            order, new = sorted_keys(names, bits)
+            names[order], bits = new.cumsum() - 1, len(names).bit_length()
         levels.append((width, names))
-    order = np.argsort((names[starts] << np.uint64(32)) | names[starts + length - width], kind="stable")
+    order, _ = sorted_keys((names[starts] << np.uint64(bits)) | names[starts + length - width], 2 * bits)
 
     def shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         n = np.zeros(len(a), np.int64)
@@ -239,30 +256,40 @@ def sort_windows(parts: DataFrame, length: int, keep_first: bool) -> DataFrame:
         if rows:
             yield spans(rows)
 
-    ordered = parts.select("row", "start", "n_starts", "anchor", "part").repartition("anchor").sortWithinPartitions("anchor", "row", "start")
+    ordered = parts.repartition("anchor").sortWithinPartitions("anchor", "row", "start")
     return ordered.mapInArrow(sort, "row bigint, start bigint, end bigint")
 
 
 def find_repeats(rows: DataFrame, length: int = LENGTH, keep_first: bool = False, sorted_windows: int = SORTED_WINDOWS) -> DataFrame:
-    """``row``, ``start`` and ``end`` (in bytes) of repeated stretches of ``text``; they may overlap."""
+    """``row``, ``start`` and ``end`` (in bytes) of repeated stretches of ``text``; they may overlap.
+
+    All joins with ``rows`` take all of its columns, so that they share one shuffle of the texts.
+    """
     windows = written(find_windows(rows, length))
-    place = F.struct("row", "start", "n_starts")
-    distinct = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
+    if keep_first:
+        first = [F.min(F.struct("row", "start", "n_starts")).alias("first")]
+    else:  # any copy will do, and numbers aggregate without sorting
+        first = [F.min("row").alias("row"), F.min_by("start", "row").alias("start"), F.min("n_starts").alias("n_starts")]
+    distinct = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n"), *first)
+    if keep_first:
+        distinct = distinct.select("anchor", "window", "n", "first.*")
     anchors = distinct.groupBy("anchor").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).where("total > 1")
     known = written(distinct.join(anchors.select("anchor", "kinds"), "anchor"))
 
-    copies = windows.join(known.where("n > 1").select("anchor", "window", "first"), ["anchor", "window"])
+    several = known.where("n > 1")
     if keep_first:
-        copies = copies.where("row <> first.row or start <> first.start")
+        several = several.select("anchor", "window", F.struct("row", "start").alias("first"))
+        copies = windows.join(several, ["anchor", "window"]).where("row <> first.row or start <> first.start")
+    else:
+        copies = windows.join(several, ["anchor", "window"], "left_semi")
     end = F.col("start") + F.col("n_starts") - 1 + length
     found = copies.select("row", "start", end.alias("end"))
 
-    unlike = known.where("kinds > 1").select("first.*", "anchor", (F.col("kinds") > sorted_windows).alias("crowded"))
-    parts = written(cut_out(rows, unlike, length))
-    found = found.unionByName(sort_windows(parts.where("part is not null"), length, keep_first))
-    strings = parts.where("part is null").select("row", "start", "anchor", "string")
-    counted = strings.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start")).alias("first"))
-    strings = strings.join(counted.where("n > 1"), ["anchor", "string"])
+    unlike = known.where("kinds > 1")
+    found = found.unionByName(sort_windows(cut_out(rows, unlike.where(F.col("kinds") <= sorted_windows), length), length, keep_first))
+    strings = single_strings(cut_out(rows, unlike.where(F.col("kinds") > sorted_windows), length), length)
+    several = strings.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start")).alias("first")).where("n > 1")
+    strings = strings.join(several, ["anchor", "string"])
     if keep_first:
         strings = strings.where("row <> first.row or start <> first.start")
     return found.unionByName(strings.select("row", "start", (F.col("start") + length).alias("end")))
@@ -273,15 +300,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
 
     ``length`` must be more than 32.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     if keep_first:
         rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows = written(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = written(rows.withColumn("row", F.monotonically_increasing_id())).where("row is not null")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed, kept = (x.as_py().encode() for x in batch.column(1)), [], []
-            for text, found in zip(texts, batch.column(2)):
+            sizes, removed, kept = [], [], []
+            for text, found in zip((x.as_py().encode() for x in batch.column("text")), batch.column("found")):
                 merged: list[list[int]] = []
                 for span in sorted((s["start"], s["end"]) for s in found.as_py() or []):
                     if merged and span[0] <= merged[-1][1]:
@@ -289,16 +316,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
                     else:
                         merged.append(list(span))
                 edges = [0, *(x for span in merged for x in span), len(text)]
+                sizes.append(len(text))
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in merged])
             spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), spans, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), spans, pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
     found = find_repeats(rows, length, keep_first, sorted_windows)
     found = found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
-    joined = rows.join(found, "row", "left").select(F.col("doc_id").cast("bigint"), "text", "found", n_bytes)
-    return joined.mapInArrow(remove, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
+    return rows.join(found, "row", "left").mapInArrow(remove, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
 
 
 def strip_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
