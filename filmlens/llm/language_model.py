@@ -45,7 +45,7 @@ ENDINGS = 1024
 WINDOW = 1024
 START_WINDOWS = 2000  # about
 START_ROUNDS = 20
-STEPS_HELD = 4096  # words of each text whose states are in memory at a time
+STEPS_HELD = 1024  # words of each text whose states are in memory at a time
 END = b""  # no word is empty
 COUNTED_AT_ONCE = 500_000
 
@@ -200,43 +200,53 @@ class Batch:
             state /= state.sum(axis=1)[:, None]
             if (t + 1) % held == 0:
                 entering.append(state)
-        emitted, moves = np.zeros((k, len(model.emit))), np.zeros((k, k))
+        emitted, moves, back = np.zeros((k, len(model.emit))), np.zeros((k, k)), np.ascontiguousarray(model.move.T)
         backward = np.ones((len(self.lengths), k), np.float32)
         for stretch in range(len(entering) - 1, -1, -1):
             running = self.running[stretch * held : (stretch + 1) * held]
             at = np.r_[0, np.cumsum(running)]
-            forward = np.empty((at[-1], k), np.float32)
-            scales = np.empty(at[-1], np.float32)
             seen = np.concatenate([self.flat[self.starts[:n] + stretch * held + t] for t, n in enumerate(running)])
-            before = [entering[stretch], *(forward[at[t] : at[t + 1]] for t in range(len(running) - 1))]
+            ahead, forward, scales = model.emit[seen], np.empty((at[-1], k), np.float32), np.empty((at[-1], 1), np.float32)
+            state = entering[stretch]
             for t, n in enumerate(running):
                 own = slice(at[t], at[t + 1])
-                state = (before[t][:n] @ model.move if stretch or t else before[t]) * model.emit[seen[own]]
-                scales[own] = scale = state.sum(axis=1)
-                forward[own] = state / scale[:, None]
+                state = (state[:n] @ model.move if stretch or t else state) * ahead[own]
+                scales[own] = scale = state.sum(axis=1, keepdims=True)
+                state /= scale
+                forward[own] = state
+            ahead /= scales
+            behind = np.empty_like(forward)
             for t in range(len(running) - 1, -1, -1):
                 n, own = running[t], slice(at[t], at[t + 1])
-                ahead = backward[:n] * model.emit[seen[own]] / scales[own, None]
-                forward[own] *= backward[:n]
+                behind[own] = backward[:n]
+                ahead[own] *= backward[:n]
                 if stretch or t:
-                    moves += before[t][:n].T @ ahead
-                    backward[:n] = ahead @ model.move.T
+                    backward[:n] = ahead[own] @ back
+            # Every word but a text's first: its place is that of the word before, a step earlier.
+            earlier = np.arange(at[1], at[-1]) - np.repeat(running[:-1], running[1:])
+            moves += forward[earlier].T @ ahead[at[1] :]
+            if stretch:
+                moves += entering[stretch][: running[0]].T @ ahead[: at[1]]
+            forward *= behind
             emitted += [np.bincount(seen, forward[:, s], minlength=len(model.emit)) for s in range(k)]
         return np.vstack([emitted.T, moves * model.move, forward[: len(self.lengths)].sum(axis=0)])
 
 
-def batches_of(sequences: Iterator[np.ndarray], size: int = 300_000) -> Iterator[Batch]:
-    """Batches of sequences with about ``size`` tokens each."""
-    group: list[np.ndarray] = []
-    waiting = 0
+def batches_of(sequences: Iterator[np.ndarray], size: int = 300_000, long_size: int = 1_200_000) -> Iterator[Batch]:
+    """Batches with about ``size`` tokens each, or ``long_size`` for sequences beyond ``STEPS_HELD`` tokens.
+
+    A batch takes as many steps as its longest sequence, so long ones share the steps of few batches.
+    """
+    groups: dict[bool, list[np.ndarray]] = {False: [], True: []}
+    waiting = {False: 0, True: 0}
     for sequence in sequences:
-        group.append(sequence)
-        waiting += len(sequence)
-        if waiting >= size:
-            yield Batch(group)
-            group, waiting = [], 0
-    if group:
-        yield Batch(group)
+        long = len(sequence) > STEPS_HELD
+        groups[long].append(sequence)
+        waiting[long] += len(sequence)
+        if waiting[long] >= (long_size if long else size):
+            yield Batch(groups[long])
+            groups[long], waiting[long] = [], 0
+    yield from (Batch(group) for group in groups.values() if group)
 
 
 def model_from(counts: np.ndarray, frequency: np.ndarray) -> Markov:

@@ -205,7 +205,7 @@ def test_forward_and_backward_match_all_paths():
                 if t:
                     expected[4 + path[t - 1], state] += chance / total
     assert batch.log_likelihood(model) == pytest.approx(logs, abs=1e-4)
-    for held in (4096, 1, 2, 3):  # steps in memory at a time make no difference
+    for held in (1024, 1, 2, 3):  # steps in memory at a time make no difference
         assert batch.expected_counts(model, held) == pytest.approx(expected, abs=1e-3)
 
 
