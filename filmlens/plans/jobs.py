@@ -23,6 +23,7 @@ from filmlens.operators import (
     changes,
     collaborations,
     graph,
+    history,
     keywords,
     learning,
     publishing,
@@ -604,6 +605,33 @@ def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.similar_films(films(spark, tables_dir))
 
 
+def box_office_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.box_office_rollup(films(spark, tables_dir))
+
+
+# Votes over time
+
+
+def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rating_history(read_votes(spark, tables_dir))
+
+
+def erase_closed_accounts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the votes without the users of closed accounts and return what was written."""
+    cleaned = history.without_closed_accounts(read_votes(spark, tables_dir), read_users(spark, tables_dir))
+    path = output_path(spark, "erase_closed_accounts", output_dir)
+    sinks.write_parquet(cleaned, path, mode="overwrite")
+    return spark.read.schema(cleaned.schema).parquet(path)
+
+
+def active_voters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one sketch of voters per day, and answer the ranges of days from what is stored."""
+    sketches = history.daily_voter_sketches(read_votes(spark, tables_dir))
+    path = output_path(spark, "daily_voter_sketches", output_dir)
+    sinks.write_parquet(sketches, path, mode="overwrite")
+    return history.active_voters(spark.read.schema(sketches.schema).parquet(path))
+
+
 # Graphs
 
 
