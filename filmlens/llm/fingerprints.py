@@ -7,13 +7,13 @@ subset's terms in a document are sorted and hashed.  An edit changes the
 hashes of the subsets it touches only, so the share of equal hashes tells how
 alike two documents are.
 
-Subsets come in nested sizes, each a quarter of the one before.  A document
-uses two neighbouring sizes that leave it with few terms per subset, so long
-and short documents survive edits equally well.
+The longer a text is, the more subsets the lexicon is cut into, so that every
+lexicon term counts and a subset still holds only a few terms of the text.
+Each text also has the hashes for four times as many subsets, for comparison
+with texts that are a little longer.
 
-Everything is built-in functions.  The lexicon is broadcast: documents with d
-distinct terms on average have at most d / ``RAREST`` terms this frequent, no
-matter how many documents there are.
+Everything is built-in functions.  A lexicon of up to ``BROADCAST_TERMS``
+terms is broadcast; a larger one is joined by a shuffle.
 
 Null text is empty text.  Rows with one ``doc_id`` count as one document with
 the longest (then greatest) of their texts; rows without a ``doc_id`` are left
@@ -32,8 +32,8 @@ from filmlens.operators.ordering import number_in_order
 
 RAREST = 1 / 1000
 COMMONEST = 1 / 4
-SUBSETS = 16
-FEWEST_TERMS = 16  # distinct terms of a text per subset size, before the lexicon is applied
+FEWEST_TERMS = 16  # the smallest number of subsets; a text has one to four distinct terms per subset, or fewer if short
+BROADCAST_TERMS = 4_000_000  # eight bytes each
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # every ASCII character but letters and digits
 
 
@@ -48,11 +48,21 @@ def lexicon(docs: DataFrame) -> DataFrame:
     return terms.groupBy("term").count().where(F.col("count").between(max(2, RAREST * total), COMMONEST * total)).select("term")
 
 
+def _subset_hashes(bits: str) -> Column:
+    """One 24-bit hash per subset that has terms in the sorted hashes ``_own``; a subset is the terms that share their first ``bits`` bits."""
+    subset = f"shiftright({{}}, 64 - ({bits}))"
+    first = f"not ({subset.format('t')} <=> {subset.format('get(_own, i - 1)')})"
+    starts = f"filter(transform(_own, (t, i) -> if({first}, i + 1, null)), i -> i is not null)"
+    part = "slice(_own, s, coalesce(get(starts, j + 1), size(_own) + 1) - s)"
+    # The outer array gives the starts a name, so that they are found once and not once per subset.
+    return F.expr(f"transform(array({starts}), starts -> transform(starts, (s, j) -> cast(xxhash64({part}) & 16777215 as int)))[0]")
+
+
 def fingerprint(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys``, ``level`` and ``hashes`` for every row of ``texts`` (``keys``, ``text``).
+    """``keys``, ``level``, ``hashes`` and ``fine`` for every row of ``texts`` (``keys``, ``text``).
 
-    ``hashes`` has one number per subset, first of size ``level``, then of the
-    next smaller one; null where the text has no term of the subset.
+    At ``level`` n the lexicon is cut into 16 x 4^n subsets.  ``hashes`` has
+    one number per subset with terms in the text, ``fine`` those of the next level.
     """
     words = texts.withColumn("_terms", _terms("text"))
     words = words.withColumn(
@@ -60,41 +70,32 @@ def fingerprint(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFram
     )
     words = words.select(*keys, "level", F.explode_outer("_terms").alias("_term"))
     words = words.withColumn("_term", F.when(F.col("_term").isNotNull(), F.xxhash64("_term")))
-    # Only terms of the text's larger subset size matter.  One row without a term keeps texts that lose all of theirs.
-    chosen = F.col("_term").bitwiseAND(F.expr("shiftleft(1L, 2 * level) - 1")) == 0
-    words = words.where(chosen | F.col("_term").isNull())
-    known = words.join(F.broadcast(terms.withColumnRenamed("term", "_known")), F.col("_term") == F.col("_known"), "left")
+    terms = terms.withColumnRenamed("term", "_known")
+    terms = F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+    known = words.join(terms, F.col("_term") == F.col("_known"), "left")
     grouped = known.groupBy(*keys, "level").agg(F.sort_array(F.collect_list("_known")).alias("_own"))
-    hashes = F.expr(
-        f"""transform(sequence(0, {2 * SUBSETS - 1}), c -> nullif(xxhash64(filter(_own, t ->
-            (shiftrightunsigned(t, 40) & {SUBSETS - 1}) = c % {SUBSETS}
-            and (c < {SUBSETS} or (t & (shiftleft(4L, 2 * level) - 1)) = 0))), xxhash64(cast(array() as array<bigint>))))"""
-    )
-    return grouped.select(*keys, "level", F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0xFFFF)).cast("int")).alias("hashes"))
+    return grouped.select(*keys, "level", _subset_hashes("4 + 2 * level").alias("hashes"), _subset_hashes("6 + 2 * level").alias("fine"))
 
 
 def likeness(one: str, other: str) -> Column:
-    """The share of equal hashes, over subsets that either document has terms in (0 to 1).
+    """The share of subsets with equal hashes, among those that the two documents have terms in (0 to 1).
 
-    ``one`` and ``other`` are structs of ``level``, ``hashes`` and ``whole``.
+    ``one`` and ``other`` are structs of ``level``, ``hashes``, ``fine`` and
+    ``whole``.  Texts more than one level apart differ too much in length to be alike.
     """
     shift = F.col(f"{other}.level") - F.col(f"{one}.level")
-    first = F.slice(f"{one}.hashes", F.when(shift == 1, SUBSETS + 1).otherwise(1), F.when(shift == 0, 2 * SUBSETS).otherwise(SUBSETS))
-    second = F.slice(f"{other}.hashes", F.when(shift == -1, SUBSETS + 1).otherwise(1), F.when(shift == 0, 2 * SUBSETS).otherwise(SUBSETS))
-    pairs = F.arrays_zip(first.alias("a"), second.alias("b"))
-    equal = F.size(F.filter(pairs, lambda p: p["a"] == p["b"]))
-    either = F.size(F.filter(pairs, lambda p: p["a"].isNotNull() | p["b"].isNotNull()))
-    near = F.when((F.abs(shift) <= 1) & (either > 0), equal / either).otherwise(0.0)
-    return F.when(F.col(f"{one}.whole") == F.col(f"{other}.whole"), 1.0).otherwise(near)
+    first = F.when(shift == 1, F.col(f"{one}.fine")).otherwise(F.col(f"{one}.hashes"))
+    second = F.when(shift == -1, F.col(f"{other}.fine")).otherwise(F.col(f"{other}.hashes"))
+    subsets = F.size(first) + F.size(second)
+    near = F.when((F.abs(shift) <= 1) & (subsets > 0), 2 * F.size(F.array_intersect(first, second)) / subsets).otherwise(0.0)
+    return F.when(F.col(f"{one}.whole") == F.col(f"{other}.whole"), 1.0).otherwise(F.least(near, F.lit(1.0)))
 
 
 def _printed(name: str) -> Column:
-    """A fingerprint as text: the level and four hex digits per subset, or the text's own hash."""
-    digits = F.array_join(
-        F.transform(f"{name}.hashes", lambda h: F.coalesce(F.lower(F.lpad(F.hex(h.cast("bigint")), 4, "0")), F.lit("-"))), ""
-    )
-    none = F.size(F.array_compact(f"{name}.hashes")) == 0
-    return F.when(none, F.concat(F.lit("="), F.hex(f"{name}.whole"))).otherwise(F.concat_ws(":", f"{name}.level", digits))
+    """A fingerprint as text: the level and six hex digits per hash, or the text's own hash."""
+    digits = [F.array_join(F.transform(f"{name}.{part}", lambda h: F.lpad(F.hex(h), 6, "0")), "") for part in ("hashes", "fine")]
+    none = F.size(f"{name}.hashes") == 0
+    return F.when(none, F.concat(F.lit("="), F.hex(f"{name}.whole"))).otherwise(F.lower(F.concat_ws(":", f"{name}.level", *digits)))
 
 
 def edited(docs: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def edited(docs: DataFrame) -> DataFrame:
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and its edited text, and compare it with that text and the next document."""
-    terms = lexicon(docs.select("text"))
+    terms = written(lexicon(docs.select("text")))
     both = edited(docs).select(
         "doc_id",
         "next_id",
@@ -132,7 +133,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     both = both.select("doc_id", "next_id", "n_chars", "edited_sha256", "_v.kind", "_v.text", F.xxhash64("_v.text").alias("whole"))
     keys = ["doc_id", "next_id", "n_chars", "edited_sha256", "kind", "whole"]
     made = fingerprint(both, terms, keys)
-    version = lambda k: F.max(F.when(F.col("kind") == k, F.struct("level", "hashes", "whole")))
+    version = lambda k: F.max(F.when(F.col("kind") == k, F.struct("level", "hashes", "fine", "whole")))
     found = written(
         made.groupBy("doc_id").agg(
             F.first("next_id").alias("next_id"),

@@ -159,6 +159,19 @@ def test_fingerprints(spark):
     assert fingerprints.compare_with_edits(docs.where("false")).count() == 0
 
 
+def test_every_term_of_a_long_text_counts(spark):
+    """One changed word anywhere in a long text changes its fingerprint, and hardly its likeness."""
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(words)] + [" ".join(words[:at] + [f"w{at + 1}"] + words[at + 1 :]) for at in (0, 777, 1500, 2998)]
+    docs = _docs(spark, texts + ["other words"] * 20)  # so that the long texts' words are neither rare nor common
+    terms = fingerprints.lexicon(docs)
+    made = fingerprints.fingerprint(docs.where("doc_id < 5"), terms, ["doc_id"]).withColumn("whole", F.col("doc_id"))
+    own = made.where("doc_id = 0").select(F.struct("level", "hashes", "fine", "whole").alias("a"))
+    found = own.join(made.where("doc_id > 0").select(F.struct("level", "hashes", "fine", "whole").alias("b")))
+    got = found.select(fingerprints.likeness("a", "b").alias("x")).collect()
+    assert len(got) == 4 and all(0.99 < r["x"] < 1 for r in got)
+
+
 def test_unigram_scores_and_totals(spark):
     docs = _docs(spark).withColumn("held_out", F.col("doc_id") == 7)
     got = {r["doc_id"]: r for r in language_model.score_texts(docs).collect()}
