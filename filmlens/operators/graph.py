@@ -6,7 +6,7 @@ the square of the largest cast.  The jobs here never do: they work on the
 bipartite person-film membership table, where a co-star step is person ->
 film -> person and every aggregate has a map-side partial step.
 
-* connected components: minimum-label propagation through films;
+* connected components: smallest ids spread through films, and paths to them are halved;
 * distances: breadth-first search, one film hop per round;
 * PageRank: the weight of a link (films shared) factors through films, so
   each round pushes rank person -> film -> person.
@@ -59,23 +59,36 @@ def _cut(df: DataFrame) -> DataFrame:
 def connected_components(membership: DataFrame) -> DataFrame:
     """(person_id, component): the smallest person id of each co-star component.
 
-    Each round a film takes the smallest label of its cast and each person
-    the smallest label of its films, until no label changes.
+    Every person points to a smaller id of its component, or to itself.  Each
+    round a film offers the smallest pointer of its cast to the cast and to
+    those they point to, and then everyone follows the pointer of whom they
+    point to.  Paths halve in this way, so a chain of n films settles in about
+    log n rounds.
     """
     membership = _cut(membership)
     labels = _cut(membership.select("person_id").distinct().withColumn("component", F.col("person_id")))
     while True:
-        film_labels = membership.join(labels, "person_id").groupBy("film_id").agg(F.min("component").alias("fl"))
-        offered = membership.join(film_labels, "film_id").groupBy("person_id").agg(F.min("fl").alias("offer"))
-        updated = labels.join(offered, "person_id", "left").select(
-            "person_id",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.coalesce("offer", "component") < F.col("component")).alias("_moved"),
+        cast = membership.join(labels, "person_id")
+        smallest = cast.groupBy("film_id").agg(F.min("component").alias("offer"))
+        # Only pointers that get smaller are sent on.
+        offers = (
+            cast.join(smallest, "film_id")
+            .where(F.col("offer") < F.col("component"))
+            .select(F.explode(F.array("person_id", "component")).alias("person_id"), "offer")
+            .groupBy("person_id")
+            .agg(F.min("offer").alias("offer"))
         )
-        updated = _cut(updated)
-        settled = updated.where("_moved").isEmpty()
+        moved = labels.join(offers, "person_id", "left").select(
+            "person_id", F.least("component", "offer").alias("component"), F.col("offer").isNotNull().alias("_moved")
+        )
+        # Whoever points to itself has nothing to pass on, which leaves out the busiest targets.
+        passed = moved.where(F.col("component") < F.col("person_id")).select(
+            F.col("person_id").alias("component"), F.col("component").alias("next")
+        )
+        followed = moved.join(passed, "component", "left")
+        updated = _cut(followed.select("person_id", F.coalesce("next", "component").alias("component"), "_moved"))
         labels = updated.drop("_moved")
-        if settled:
+        if updated.where("_moved").isEmpty():
             return labels
 
 

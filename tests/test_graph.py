@@ -10,6 +10,7 @@ import pytest
 
 from conftest import data_dir
 from filmlens.operators import graph
+from filmlens.operators.lineage import cut_lineage
 from filmlens.plans import jobs
 
 
@@ -62,6 +63,15 @@ def test_components_match_union_find(membership, casts):
     assert got == expected
 
 
+def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    n = 10_000
+    chain = [(film, film + i) for film in range(n - 1) for i in (0, 1)]
+    cuts = []
+    monkeypatch.setattr(graph, "_cut", lambda df: cuts.append(1) or cut_lineage(df))
+    found = graph.connected_components(spark.createDataFrame(chain, "film_id long, person_id long"))
+    assert found.count() == n and found.where("component <> 0").isEmpty()
+    assert len(cuts) < 30
+
 def test_distances_match_breadth_first_search(membership, casts):
     people, weights = _neighbours(casts)
     adjacency = collections.defaultdict(set)
