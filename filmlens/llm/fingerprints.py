@@ -59,22 +59,29 @@ def _subset_hashes(bits: str) -> Column:
 
 
 def fingerprint(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys``, ``level``, ``hashes`` and ``fine`` for every row of ``texts`` (``keys``, ``text``).
+    """``level``, ``hashes`` and ``fine`` for every row of ``texts``, with its other columns but ``text``.
 
-    At ``level`` n the lexicon is cut into 16 x 4^n subsets.  ``hashes`` has
+    ``keys`` tell the rows apart.  At ``level`` n the lexicon is cut into 16 x 4^n subsets.  ``hashes`` has
     one number per subset with terms in the text, ``fine`` those of the next level.
     """
     words = texts.withColumn("_terms", _terms("text"))
     words = words.withColumn(
         "level", F.greatest(F.lit(0), F.floor(F.log(4.0, F.greatest(F.size("_terms"), F.lit(1)) / FEWEST_TERMS))).cast("int")
     )
-    words = words.select(*keys, "level", F.explode_outer("_terms").alias("_term"))
-    words = words.withColumn("_term", F.when(F.col("_term").isNotNull(), F.xxhash64("_term")))
+    others = [c for c in words.columns if c not in (*keys, "text", "_terms")]
+    # Only a text's first term carries the other columns, so that sorting the terms by text takes little room.
+    words = words.select(*keys, *others, F.posexplode_outer("_terms").alias("_at", "_term")).select(
+        *keys,
+        F.when(F.coalesce("_at", F.lit(0)) == 0, F.struct(*others)).alias("_others"),
+        F.when(F.col("_term").isNotNull(), F.xxhash64("_term")).alias("_term"),
+    )
     terms = terms.withColumnRenamed("term", "_known")
     terms = F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
     known = words.join(terms, F.col("_term") == F.col("_known"), "left")
-    grouped = known.groupBy(*keys, "level").agg(F.sort_array(F.collect_list("_known")).alias("_own"))
-    return grouped.select(*keys, "level", _subset_hashes("4 + 2 * level").alias("hashes"), _subset_hashes("6 + 2 * level").alias("fine"))
+    known = known.where(F.col("_known").isNotNull() | F.col("_others").isNotNull())
+    grouped = known.groupBy(*keys).agg(F.max("_others").alias("_others"), F.sort_array(F.collect_list("_known")).alias("_own"))
+    grouped = grouped.select(*keys, "_others.*", "_own")
+    return grouped.select(*keys, *others, _subset_hashes("4 + 2 * level").alias("hashes"), _subset_hashes("6 + 2 * level").alias("fine"))
 
 
 def likeness(one: str, other: str) -> Column:
@@ -131,8 +138,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         F.explode(F.array(F.struct(F.lit(0).alias("kind"), "text"), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")))).alias("_v"),
     )
     both = both.select("doc_id", "next_id", "n_chars", "edited_sha256", "_v.kind", "_v.text", F.xxhash64("_v.text").alias("whole"))
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256", "kind", "whole"]
-    made = fingerprint(both, terms, keys)
+    made = fingerprint(both, terms, ["doc_id", "kind"])
     version = lambda k: F.max(F.when(F.col("kind") == k, F.struct("level", "hashes", "fine", "whole")))
     found = written(
         made.groupBy("doc_id").agg(
