@@ -154,3 +154,11 @@ def test_communities_settle(spark):
                 if a == name:
                     near[found[b]] += w
             assert found[name] == min(near, key=lambda c: (-near[c], c))
+
+
+def test_communities_gather_no_table_on_the_driver(spark):
+    counts = [(f"d{i % 7}", f"a{i}", 1 + i % 3) for i in range(60)]
+    edges = graph.weighted_edges(spark.createDataFrame(counts, "director_name string, actor_name string, counts long"))
+    found = graph.label_propagation(edges)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
