@@ -58,10 +58,19 @@ def test_stream_hourly_votes_counts_within_bounds(spark, tmp_path):
 
 @pytest.mark.parametrize("newest_first", [False, True])
 @pytest.mark.parametrize("name", ["stream_vote_totals", "stream_late_votes", "stream_daily_voters"])
-def test_folders_of_files_in_any_order(spark, name, newest_first, tmp_path):
+def test_folders_of_files_in_any_order(spark, name, newest_first, tmp_path, monkeypatch):
     """A table stored as part files, read one file a batch, gives the batch answer."""
     votes = spark.read.parquet(f"{data_dir('odd')}/votes.parquet")
     order = F.col("ingested_at").desc() if newest_first else F.col("ingested_at")
     votes.repartitionByRange(3, order).write.parquet(str(tmp_path / "in" / "votes.parquet"))
+    monkeypatch.setattr(jobs, "BATCH_BYTES", "1")
     got = getattr(jobs, name)(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert normalised(got.collect()) == normalised(getattr(jobs, name)(spark, data_dir("odd"), str(tmp_path / "one")).collect())
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    votes = spark.read.parquet(f"{data_dir('odd')}/votes.parquet")
+    votes.repartition(6).write.parquet(str(tmp_path / "in" / "votes.parquet"))
+    jobs.stream_late_votes(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    batches = list((tmp_path / "out" / "_checkpoints" / "stream_late_votes").glob("*/sources/0/[0-9]*"))
+    assert len(batches) == 1
