@@ -74,3 +74,18 @@ def test_small_files_share_a_batch(spark, tmp_path):
     jobs.stream_late_votes(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     batches = list((tmp_path / "out" / "_checkpoints" / "stream_late_votes").glob("*/sources/0/[0-9]*"))
     assert len(batches) == 1
+
+
+def test_a_batch_runs_its_plan_once(spark, tmp_path):
+    """However often a job reads a micro-batch, the stream's own work is done once."""
+    spark.createDataFrame([(1,), (2,)], "n int").coalesce(1).write.parquet(str(tmp_path / "in"))
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def count(n):
+        seen.add(1)
+        return n
+
+    rows = spark.readStream.schema("n int").parquet(str(tmp_path / "in")).select(count("n").alias("n"))
+    jobs._run(rows, "append", str(tmp_path / "state"), lambda batch, epoch: [batch.count(), batch.collect(), batch.collect()])
+    assert seen.value == 2
