@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from filmlens.llm import byte_pairs, jaccard_join, mixing, quality_classifier, quality_rules
 from filmlens.llm.tables import read, unused, written
 
-# Languages keep their shares of tokens to this power: rare ones gain a little.
-FLATTEN = 0.95
+# Languages' target shares of tokens are their present shares to this power (1: unchanged, 0: equal).
+FLATTEN = 0.5
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

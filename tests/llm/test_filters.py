@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from filmlens.llm import languages, mixing, quality_classifier, quality_rules
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, kept string"
@@ -164,3 +165,10 @@ def test_thinning_judges_rows_and_spares_rare_domains(spark):
     assert kept["ru"] == 1 and kept["de"] == 60 and 100 < kept["en"] < 260
     assert 0 < left.where("doc_id is null").count() < 200  # some rows without an id went, not all
     assert sorted(left.collect(), key=str) == sorted(mixing.thin(docs, docs, "lang", 0.5).collect(), key=str)
+
+
+def test_pipeline_moves_languages_towards_equal_shares(spark):
+    rows = [(i, _text(ENGLISH, 80, i), "en") for i in range(300)] + [(1000 + i, _text(GERMAN, 80, 1000 + i), "de") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["lang"]: r["count"] for r in corpus_pipeline.mix_languages(spark, docs, "").groupBy("lang").count().collect()}
+    assert kept["de"] == 60 and 200 < kept["en"] < 270
