@@ -8,6 +8,7 @@ counts only when its rating is non-NULL (NULL withdraws the vote).
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -126,8 +127,14 @@ def vote_source_mix(votes: DataFrame) -> DataFrame:
 
 
 def approx_distinct_voters(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct voters per film, withdrawals included."""
-    return votes.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("voters"))
+    """HyperLogLog estimate of distinct voters per film, withdrawals included.
+
+    ``rsd`` is the relative standard deviation of an estimate.  The sketch of
+    a film with few voters is small, and a task holds few sketches at a time,
+    so its memory doesn't grow with the number of films.
+    """
+    bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    return votes.groupBy("movie_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).alias("voters"))
 
 
 def approx_rating_quantiles(votes: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -121,6 +121,12 @@ def test_approx_distinct_voters_within_bounds(spark, tables):
         assert abs(got[k] - n) <= (2 if n < 40 else 0.05 * n)
 
 
+def test_a_task_holds_few_voter_sketches(spark):
+    """This kind of aggregate sorts the votes once a task has many films; a plain one keeps full-size sketches of all."""
+    estimates = jobs.approx_distinct_voters(spark, data_dir("odd"))
+    assert "ObjectHashAggregate" in estimates._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approx_keywords_by_year_within_bounds(spark, films):
     exact = collections.defaultdict(set)
     count = collections.Counter()
