@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from filmlens.functions.porter import porter_stem
 from filmlens.operators.ordering import number_in_order
-from filmlens.operators.votes import counting_votes
+from filmlens.operators.votes import approx_distinct_voters, counting_votes
 from filmlens.plans import jobs
 
 WORD = re.compile(r"[\w']+")
@@ -123,7 +123,8 @@ def test_approx_distinct_voters_within_bounds(spark, tables):
 
 def test_a_task_holds_few_voter_sketches(spark):
     """This kind of aggregate sorts the votes once a task has many films; a plain one keeps full-size sketches of all."""
-    estimates = jobs.approx_distinct_voters(spark, data_dir("odd"))
+    estimates = approx_distinct_voters(spark.range(60).selectExpr("id % 20 movie_id", "id user_id"))
+    assert {row.voters for row in estimates.collect()} == {3}
     assert "ObjectHashAggregate" in estimates._jdf.queryExecution().executedPlan().toString()
 
 
