@@ -69,9 +69,10 @@ def test_folders_of_files_in_any_order(spark, name, newest_first, tmp_path, monk
 
 
 def test_small_files_share_a_batch(spark, tmp_path):
-    votes = spark.read.parquet(f"{data_dir('odd')}/votes.parquet")
+    times = ["timestamp'2024-01-01' voted_at", "timestamp'2024-01-03' ingested_at"]
+    votes = spark.range(60).selectExpr("id vote_id", "id user_id", "id movie_id", "5D rating", *times, "'web' source")
     votes.repartition(6).write.parquet(str(tmp_path / "in" / "votes.parquet"))
-    jobs.stream_late_votes(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert jobs.stream_late_votes(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 60
     batches = list((tmp_path / "out" / "_checkpoints" / "stream_late_votes").glob("*/sources/0/[0-9]*"))
     assert len(batches) == 1
 
