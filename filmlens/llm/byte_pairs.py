@@ -1,6 +1,9 @@
 """Byte-level BPE encoding and decoding.
 
-A pre-token's bytes form a linked list.  Each neighbouring pair that the
+Most pre-tokens are a few bytes long.  They are merged side by side: each round
+merges the pair of the lowest rank in every one of them.
+
+A long pre-token's bytes form a linked list.  Each neighbouring pair that the
 vocabulary can merge waits in the bucket of its rank, and a two-level bitmap
 of the non-empty buckets gives the next rank by find-first-set.  Entries
 whose pair has changed since are skipped.  A pre-token of n bytes thus takes
@@ -19,6 +22,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,8 @@ from filmlens.llm.tables import read
 
 TEXTS_AT_ONCE = 256
 LEAF_BITS = 8
+SHORT = 64  # bytes; longer pre-tokens are merged one by one
+NEVER = np.iinfo(np.int64).max
 
 
 class RankQueue:
@@ -82,9 +88,19 @@ class Vocabulary:
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
-        merging = set(b"".join([t for t in self.ranks if len(t) > 1]))
-        # A byte that no merge touches keeps pre-tokens apart when many are merged in one list.
-        self.wall = next((bytes([b]) for b in range(255, -1, -1) if b not in merging), None)
+        # For merging side by side: ids of single bytes and of their absence, and the pairs that form a token.
+        size = len(self.tokens)
+        ids = {bytes([b]): size + b for b in range(256)} | self.ranks
+        self.symbols = np.array([ids[bytes([b])] for b in range(256)] + [size + 256])
+        self.base = size + 257
+        pairs = {
+            ids[token[:i]] * self.base + ids[token[i:]]: rank
+            for token, rank in self.ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ids and token[i:] in ids
+        }
+        self.pairs = np.array([*sorted(pairs), NEVER])
+        self.merged = np.array([*(pairs[p] for p in sorted(pairs)), 0])
         self.known: dict[str, bytes] = {}
 
     def merge(self, joined: bytes) -> list[bytes]:
@@ -125,26 +141,57 @@ class Vocabulary:
             i = after[i]
         return tokens
 
+    def merge_many(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each of many short byte strings."""
+        sizes = np.array([len(p) for p in pieces])
+        starts = sizes.cumsum() - sizes
+        n = int(sizes.sum())  # also the place of the neighbour that the first and the last byte of a string lack
+        symbols = np.append(self.symbols[np.frombuffer(b"".join(pieces), np.uint8)], self.symbols[-1])
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[starts + sizes - 1] = before[starts] = n
+
+        def waiting(left: np.ndarray) -> np.ndarray:
+            """The rank and place of the pairs that start at ``left``."""
+            pair = symbols[left] * self.base + symbols[after[left]]
+            found = np.searchsorted(self.pairs, pair)
+            return np.where(self.pairs[found] == pair, self.merged[found] * n + left, NEVER)
+
+        queue = waiting(np.arange(n))
+        kept = np.ones(n, bool)
+        while True:
+            lowest = np.minimum.reduceat(queue, starts)
+            lowest = lowest[lowest < NEVER]
+            if not len(lowest):
+                break
+            rank, left = np.divmod(lowest, n)
+            gone = after[left]
+            symbols[left], after[left] = rank, after[gone]
+            before[after[left]] = left
+            kept[gone], queue[gone] = False, NEVER
+            queue[left] = waiting(left)
+            left = before[left]
+            left = left[left < n]
+            queue[left] = waiting(left)
+        ids = symbols[:n][kept]
+        if len(ids) and ids.max() >= len(self.tokens):
+            raise KeyError("the vocabulary lacks a byte")
+        packed = ids.astype("<u4").tobytes()
+        ends = (4 * np.add.reduceat(kept, starts, dtype=np.int64).cumsum()).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
     def learn(self, pieces: set[str]) -> None:
-        """Encode pre-tokens that aren't remembered, all in one list."""
-        new = []
+        """Encode pre-tokens that aren't remembered."""
+        short: dict[str, bytes] = {}
         for piece in pieces.difference(self.known):
-            if (whole := self.packed.get(piece.encode())) is not None:
+            data = piece.encode()
+            if (whole := self.packed.get(data)) is not None:
                 self.known[piece] = whole
+            elif len(data) <= SHORT:
+                short[piece] = data
             else:
-                new.append(piece)
-        for group in [new] if self.wall else [[piece] for piece in new]:
-            ids: list[bytes] = []
-            at = 0
-            for token in self.merge((self.wall or b"").join([p.encode() for p in group])):
-                if token == self.wall:
-                    self.known[group[at]] = b"".join(ids)
-                    at += 1
-                    ids = []
-                else:
-                    ids.append(self.packed[token])
-            if group:
-                self.known[group[at]] = b"".join(ids)
+                self.known[piece] = b"".join([self.packed[t] for t in self.merge(data)])
+        if short:
+            self.known.update(zip(short, self.merge_many(list(short.values()))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""

@@ -52,7 +52,18 @@ def test_a_lower_rank_made_by_a_merge_comes_first():
     """With ab=1, cab=0 the text ababcab needs cab as soon as it can be made."""
     ranks = {b"ab": 5, b"cab": 4, b"abcab": 6} | {bytes([b]): 10 + b for b in range(256)}
     content = b"\n".join(byte_pairs.base64.b64encode(t) + b" " + str(r).encode() for t, r in ranks.items())
-    assert byte_pairs.Vocabulary(content).merge(b"ababcab") == [b"ab", b"abcab"]
+    vocabulary = byte_pairs.Vocabulary(content)
+    assert vocabulary.merge(b"ababcab") == [b"ab", b"abcab"]
+    assert vocabulary.merge_many([b"ababcab"]) == [struct.pack("<2I", 5, 6)]
+
+
+def test_short_strings_merged_side_by_side_match_single_merges():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        vocabulary = byte_pairs.Vocabulary(file.read())
+    random = np.random.default_rng(2)
+    strings = [bytes(random.choice(list(b" aeinorstth\xc3\xa9\x00\xff"), n).tolist()) for n in random.integers(1, 65, 500)]
+    expected = [b"".join(vocabulary.packed[t] for t in vocabulary.merge(s)) for s in strings]
+    assert vocabulary.merge_many(strings) == expected
 
 
 PAGE = """<!DOCTYPE html><html><head><title>t</title><script>var a="</p>";</script></head><body>
