@@ -32,7 +32,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlens.llm.tables import read, written
@@ -288,10 +288,12 @@ def find_repeats(rows: DataFrame, length: int = LENGTH, keep_first: bool = False
     unlike = known.where("kinds > 1")
     found = found.unionByName(sort_windows(cut_out(rows, unlike.where(F.col("kinds") <= sorted_windows), length), length, keep_first))
     strings = single_strings(cut_out(rows, unlike.where(F.col("kinds") > sorted_windows), length), length)
-    several = strings.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start")).alias("first")).where("n > 1")
-    strings = strings.join(several, ["anchor", "string"])
-    if keep_first:
-        strings = strings.where("row <> first.row or start <> first.start")
+    # Copies lie side by side in this order, so each string is compared with its neighbours only.
+    copies = Window.partitionBy("anchor", "string").orderBy("row", "start")
+    repeats = F.lag("row").over(copies).isNotNull()
+    if not keep_first:
+        repeats |= F.lead("row").over(copies).isNotNull()
+    strings = strings.withColumn("repeats", repeats).where("repeats")
     return found.unionByName(strings.select("row", "start", (F.col("start") + length).alias("end")))
 
 

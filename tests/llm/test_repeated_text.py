@@ -51,6 +51,13 @@ def test_repeats_match_a_dictionary_of_strings(spark, sorted_windows, length, ke
         assert all(a["end"] < b["start"] for a, b in zip(r["removed"], r["removed"][1:]))
 
 
+def test_single_strings_are_made_once(spark):
+    """There are up to 169 of them for each window, too many to make and shuffle for both sides of a join."""
+    rows = spark.createDataFrame([(i, t or "") for i, t in enumerate(_texts())], "row long, text string")
+    plan = repeated_text.find_repeats(rows, 60, sorted_windows=3)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow split(") == 1
+
+
 def test_rows_with_missing_and_repeated_ids(spark):
     text = _texts()[30]
     docs = spark.createDataFrame([(None, text), (None, text), (1, text), (1, "short")], "doc_id long, text string")
