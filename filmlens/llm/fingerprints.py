@@ -24,16 +24,19 @@ document by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlens.llm.tables import read, written
-from filmlens.operators.ordering import number_in_order
 
 RAREST = 1 / 1000
 COMMONEST = 1 / 4
 FEWEST_TERMS = 16  # the smallest number of subsets; a text has one to four distinct terms per subset, or fewer if short
 BROADCAST_TERMS = 4_000_000  # eight bytes each
+BLOCK_DOCUMENTS = 20_000  # neighbouring documents that one task holds at a time, in large tables
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # every ASCII character but letters and digits
 
 
@@ -105,52 +108,64 @@ def _printed(name: str) -> Column:
     return F.when(none, F.concat(F.lit("="), F.hex(f"{name}.whole"))).otherwise(F.lower(F.concat_ws(":", f"{name}.level", *digits)))
 
 
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """``block``, ``extra``, ``doc_id`` and ``text``: neighbours in the order of ``doc_id`` lie in one block, in one partition.
+
+    Each block also has the document that follows its last one, as an ``extra`` row.
+    """
+    rows = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    n = rows.count()
+    blocks = max(min(n // 100, 200), n // BLOCK_DOCUMENTS, 2)
+    cuts = rows.approxQuantile("doc_id", [i / blocks for i in range(1, blocks)], 1 / (4 * blocks)) or [0.0]
+    # Any cuts will do, as long as blocks follow each other in the order of the ids.
+    bounds = [-math.inf, *sorted(set(cuts)), math.inf]
+    rows = Bucketizer(splits=bounds, inputCol="doc_id", outputCol="block").transform(rows).withColumn("block", F.col("block").cast("int"))
+    firsts = rows.groupBy("block").agg(F.min("doc_id").alias("first"))
+    before = F.coalesce(F.lag("block").over(Window.orderBy("block")), F.max("block").over(Window.partitionBy()))
+    firsts = firsts.select("first", before.alias("before"))
+    own, again = F.struct("block", F.lit(False).alias("extra")), F.struct(F.col("before").alias("block"), F.lit(True).alias("extra"))
+    places = F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, again))
+    placed = rows.join(F.broadcast(firsts), F.col("doc_id") == F.col("first"), "left").select(F.explode(places).alias("p"), "doc_id", "text")
+    return placed.select("p.block", "p.extra", "doc_id", "text").repartition("block")
+
+
 def edited(docs: DataFrame) -> DataFrame:
-    """Every document with ``next_id`` and ``edited``: its text with the last quarter overwritten by the next one's start."""
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.where("doc_id is not null").select("doc_id", text.alias("text"))
-    order = number_in_order(rows.groupBy("doc_id").agg(F.max(F.length("text")).alias("n")), [F.col("doc_id")], "at", "bigint")
-    order = written(order)
-    last = order.agg(F.max("at")).first()[0] or 1
-    after = order.select(F.col("doc_id").alias("next_id"), F.when(F.col("at") == 1, last).otherwise(F.col("at") - 1).alias("at"))
-    follows = order.join(after, "at").select(F.col("doc_id").alias("for_id"), "next_id", F.expr("n div 4").alias("taken"))
-    one = rows.groupBy("doc_id").agg(F.max(F.struct(F.length("text").alias("n"), "text")).alias("own"))
-    starts = one.join(follows, F.col("doc_id") == F.col("next_id")).select(
-        "for_id", "next_id", "taken", F.expr("left(own.text, cast(taken as int))").alias("start")
-    )
-    return one.join(starts, F.col("doc_id") == F.col("for_id")).select(
-        "doc_id",
-        "next_id",
-        F.col("own.n").cast("bigint").alias("n_chars"),
-        F.col("own.text").alias("text"),
-        F.concat(F.expr("left(own.text, cast(own.n - taken as int))"), "start").alias("edited"),
-    )
+    """The documents of ``in_blocks`` with ``edited``: the text with its last quarter overwritten by the next one's start."""
+    order = Window.partitionBy("block").orderBy("extra", "doc_id", F.desc("n_chars"), F.desc("text"))
+    same = F.lag(F.struct("extra", "doc_id")).over(order) == F.struct("extra", "doc_id")
+    rows = in_blocks(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    rows = rows.withColumn("_same", F.coalesce(same, F.lit(False))).where("not _same").drop("_same")
+    rows = rows.withColumn("_next", F.lead("text").over(order))
+    taken = "cast(n_chars div 4 as int)"
+    changed = F.expr(f"concat(left(text, cast(n_chars as int) - {taken}), left(_next, {taken}))")
+    return rows.withColumn("edited", F.when(~F.col("extra"), changed)).drop("_next")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document and its edited text, and compare it with that text and the next document."""
+    """Fingerprint every document and its edited text, and compare it with that text and the next document.
+
+    The texts are shuffled once, into blocks of neighbours; everything else happens inside the blocks.
+    """
     terms = written(lexicon(docs.select("text")))
-    both = edited(docs).select(
-        "doc_id",
-        "next_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.explode(F.array(F.struct(F.lit(0).alias("kind"), "text"), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")))).alias("_v"),
+    versions = F.array(F.struct(F.lit(0).alias("kind"), "text"), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")))
+    place = ["block", "extra", "doc_id"]
+    both = edited(docs).select(*place, "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.explode(versions).alias("_v"))
+    both = both.where("_v.text is not null").select(
+        *place, "n_chars", "edited_sha256", "_v.kind", "_v.text", F.xxhash64("_v.text").alias("whole")
     )
-    both = both.select("doc_id", "next_id", "n_chars", "edited_sha256", "_v.kind", "_v.text", F.xxhash64("_v.text").alias("whole"))
-    made = fingerprint(both, terms, ["doc_id", "kind"])
-    version = lambda k: F.max(F.when(F.col("kind") == k, F.struct("level", "hashes", "fine", "whole")))
-    found = written(
-        made.groupBy("doc_id").agg(
-            F.first("next_id").alias("next_id"),
-            F.first("n_chars").alias("n_chars"),
-            F.first("edited_sha256").alias("edited_sha256"),
-            version(0).alias("own"),
-            version(1).alias("changed"),
-        )
+    made = fingerprint(both, terms, [*place, "kind"])
+
+    def version(kind: int) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.struct("level", "hashes", "fine", "whole")))
+
+    found = made.groupBy(*place).agg(
+        F.first("n_chars").alias("n_chars"),
+        F.first("edited_sha256").alias("edited_sha256"),
+        version(0).alias("own"),
+        version(1).alias("changed"),
     )
-    following = found.select(F.col("doc_id").alias("_next"), F.col("own").alias("following"))
-    return found.join(following, F.col("next_id") == F.col("_next")).select(
+    following = F.lead("own").over(Window.partitionBy("block").orderBy("extra", "doc_id"))
+    return found.withColumn("following", following).where("not extra").select(
         "doc_id",
         "n_chars",
         "edited_sha256",

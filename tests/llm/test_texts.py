@@ -170,6 +170,18 @@ def test_fingerprints(spark):
     assert fingerprints.compare_with_edits(docs.where("false")).count() == 0
 
 
+def test_fingerprints_shuffle_the_texts_once(spark):
+    rows = [(i // 2, f"text {i} " * (i % 7)) for i in range(1000)] + [(None, "no id")]
+    found = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(block") == 2  # the texts, and the first id of each block
+    assert "Exchange hashpartitioning(doc_id" not in plan
+    longest = [max(rows[2 * i][1], rows[2 * i + 1][1], key=lambda t: (len(t), t)) for i in range(500)]
+    edited = [t[: len(t) - len(t) // 4] + longest[(i + 1) % 500][: len(t) // 4] for i, t in enumerate(longest)]
+    got = {r["doc_id"]: r["edited_sha256"] for r in found.collect()}
+    assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(edited)}
+
+
 def test_every_term_of_a_long_text_counts(spark):
     """One changed word anywhere in a long text changes its fingerprint, and hardly its likeness."""
     words = [f"w{i}" for i in range(3000)]
