@@ -24,16 +24,23 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlens.functions import nested
 from filmlens.operators.catalog import credit_row_is_valid
 from filmlens.operators.lineage import cut_lineage
+from filmlens.operators.ordering import number_in_order
 
 DAMPING = 0.85
 MAX_ROUNDS = 200
 
+# Links between co-stars that one task looks at to find triangles, and the least number of such tasks.
+BLOCK_LINKS = 1 << 20
+LEAST_BLOCKS = 32
+
 
 def cast_membership(films: DataFrame, credits: DataFrame) -> DataFrame:
     """Distinct (film_id, person_id) of the cast lists of valid credits rows.
@@ -192,37 +199,89 @@ def pagerank(
     return ranks.select("person_id", "rank")
 
 
+FIGURES = "place int, others bigint, within bigint, between bigint"
+
+
+def _block_figures(block: pa.Table) -> pa.Table:
+    """What the links of one block add to the figures of the groups they touch.
+
+    Each row holds a group, all groups ``ahead`` that it is linked to, and
+    those of them whose link is counted in this block (``own``).  The third
+    corner of a triangle is ahead of both ends of a link.
+    """
+    block = block.combine_chunks()
+    place, n = (block[c].to_numpy() for c in ("place", "n"))
+    ahead, sizes, own = (pa.concat_arrays(block[c].chunks) for c in ("ahead", "sizes", "own"))
+    ends, own_ends = (np.cumsum(lists.value_lengths().to_numpy()) for lists in (ahead, own))
+    groups, index = np.unique(np.concatenate([place, ahead.flatten().to_numpy()]), return_inverse=True)
+    rows, near = index[: len(place)], index[len(place) :].astype(np.int32)
+    sizes, own = sizes.flatten().to_numpy().astype(np.int64), np.searchsorted(groups, own.flatten().to_numpy())
+    start, end = np.zeros(len(groups), np.int64), np.zeros(len(groups), np.int64)
+    start[rows], end[rows] = np.r_[0, ends[:-1]], ends
+    others, within, between = np.zeros((3, len(groups)), np.int64)
+    spot = np.zeros(len(groups), np.int32)  # where a group stands in the current list, from 1
+    for g, members, first, last in zip(rows, n.astype(np.int64), np.r_[0, own_ends[:-1]], own_ends):
+        if first == last:
+            continue
+        mine, weights, linked = near[start[g] : end[g]], sizes[start[g] : end[g]], own[first:last]
+        spot[mine] = np.arange(1, len(mine) + 1)
+        m = weights[spot[linked] - 1]
+        others[g] += m.sum()
+        within[g] += (m * (m - 1) // 2).sum()
+        others[linked] += members
+        within[linked] += members * (members - 1) // 2
+        lengths = end[linked] - start[linked]
+        linked, m, lengths = linked[lengths > 0], m[lengths > 0], lengths[lengths > 0]
+        if len(linked):
+            met = spot[np.concatenate([near[a:b] for a, b in zip(start[linked].tolist(), end[linked].tolist())])]
+            third = np.add.reduceat(np.r_[0, weights][met], np.cumsum(lengths) - lengths)
+            between[g] += (m * third).sum()
+            between[linked] += members * third
+            between[mine] += members * np.bincount(met, np.repeat(m, lengths), len(mine) + 1)[1:].astype(np.int64)
+        spot[mine] = 0
+    some = (others > 0) | (between > 0)
+    return pa.table({"place": groups[some], "others": others[some], "within": within[some], "between": between[some]})
+
+
 def triangles(membership: DataFrame) -> DataFrame:
     """(person_id, degree, triangles): distinct co-stars, and pairs of them that are co-stars too.
 
     People with the same films have the same co-stars, so they are one group
     with a number of members.  Links between groups point to the one with more
-    links.  No group has many outgoing links then, which bounds the pairs that
-    are looked up to find triangles.
+    co-stars, so no group has a long list of links.  Films are dealt over
+    blocks, and a link is counted in the block of one film that it comes from.
+    A group's list goes once to each block with a film of that group.  Pairs
+    of links are only looked at inside a block and never shuffled.
     """
     films = F.sort_array(F.collect_list("film_id"))
     people = _cut(membership.groupBy("person_id").agg(films.alias("films")))
-    groups = _cut(people.groupBy("films").agg(F.min("person_id").alias("g"), F.count(F.lit(1)).alias("n")))
-    cast = groups.select(F.explode("films").alias("film"), "g", "n")
-    other = cast.select("film", F.col("g").alias("h"), F.col("n").alias("m"))
-    links = _cut(cast.join(other, "film").where("g <> h").select("g", "h", "n", "m").distinct())
-    beside = links.groupBy("g").agg(
-        F.sum("m").alias("others"), F.sum(F.expr("m * (m - 1) div 2")).alias("within"), F.count(F.lit(1)).alias("links")
+    groups = people.groupBy("films").agg(F.min("person_id").alias("g"), F.count(F.lit(1)).cast("int").alias("n"))
+    casts = groups.select("g", F.explode("films").alias("film"))
+    sizes = casts.groupBy("film").agg((F.count(F.lit(1)) - 1).alias("near"))
+    busy = casts.join(sizes, "film").groupBy("g").agg(F.sum("near").alias("near"))
+    groups = number_in_order(groups.join(busy, "g"), [F.col("near"), F.col("g")], "place")
+    groups = _cut(groups.select("place", "n", "films", "near"))
+    blocks = (groups.agg(F.sum("near")).first()[0] or 0) // 2 // BLOCK_LINKS + LEAST_BLOCKS
+
+    def block(film: Column) -> Column:
+        return F.pmod(F.xxhash64(film), F.lit(blocks)).cast("int")
+
+    cast = groups.select("place", F.explode("films").alias("film"))
+    other = groups.select(F.col("place").alias("to"), F.col("n").alias("size"), F.explode("films").alias("film"))
+    links = cast.join(other, "film").where("place < to").select("place", "to", "size", "film").repartition("place")
+    links = links.groupBy("place", "to", "size").agg(block(F.min("film")).alias("block"))
+    lists = links.groupBy("place").agg(F.collect_list(F.struct("to", "size", "block")).alias("links"))
+    homes = groups.select("place", "n", F.array_distinct(F.transform("films", block)).alias("blocks"))
+    dealt = lists.join(homes, "place").select(
+        "place", "n", F.col("links.to").alias("ahead"), F.col("links.size").alias("sizes"), "links", F.explode("blocks").alias("block")
     )
-    beside = _cut(beside)
-    rank = beside.select("g", F.struct("links", "g").alias("rank"))
-    ordered = links.join(rank, "g").join(rank.select(F.col("g").alias("h"), F.col("rank").alias("h_rank")), "h")
-    ordered = _cut(ordered.where("rank < h_rank").select("g", "h", "n", "m", "h_rank"))
-    ahead = ordered.select("g", F.col("h").alias("i"), F.col("m").alias("o"), F.col("h_rank").alias("i_rank"))
-    wedges = ordered.join(ahead, "g").where("h_rank < i_rank").select("g", "h", "i", "n", "m", "o")
-    closed = wedges.join(ordered.select(F.col("g").alias("h"), F.col("h").alias("i")), ["h", "i"])
-    corners = F.array(*[F.struct(F.col(c).alias("g"), (F.col(x) * F.col(y)).alias("between")) for c, x, y in (("g", "m", "o"), ("h", "n", "o"), ("i", "n", "m"))])
-    between = closed.select(F.explode(corners).alias("c")).groupBy("c.g").agg(F.sum("c.between").alias("between"))
-    figures = groups.join(beside, "g", "left").join(between, "g", "left").fillna(0, ["others", "within", "between"])
-    figures = figures.select(
+    own = F.filter("links", lambda link: link["block"] == F.col("block"))["to"]
+    figures = dealt.select("block", "place", "n", "ahead", "sizes", own.alias("own")).groupBy("block").applyInArrow(_block_figures, FIGURES)
+    figures = figures.groupBy("place").agg(*[F.sum(c).alias(c) for c in ("others", "within", "between")])
+    figures = groups.join(figures, "place", "left").fillna(0, ["others", "within", "between"]).select(
         "films",
         F.expr("n - 1 + others").alias("degree"),
-        F.expr("(n - 1) * (n - 2) div 2 + (n - 1) * others + within + between").alias("triangles"),
+        F.expr("(n - 1L) * (n - 2) div 2 + (n - 1) * others + within + between").alias("triangles"),
     )
     return people.join(figures, "films").select("person_id", "degree", "triangles")
 

@@ -141,6 +141,38 @@ def test_a_large_cast_of_people_without_other_films_is_one_group(spark):
     assert got == {-1: (1, 0), 0: (n + 1, n * (n - 1) // 2), 1: (n, n * (n - 1) // 2)}
 
 
+def _most_rows_shuffled(df) -> int:
+    """The rows written by the largest exchange of a query."""
+    df.collect()
+    nodes, most = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        if kind == "ShuffleExchangeExec":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+def test_triangles_shuffle_links_but_no_pairs_of_links(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BLOCK_LINKS", 500)
+    n = 120
+    casts = {0: set(range(n))} | {1 + p: {p, n + p % 7} for p in range(n)}
+    rows = spark.createDataFrame([(f, p) for f, cast in casts.items() for p in cast], "film_id long, person_id long")
+    _check_triangles(rows, casts)
+    key = "spark.sql.autoBroadcastJoinThreshold"  # joined as large tables are
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        assert _most_rows_shuffled(graph.triangles(rows)) < n * n
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_communities_settle(spark):
     random = np.random.default_rng(3)
     counts = [(f"d{a}", f"a{b}", int(w)) for a, b, w in zip(random.integers(0, 40, 300), random.integers(0, 60, 300), random.integers(1, 4, 300))]
