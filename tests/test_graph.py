@@ -158,19 +158,31 @@ def _most_rows_shuffled(df) -> int:
     return most
 
 
-def test_triangles_shuffle_links_but_no_pairs_of_links(spark, monkeypatch):
+@pytest.fixture()
+def joined_as_large_tables(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_triangles_shuffle_links_but_no_pairs_of_links(spark, monkeypatch, joined_as_large_tables):
     monkeypatch.setattr(graph, "BLOCK_LINKS", 500)
     n = 120
     casts = {0: set(range(n))} | {1 + p: {p, n + p % 7} for p in range(n)}
     rows = spark.createDataFrame([(f, p) for f, cast in casts.items() for p in cast], "film_id long, person_id long")
     _check_triangles(rows, casts)
-    key = "spark.sql.autoBroadcastJoinThreshold"  # joined as large tables are
-    before = spark.conf.get(key)
-    spark.conf.set(key, "-1")
-    try:
-        assert _most_rows_shuffled(graph.triangles(rows)) < n * n
-    finally:
-        spark.conf.set(key, before)
+    assert _most_rows_shuffled(graph.triangles(rows)) < n * n
+
+
+def test_a_round_of_pagerank_shuffles_only_shares_and_totals(spark, monkeypatch, joined_as_large_tables):
+    plans = []
+    monkeypatch.setattr(graph, "_cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut_lineage(df))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    graph.pagerank(spark.range(60).selectExpr("id % 7 AS film_id", "id % 20 AS person_id"))
+    assert plans[-1].count("Exchange hashpartitioning") == 2
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
 
 
 def test_communities_settle(spark):
