@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from filmlens.plans import jobs as batch_jobs
+from filmlens.sources import batches
 from filmlens.streaming import jobs
 from sql_compare import assert_matches_sql, normalised
 
@@ -90,3 +91,23 @@ def test_a_batch_runs_its_plan_once(spark, tmp_path):
     rows = spark.readStream.schema("n int").parquet(str(tmp_path / "in")).select(count("n").alias("n"))
     jobs._run(rows, "append", str(tmp_path / "state"), lambda batch, epoch: [batch.count(), batch.collect(), batch.collect()])
     assert seen.value == 2
+
+
+def test_daily_voters_keep_no_votes_in_memory(spark, tmp_path):
+    """What was read is kept in files: the stream has no state that grows on the executors."""
+    out = tmp_path / "out"
+    jobs.stream_daily_voters(spark, data_dir("odd"), str(out))
+    assert list((out / "_checkpoints").glob("*/*/commits/0"))
+    assert not list((out / "_checkpoints").glob("*/*/state/*"))
+
+
+def test_stored_batches_are_merged_and_count_once(spark, tmp_path):
+    path = str(tmp_path / "seen")
+    for batch in range(23):
+        for _ in range(2):  # a batch that runs again adds nothing
+            assert batches.add_batch(spark.range(batch, batch + 1), path, batch).count() == 1
+    assert batches._parts(spark, path) == [(0, 9), (10, 19), (20, 20), (21, 21), (22, 22)]
+    schema = spark.range(1).schema
+    assert sorted(r.id for r in batches.read_batches(spark, path, schema).collect()) == list(range(23))
+    assert batches.read_batches(spark, path, schema, before=21).count() == 21
+    assert batches.read_batches(spark, str(tmp_path / "none"), schema).isEmpty()
