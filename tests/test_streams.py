@@ -111,3 +111,34 @@ def test_stored_batches_are_merged_and_count_once(spark, tmp_path):
     assert sorted(r.id for r in batches.read_batches(spark, path, schema).collect()) == list(range(23))
     assert batches.read_batches(spark, path, schema, before=21).count() == 21
     assert batches.read_batches(spark, str(tmp_path / "none"), schema).isEmpty()
+
+
+def _votes(spark, folder, name, rows):
+    """Adds a file of invented votes (vote_id, hour voted, hour ingested) to a votes table."""
+    start = "timestamp'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, {})"
+    columns = ["vote_id", "vote_id user_id", "7L movie_id", "5D rating", f"{start.format('voted')} voted_at"]
+    frame = spark.createDataFrame(rows, "vote_id long, voted int, ingested int")
+    frame.selectExpr(*columns, f"{start.format('ingested')} ingested_at", "'web' source").coalesce(1).write.mode("append").parquet(
+        f"{folder}/{name}.parquet"
+    )
+
+
+def test_hourly_votes_over_several_batches(spark, tmp_path):
+    """Copies count once, late votes are dropped, and every window is final once, with its complete count."""
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    counts = []
+    for rows in (
+        [(1, 0, 0), (2, 0, 1), (3, 100, 100)],
+        [(2, 0, 1), (4, 0, 110), (5, 99, 101), (6, 52, 99), (7, 300, 300)],  # a copy, a late vote, and three in time
+        [(7, 300, 301), (8, 300, 302), (9, 101, 310)],
+    ):
+        _votes(spark, folder, "votes", rows)
+        got = jobs.stream_hourly_votes(spark, folder, out)
+        hour = F.expr("int((unix_seconds(window_start) - unix_seconds(timestamp'2024-01-01')) / 3600)")
+        counts.append({(r[0], r[1]) for r in got.select(hour, "events").collect()})
+    assert counts[0] == {(0, 2), (100, 1)}
+    assert counts[1] == {(0, 2), (52, 1), (99, 1), (100, 1), (300, 1)}
+    assert counts[2] == {(0, 2), (52, 1), (99, 1), (100, 1), (300, 2)}
+    final = spark.read.parquet(jobs.incremental_path(spark, "stream_hourly_votes_final", folder, out))
+    assert sorted(tuple(r) for r in final.select(hour, "events").collect()) == [(0, 2), (52, 1), (99, 1), (100, 1)]
+    assert not list((tmp_path / "out" / "_checkpoints").glob("*/*/state/*"))
