@@ -93,6 +93,14 @@ def test_a_batch_runs_its_plan_once(spark, tmp_path):
     assert seen.value == 2
 
 
+@pytest.mark.parametrize("name", ["stream_late_votes", "stream_vote_totals", "trending_films_daily"])
+def test_vote_streams_keep_no_votes_in_memory(spark, name, tmp_path):
+    out = tmp_path / "out"
+    getattr(jobs, name)(spark, data_dir("odd"), str(out))
+    assert list((out / "_checkpoints").glob("*/*/commits/0"))
+    assert not list((out / "_checkpoints").glob("*/*/state/*"))
+
+
 def test_daily_voters_keep_no_votes_in_memory(spark, tmp_path):
     """What was read is kept in files: the stream has no state that grows on the executors."""
     out = tmp_path / "out"
