trending_films_daily: sort changes of the weekly sums, not a row per film and day

Symptom: Every count of a film and day was copied to seven days, and all copies were shuffled and sorted to find ten films a day; tasks spilled to disk.
Evidence: Over 0.08 GB, 19.5 million rows went through one shuffle made from 2.8 million counts. The ranking tasks spilled 30 MB and held up to 1024 MB each.
Fix: Counts are shuffled once, by film. A running sum over the days on which a film's total changes gives the trailing sums, and only films with enough events for the last place are sorted.
Effect: at 1 GB of input CPU 1280 -> 696 s, shuffle 2.37 -> 0.93 GB, spill 2.95 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 61 -> 22 s, peak JVM execution memory of a task 2282 -> 370 MB; at 6 GB of input CPU 17429 -> 7236 s, shuffle 37.33 -> 11.61 GB, spill 69.40 -> 15.19 GB, read 10.93 -> 10.93 GB, longest task 410 -> 81 s, peak JVM execution memory of a task 2886 -> 1208 MB; with hot keys, at 1 GB of input CPU 862 -> 808 s, shuffle 2.05 -> 0.82 GB, spill 1.89 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 2282 -> 370 MB.

@@ -21,18 +21,36 @@ TRENDING_SCHEMA = T.StructType(
 )
 
 
+def trailing_events(daily: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """(day, movie_id, events): a film's events over the ``window_days`` ending with each day, where there are any.
+
+    A count joins a film's sum on its day and leaves it ``window_days`` later.
+    Between two such changes the sum stays, so only the changes are sorted.
+    """
+    enters = F.struct("day", "events")
+    leaves = F.struct(F.date_add("day", window_days).alias("day"), F.negative("events").alias("events"))
+    changes = daily.where(F.col("day").isNotNull()).repartition("movie_id").select("movie_id", F.inline(F.array(enters, leaves)))
+    w = Window.partitionBy("movie_id").orderBy("day")
+    sums = changes.select("movie_id", "day", F.sum("events").over(w).alias("events"), F.lead("day").over(w).alias("next"))
+    # Of several changes on one day, the last one stands for the day.
+    sums = sums.where((F.col("events") > 0) & (F.col("day") < F.col("next")))
+    return sums.select(F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), "movie_id", "events")
+
+
 def trending_for_days(daily: DataFrame, days: DataFrame, window_days: int = WINDOW_DAYS, top: int = TOP_FILMS) -> DataFrame:
     """Top films by events over the ``window_days`` ending with each day of ``days``.
 
-    Each (day, film) count is spread to the days whose window it falls in,
-    summed, and ranked by events descending, then movie_id.  A day's ranking
-    holds one row per film voted on in its window, so it is bounded by the
-    catalogue, not by the number of votes.
+    Films are ranked by events descending, then movie_id.  ``daily`` may hold
+    several counts of a film and day.  Counting the films of each sum shows how
+    many events the last place takes, so only films with as many are sorted.
+    Tables with a row per calendar day are broadcast.
     """
-    spread = daily.select(
-        F.explode(F.sequence("day", F.date_add("day", window_days - 1))).alias("target"), "movie_id", "events"
-    ).join(days.select(F.col("day").alias("target")), "target", "left_semi")
-    sums = spread.groupBy("target", "movie_id").agg(F.sum("events").cast("long").alias("events"))
-    w = Window.partitionBy("target").orderBy(F.desc("events"), F.asc("movie_id"))
-    ranked = sums.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
-    return ranked.select(F.col("target").alias("day"), "rank", "movie_id", "events")
+    sums = trailing_events(daily, window_days)
+    films = sums.join(F.broadcast(days.select("day")), "day", "left_semi").groupBy("day", "events").agg(F.count(F.lit(1)).alias("films"))
+    better = Window.partitionBy("day").orderBy(F.desc("events")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = films.withColumn("better", F.coalesce(F.sum("films").over(better), F.lit(0))).where(F.col("better") < top)
+    least = placed.groupBy("day").agg(F.min("events").alias("least"))
+    w = Window.partitionBy("day").orderBy(F.desc("events"), F.asc("movie_id"))
+    leading = sums.join(F.broadcast(least), "day").where(F.col("events") >= F.col("least"))
+    ranked = leading.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return ranked.select("day", "rank", "movie_id", "events")

@@ -329,7 +329,6 @@ def trending_films_daily(spark: SparkSession, tables_dir: str, output_dir: str |
         new, _ = _new_votes(batch, seen, epoch, "day")
         counted = batches.add_batch(new.groupBy("day", "movie_id").agg(F.count(F.lit(1)).alias("events")), daily_path, epoch)
         daily = batches.read_batches(session, daily_path, DAILY_FILM_SCHEMA, epoch + 1)
-        daily = daily.groupBy("day", "movie_id").agg(F.sum("events").alias("events"))
         affected = counted.select(F.explode(F.sequence("day", F.date_add("day", 6))).alias("day")).distinct()
         ranked = written(trending_for_days(daily, affected))
         changed = ranked.select("day", "rank").unionByName(

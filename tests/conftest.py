@@ -18,6 +18,23 @@ def data_dir(name: str) -> str:
     return os.path.join(root, name)
 
 
+def most_rows_shuffled(df) -> int:
+    """The rows written by the largest exchange of a query."""
+    df.collect()
+    nodes, most = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        if kind == "ShuffleExchangeExec":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="filmlens-tests-")

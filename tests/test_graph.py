@@ -8,7 +8,7 @@ import itertools
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from conftest import data_dir, most_rows_shuffled
 from filmlens.operators import graph
 from filmlens.operators.lineage import cut_lineage
 from filmlens.plans import jobs
@@ -141,23 +141,6 @@ def test_a_large_cast_of_people_without_other_films_is_one_group(spark):
     assert got == {-1: (1, 0), 0: (n + 1, n * (n - 1) // 2), 1: (n, n * (n - 1) // 2)}
 
 
-def _most_rows_shuffled(df) -> int:
-    """The rows written by the largest exchange of a query."""
-    df.collect()
-    nodes, most = [df._jdf.queryExecution().executedPlan()], 0
-    while nodes:
-        node = nodes.pop()
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            nodes.append(node.executedPlan())
-        elif kind.endswith("QueryStageExec"):
-            nodes.append(node.plan())
-        if kind == "ShuffleExchangeExec":
-            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
-        nodes += [node.children().apply(i) for i in range(node.children().size())]
-    return most
-
-
 @pytest.fixture()
 def joined_as_large_tables(spark):
     key = "spark.sql.autoBroadcastJoinThreshold"
@@ -173,7 +156,7 @@ def test_triangles_shuffle_links_but_no_pairs_of_links(spark, monkeypatch, joine
     casts = {0: set(range(n))} | {1 + p: {p, n + p % 7} for p in range(n)}
     rows = spark.createDataFrame([(f, p) for f, cast in casts.items() for p in cast], "film_id long, person_id long")
     _check_triangles(rows, casts)
-    assert _most_rows_shuffled(graph.triangles(rows)) < n * n
+    assert most_rows_shuffled(graph.triangles(rows)) < n * n
 
 
 def test_a_round_of_pagerank_shuffles_only_shares_and_totals(spark, monkeypatch, joined_as_large_tables):
