op4_lexicon_fingerprints: look up terms shared by a text and its edited copy once

Symptom: Tasks that fingerprint documents spilled to disk while they sorted terms by text.
Evidence: Over 0.51 GB, 529 MB were spilled, all in the stage that collects each text's known terms. Each document gave one row per term for its text and again for its edited copy, although most terms are the same.
Fix: A term in both versions is now one row, marked with the versions that have it, so a task sorts fewer rows. The versions no longer need to be brought together by another sort.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1181 -> 1142 s, shuffle 0.77 -> 0.77 GB, spill 1.04 -> 0.73 GB, read 1.22 -> 1.22 GB, longest task 70 -> 77 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 7686 -> 7887 s, shuffle 7.42 -> 7.42 GB, spill 13.75 -> 5.25 GB, read 12.15 -> 12.15 GB, longest task 126 -> 110 s, peak JVM execution memory of a task 377 -> 375 MB; with hot keys, at 0.6 GB of input CPU 588 -> 544 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 71 -> 70 MB.

@@ -44,6 +44,11 @@ def _terms(text: str) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), SEPARATORS, -1)), "")
 
 
+def _term_hashes(text: str | None) -> Column:
+    none = F.array().cast("array<bigint>")
+    return F.coalesce(F.transform(_terms(text), lambda term: F.xxhash64(term)), none) if text else none
+
+
 def lexicon(docs: DataFrame) -> DataFrame:
     """``term``: the hashes of the terms inside the document-frequency band."""
     total = docs.count()
@@ -51,40 +56,57 @@ def lexicon(docs: DataFrame) -> DataFrame:
     return terms.groupBy("term").count().where(F.col("count").between(max(2, RAREST * total), COMMONEST * total)).select("term")
 
 
-def _subset_hashes(bits: str) -> Column:
-    """One 24-bit hash per subset that has terms in the sorted hashes ``_own``; a subset is the terms that share their first ``bits`` bits."""
+def _level(terms: str) -> Column:
+    return F.greatest(F.lit(0), F.floor(F.log(4.0, F.greatest(F.size(terms), F.lit(1)) / FEWEST_TERMS))).cast("int")
+
+
+def _subset_hashes(own: str, bits: str) -> Column:
+    """One 24-bit hash per subset that has terms in the sorted hashes ``own``; a subset is the terms that share their first ``bits`` bits."""
     subset = f"shiftright({{}}, 64 - ({bits}))"
-    first = f"not ({subset.format('t')} <=> {subset.format('get(_own, i - 1)')})"
-    starts = f"filter(transform(_own, (t, i) -> if({first}, i + 1, null)), i -> i is not null)"
-    part = "slice(_own, s, coalesce(get(starts, j + 1), size(_own) + 1) - s)"
+    first = f"not ({subset.format('t')} <=> {subset.format(f'get({own}, i - 1)')})"
+    starts = f"filter(transform({own}, (t, i) -> if({first}, i + 1, null)), i -> i is not null)"
+    part = f"slice({own}, s, coalesce(get(starts, j + 1), size({own}) + 1) - s)"
     # The outer array gives the starts a name, so that they are found once and not once per subset.
     return F.expr(f"transform(array({starts}), starts -> transform(starts, (s, j) -> cast(xxhash64({part}) & 16777215 as int)))[0]")
 
 
-def fingerprint(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
+def fingerprint(texts: DataFrame, terms: DataFrame, keys: list[str], edited: str | None = None) -> DataFrame:
     """``level``, ``hashes`` and ``fine`` for every row of ``texts``, with its other columns but ``text``.
 
     ``keys`` tell the rows apart.  At ``level`` n the lexicon is cut into 16 x 4^n subsets.  ``hashes`` has
     one number per subset with terms in the text, ``fine`` those of the next level.
+
+    The column ``edited``, if named, holds an edited copy of each text, and becomes a struct of the same three
+    for the copy.  Terms that a text shares with its copy are looked up and sorted once for both.
     """
-    words = texts.withColumn("_terms", _terms("text"))
-    words = words.withColumn(
-        "level", F.greatest(F.lit(0), F.floor(F.log(4.0, F.greatest(F.size("_terms"), F.lit(1)) / FEWEST_TERMS))).cast("int")
-    )
-    others = [c for c in words.columns if c not in (*keys, "text", "_terms")]
+    words = texts.withColumn("_own", _term_hashes("text")).withColumn("_copy", _term_hashes(edited))
+    words = words.withColumn("level", _level("_own")).withColumn("_copy_level", _level("_copy")).withColumn("_gone", F.array_except("_own", "_copy"))
+    # Terms that only the text has come first, then the shared ones, then those that only the copy has.
+    every = F.concat("_gone", F.array_intersect("_own", "_copy"), F.array_except("_copy", "_own"))
+    others = [c for c in words.columns if c not in (*keys, "text", edited, "_own", "_copy", "_gone")]
     # Only a text's first term carries the other columns, so that sorting the terms by text takes little room.
-    words = words.select(*keys, *others, F.posexplode_outer("_terms").alias("_at", "_term")).select(
+    words = words.select(
+        *keys, *others, F.size("_gone").alias("_shared"), F.size("_own").alias("_new"), F.posexplode_outer(every).alias("_at", "_term")
+    ).select(
         *keys,
         F.when(F.coalesce("_at", F.lit(0)) == 0, F.struct(*others)).alias("_others"),
-        F.when(F.col("_term").isNotNull(), F.xxhash64("_term")).alias("_term"),
+        "_term",
+        (F.col("_at") < F.col("_new")).alias("_in_text"),
+        (F.col("_at") >= F.col("_shared")).alias("_in_copy"),
     )
     terms = terms.withColumnRenamed("term", "_known")
     terms = F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
     known = words.join(terms, F.col("_term") == F.col("_known"), "left")
     known = known.where(F.col("_known").isNotNull() | F.col("_others").isNotNull())
-    grouped = known.groupBy(*keys).agg(F.max("_others").alias("_others"), F.sort_array(F.collect_list("_known")).alias("_own"))
-    grouped = grouped.select(*keys, "_others.*", "_own")
-    return grouped.select(*keys, *others, _subset_hashes("4 + 2 * level").alias("hashes"), _subset_hashes("6 + 2 * level").alias("fine"))
+    own, copy = (F.sort_array(F.collect_list(F.when(F.col(side), F.col("_known")))) for side in ("_in_text", "_in_copy"))
+    grouped = known.groupBy(*keys).agg(F.max("_others").alias("_others"), own.alias("_own"), copy.alias("_copy"))
+    grouped = grouped.select(*keys, "_others.*", "_own", "_copy")
+
+    def hashes(side: str, level: str) -> list[Column]:
+        return [_subset_hashes(side, f"4 + 2 * {level}").alias("hashes"), _subset_hashes(side, f"6 + 2 * {level}").alias("fine")]
+
+    copies = [F.struct(F.col("_copy_level").alias("level"), *hashes("_copy", "_copy_level")).alias(edited)] if edited else []
+    return grouped.select(*keys, *[c for c in others if c != "_copy_level"], *hashes("_own", "level"), *copies)
 
 
 def likeness(one: str, other: str) -> Column:
@@ -147,22 +169,22 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The texts are shuffled once, into blocks of neighbours; everything else happens inside the blocks.
     """
     terms = written(lexicon(docs.select("text")))
-    versions = F.array(F.struct(F.lit(0).alias("kind"), "text"), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")))
     place = ["block", "extra", "doc_id"]
-    both = edited(docs).select(*place, "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.explode(versions).alias("_v"))
-    both = both.where("_v.text is not null").select(
-        *place, "n_chars", "edited_sha256", "_v.kind", "_v.text", F.xxhash64("_v.text").alias("whole")
+    both = edited(docs).select(
+        *place,
+        "n_chars",
+        "text",
+        "edited",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.xxhash64("text").alias("whole"),
+        F.xxhash64("edited").alias("edited_whole"),
     )
-    made = fingerprint(both, terms, [*place, "kind"])
-
-    def version(kind: int) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.struct("level", "hashes", "fine", "whole")))
-
-    found = made.groupBy(*place).agg(
-        F.first("n_chars").alias("n_chars"),
-        F.first("edited_sha256").alias("edited_sha256"),
-        version(0).alias("own"),
-        version(1).alias("changed"),
+    found = fingerprint(both, terms, place, "edited").select(
+        *place,
+        "n_chars",
+        "edited_sha256",
+        F.struct("level", "hashes", "fine", "whole").alias("own"),
+        F.struct("edited.*", F.col("edited_whole").alias("whole")).alias("changed"),
     )
     following = F.lead("own").over(Window.partitionBy("block").orderBy("extra", "doc_id"))
     return found.withColumn("following", following).where("not extra").select(

@@ -18,23 +18,33 @@ def data_dir(name: str) -> str:
     return os.path.join(root, name)
 
 
-def most_rows_shuffled(df) -> int:
-    """The rows written by the largest exchange of a query."""
+def _most_rows(df, kind: str, metric: str) -> int:
+    """The largest number of rows that one operator of a kind had in a query."""
     df.collect()
     nodes, most = [df._jdf.queryExecution().executedPlan()], 0
     while nodes:
         node = nodes.pop()
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
             nodes.append(node.executedPlan())
-        elif kind.endswith("QueryStageExec"):
+        elif name.endswith("QueryStageExec"):
             nodes.append(node.plan())
-        if kind == "ShuffleExchangeExec":
-            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+        if name == kind:
+            most = max(most, node.metrics().apply(metric).value())
         nodes += [node.children().apply(i) for i in range(node.children().size())]
     return most
 
 
+def most_rows_shuffled(df) -> int:
+    """The rows written by the largest exchange of a query."""
+    return _most_rows(df, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def most_rows_exploded(df) -> int:
+    """The rows that the largest explode of a query made."""
+    return _most_rows(df, "GenerateExec", "numOutputRows")
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="filmlens-tests-")

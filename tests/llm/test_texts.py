@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import most_rows_exploded
 from filmlens.llm import byte_pairs, fingerprints, jaccard_join, language_model, shingles, signature_tree, token_counts, wrappers
 
 # Invented texts with odd cases: null, empty, special strings, scripts without spaces, one very long word.
@@ -182,6 +183,27 @@ def test_fingerprints_shuffle_the_texts_once(spark):
     assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(edited)}
 
 
+def test_an_edited_copy_has_the_fingerprint_of_its_text(spark):
+    words = [f"w{i}" for i in range(400)]
+    pairs = [(" ".join(words), " ".join(words[100:] + ["w7", "new"])), (" ".join(words[:9]), " ".join(words[50:300]))]
+    pairs += [("w1 w2 w2", "w1 w2 w2"), ("w1 w2", "w3 w4"), ("", "w5"), ("w5", ""), ("", ""), (None, "w6"), ("w6", None), (None, None)]
+    texts = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "doc_id long, text string, copy string")
+    terms = spark.createDataFrame([(w,) for w in words[::2] + words[1:20:2]], "term string").select(F.xxhash64("term").alias("term"))
+    both = {r["doc_id"]: r for r in fingerprints.fingerprint(texts, terms, ["doc_id"], "copy").collect()}
+    own = fingerprints.fingerprint(texts.drop("copy"), terms, ["doc_id"]).collect()
+    copies = fingerprints.fingerprint(texts.select("doc_id", F.col("copy").alias("text")), terms, ["doc_id"]).collect()
+    parts = ("level", "hashes", "fine")
+    assert len(both) == len(own) == len(copies) == len(pairs)
+    assert all(r[part] == both[r["doc_id"]][part] for r in own for part in parts)
+    assert all(r[part] == both[r["doc_id"]]["copy"][part] for r in copies for part in parts)
+
+
+def test_terms_that_a_text_shares_with_its_edited_copy_are_looked_up_once(spark):
+    rows = [(i, " ".join(f"w{(i * 37 + j) % 5000}" for j in range(100))) for i in range(300)]
+    found = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert most_rows_exploded(found) < 1.5 * 100 * 300
+
+
 def test_every_term_of_a_long_text_counts(spark):
     """One changed word anywhere in a long text changes its fingerprint, and hardly its likeness."""
     words = [f"w{i}" for i in range(3000)]
