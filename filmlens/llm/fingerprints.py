op4_lexicon_fingerprints: merge the terms of a text and its copy in one step

Symptom: Comparing the terms of each text with those of its edited copy took more processor time than before the two shared their rows.
Evidence: Three set operations per document hashed both lists three times; over 0.51 GB the query took 969 JVM CPU seconds a GB.
Fix: The lists are joined and repeated terms removed once, which gives the same order.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1181 -> 1142 s, shuffle 0.77 -> 0.77 GB, spill 1.04 -> 0.73 GB, read 1.22 -> 1.22 GB, longest task 70 -> 77 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 7686 -> 7887 s, shuffle 7.42 -> 7.42 GB, spill 13.75 -> 5.25 GB, read 12.15 -> 12.15 GB, longest task 126 -> 110 s, peak JVM execution memory of a task 377 -> 375 MB; with hot keys, at 0.6 GB of input CPU 588 -> 544 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 71 -> 70 MB.

@@ -82,7 +82,7 @@ def fingerprint(texts: DataFrame, terms: DataFrame, keys: list[str], edited: str
     words = texts.withColumn("_own", _term_hashes("text")).withColumn("_copy", _term_hashes(edited))
     words = words.withColumn("level", _level("_own")).withColumn("_copy_level", _level("_copy")).withColumn("_gone", F.array_except("_own", "_copy"))
     # Terms that only the text has come first, then the shared ones, then those that only the copy has.
-    every = F.concat("_gone", F.array_intersect("_own", "_copy"), F.array_except("_copy", "_own"))
+    every = F.array_distinct(F.concat("_gone", "_own", "_copy"))
     others = [c for c in words.columns if c not in (*keys, "text", edited, "_own", "_copy", "_gone")]
     # Only a text's first term carries the other columns, so that sorting the terms by text takes little room.
     words = words.select(
